@@ -1,0 +1 @@
+SELECT * FROM cart_contents
