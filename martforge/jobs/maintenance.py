@@ -197,7 +197,7 @@ def purge_orphan_payments(spark: SparkSession, path: str, target: str | None = N
 def write_fact_partitioned(fact_with_time: DataFrame, target: str) -> DataFrame:
     """Write the order-line fact partitioned by order month; report rows and net per month."""
     fact = fact_with_time.withColumn("order_month", F.trunc(F.to_date("ordered_at"), "month")).drop(
-        "ordered_at"
+        "ordered_at", "merchant_id"
     )
     landing.write_table(fact, target, partition_by=["order_month"])
     written = fact.sparkSession.read.parquet(target)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.plans import analyses, dimensions, metrics, views
+from martforge.plans import analyses, dimensions, marts, metrics, views
 from martforge.plans.warehouse import Warehouse
 from martforge.sources.landing import SourceTables
 
@@ -310,3 +310,13 @@ def golden_totals_reconciliation(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     return row.select(stacked.alias("m")).select("m.metric_name", "m.value")
+
+
+def approx_orders_touched_hourly(spark: SparkSession, path: str) -> DataFrame:
+    wh = warehouse(spark, path)
+    return marts.approx_orders_touched_hourly(wh.fct_transactions, wh.dim_dates, wh.dim_time_of_day)
+
+
+def approx_merchant_daily_orders(spark: SparkSession, path: str) -> DataFrame:
+    wh = warehouse(spark, path)
+    return marts.approx_merchant_daily_orders(wh.fct_order_items, wh.dim_merchants, wh.dim_dates)

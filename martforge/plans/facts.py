@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions.columns import UNKNOWN_KEY, round_money, seconds_between, surrogate_key
+from martforge.functions.columns import UNKNOWN_KEY, seconds_between, surrogate_key
 from martforge.operators.lookups import lookup_key
 from martforge.plans.dimensions import DEFAULT_CALENDAR, Calendar, payment_method_key
 from martforge.plans.intermediate import enrich_lines
@@ -31,7 +31,7 @@ def order_line_fact(
     calendar: Calendar = DEFAULT_CALENDAR,
     keep_orphans: bool = False,
 ) -> DataFrame:
-    """The order-line fact plus the order time, for partitioning and dating.
+    """The order-line fact plus the order time and merchant id, for partitioning and dating.
 
     With ``keep_orphans`` lines with a missing product or merchant survive with
     key '-1', unit cost 0 and commission rate 0.
@@ -44,7 +44,7 @@ def order_line_fact(
     )
     products = lookup_key(
         stg_products.select("product_id", "unit_cost"), dim_products, "product_id", "product_sk"
-    ).withColumn("_has_product", F.lit(True))
+    )
     merchants = stg_merchants.select(
         "merchant_id", "commission_pct", F.lit(True).alias("_has_merchant")
     )
@@ -69,6 +69,7 @@ def order_line_fact(
         "margin_amount",
         "is_settled",
         "ordered_at",
+        "merchant_id",
     )
     return keyed
 

@@ -204,3 +204,48 @@ def mart_payment_health_daily(
         "declined_amount",
         F.coalesce("top_decline_reason", F.lit("none")).alias("top_decline_reason"),
     )
+
+
+def approx_distinct(column: str, lg_config_k: int = 14):
+    """Estimated distinct count as a double, from a mergeable HLL sketch.
+
+    The sketch keeps exact coupon lists for small groups and switches to
+    2^lg_config_k registers (relative standard error about 0.8% at 14) for
+    large ones, so each group's memory is bounded and the partial sketches
+    merge across partitions in any order.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)).cast("double")
+
+
+def approx_orders_touched_hourly(
+    fct_transactions: DataFrame, dim_dates: DataFrame, dim_time_of_day: DataFrame
+) -> DataFrame:
+    """The hourly payment mart with the distinct-orders count estimated."""
+    hourly = hourly_attempts(fct_transactions, approx_distinct("order_id").alias("approx_orders_touched"))
+    return _with_day_and_hour(hourly, dim_dates, dim_time_of_day).select(
+        "activity_date", "hour_24", "attempts", "approvals", "declines", "approx_orders_touched"
+    )
+
+
+def approx_merchant_daily_orders(
+    fct_order_items: DataFrame, dim_merchants: DataFrame, dim_dates: DataFrame
+) -> DataFrame:
+    """Merchant daily sales with the distinct settled-order count estimated."""
+    settled = fct_order_items.filter(F.col("is_settled") & (F.col("date_key") != UNKNOWN_KEY))
+    daily = settled.groupBy("date_key", "merchant_sk").agg(
+        F.sum("units").cast("bigint").alias("units"),
+        round_money(F.sum("net_amount")).alias("net_revenue"),
+        approx_distinct("order_id").alias("approx_orders"),
+    )
+    return (
+        daily.join(_calendar(dim_dates, "date_day"), "date_key", "inner")
+        .join(dim_merchants.select("merchant_sk", "merchant_id"), "merchant_sk", "inner")
+        .select(
+            F.col("date_day").alias("activity_date"),
+            "merchant_id",
+            "units",
+            "net_revenue",
+            "approx_orders",
+            F.try_divide(F.col("net_revenue").cast("double"), F.col("approx_orders")).alias("aov_estimate"),
+        )
+    )
