@@ -66,6 +66,10 @@ def damage_profile(spark: SparkSession, path: str) -> DataFrame:
 
 
 def check_suite_report(spark: SparkSession, path: str) -> DataFrame:
-    """The full suite over sources, staging, star and marts: one verdict per check."""
+    """The full suite over sources, staging, star and marts: one verdict per check.
+
+    All hundred counts form one plan, so Spark computes each shared shuffle
+    (a fact's joins, a key's grouping) once and reuses it across checks.
+    """
     wh = warehouse(spark, path)
     return quality.check_report(quality.suite(wh))
