@@ -1,10 +1,11 @@
-"""Reachability and depth over an edge table of any size.
+"""Reachability and path lengths over an edge table of any size.
 
-Both are iterative joins: each round joins the current frontier with the
-edges and drops what is already known, so the work per round follows the
-frontier, not the graph. Each round's result is checkpointed to the shared
-checkpoint folder, which keeps query plans short however many rounds run
-and lets a lost executor recompute only the current round.
+Both are iterative joins. The breadth-first search joins the current frontier
+with the edges and drops what is already known, so the work per round follows
+the frontier. The closure squares the known pairs each round, so the number
+of rounds follows the logarithm of the longest path. Each round's result is
+checkpointed to the shared checkpoint folder, which keeps query plans short
+however many rounds run and lets a lost executor recompute only one round.
 """
 
 from __future__ import annotations
@@ -68,34 +69,32 @@ def reachable(edges: DataFrame, roots: DataFrame, max_rounds: int | None = None)
     return reduce(lambda a, b: a.unionByName(b), levels).withColumn("depth", F.col("depth").cast("int"))
 
 
-def longest_path_depth(nodes: DataFrame, edges: DataFrame, excluded: DataFrame) -> DataFrame:
-    """(node, depth): 1 with no incoming edge, else 1 + the deepest parent.
+def path_closure(edges: DataFrame, longest: bool = False) -> DataFrame:
+    """(src, dst, length) for every pair joined by a path, by repeated squaring.
 
-    ``nodes`` has column ``node``; ``excluded`` (column ``node``) lists nodes
-    whose depth is undefined (on a cycle or below one); they get NULL. The
-    remaining graph has no cycle and every parent of a remaining node also
-    remains, so relaxing depth = max(depth, parent depth + 1) round by round
-    settles after as many rounds as the longest path.
+    Each round joins the known pairs with themselves through a middle node and
+    keeps, per pair, the shortest (or with ``longest``, the longest) length.
+    After round i every path of up to 2^i edges has been combined, so the
+    number of rounds grows with the logarithm of the longest path, not the
+    path itself. ``longest`` needs a graph without cycles. Each round is
+    checkpointed; the loop ends when a round changes nothing.
     """
-    checkpoint_root(nodes.sparkSession)
-    clean = nodes.join(excluded, "node", "left_anti")
-    clean_edges = edges.join(clean.select(F.col("node").alias("src")), "src", "left_semi").join(
-        clean.select(F.col("node").alias("dst")), "dst", "left_semi"
-    )
-    depth = clean.withColumn("depth", F.lit(1)).checkpoint(eager=True)
+    checkpoint_root(edges.sparkSession)
+    pick = F.max if longest else F.min
+    known = edges.select("src", "dst").distinct().withColumn("length", F.lit(1)).checkpoint(eager=True)
     while True:
-        proposed = (
-            clean_edges.join(depth.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg((F.max("depth") + 1).alias("proposed"))
+        a = known.select(F.col("src"), F.col("dst").alias("mid"), F.col("length").alias("l1"))
+        b = known.select(F.col("src").alias("mid"), F.col("dst"), F.col("length").alias("l2"))
+        through = a.join(b, "mid").select("src", "dst", (F.col("l1") + F.col("l2")).alias("length"))
+        merged = (
+            known.unionByName(through)
+            .groupBy("src", "dst")
+            .agg(pick("length").alias("length"))
+            .checkpoint(eager=True)
         )
-        updated = depth.join(proposed, "node", "left").select(
-            "node", F.greatest("depth", F.coalesce("proposed", F.lit(0))).alias("depth")
-        ).checkpoint(eager=True)
-        grew = updated.join(depth.withColumnRenamed("depth", "before"), "node").filter(
-            F.col("depth") > F.col("before")
+        changed = merged.join(known.withColumnRenamed("length", "before"), ["src", "dst"], "left").filter(
+            F.col("before").isNull() | (F.col("length") != F.col("before"))
         )
-        depth = updated
-        if grew.isEmpty():
-            break
-    return nodes.join(depth, "node", "left").select("node", F.col("depth").cast("int").alias("depth"))
+        known = merged
+        if changed.isEmpty():
+            return known
