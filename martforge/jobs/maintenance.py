@@ -21,7 +21,6 @@ from martforge.session import scratch_path
 from martforge.sources import landing, mutations
 from martforge.sources.landing import SourceTables, union_all
 from martforge.sources.publish import VersionedTables
-from martforge.sources.schemas import SHOP_TABLES
 
 
 def land_sources(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
@@ -30,20 +29,18 @@ def land_sources(spark: SparkSession, path: str, target: str | None = None) -> D
 
 
 def build_star_schema(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
-    """Nightly full refresh: land the shop tables, build every model, write it, count it.
-
-    Staging models are views over the landed tables; dimensions, facts and
-    marts are written as versioned tables (readers switch only to complete
-    ones) and each later model reads the tables written before it. A rerun,
-    also after a stop part-way, starts from the sources and writes new
-    versions, so it gives the same tables. The flat views are registered for
-    ad-hoc SQL. Returns (model_name, row_count) per model.
+    """Nightly full refresh: build every model over the landed tables, write it, count it.
+
+    ``path`` holds the landed shop tables (see :func:`land_sources`). Staging
+    models are views over them; dimensions, facts and marts are written as
+    versioned tables (readers switch only to complete ones) and each later
+    model reads the tables written before it. A rerun, also after a stop
+    part-way, starts from the sources and writes new versions, so it gives the
+    same tables. The flat views are registered for ad-hoc SQL. Returns
+    (model_name, row_count) per model.
     """
     target = (target or scratch_path(spark, "warehouse")).rstrip("/")
-    raw = f"{target}/raw"
-    for name in SHOP_TABLES:
-        landing.write_table(landing.read_source(spark, path, name), landing.table_path(raw, name))
-    wh = Warehouse(SourceTables(spark, raw))
+    wh = Warehouse(SourceTables(spark, path))
     tables = VersionedTables(spark, f"{target}/models")
     counts = []
     for model in BUILD_ORDER:

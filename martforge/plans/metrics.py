@@ -22,8 +22,11 @@ class Metric:
     name: str
     view: str
     definition: str
-    filter: Column | None
-    build: callable
+    filter: object
+    build: object
+    expression: str = ""
+    grain: str = "any grain of the view"
+    caveat: str = ""
 
 
 def _settled() -> Column:
@@ -34,44 +37,62 @@ def _m_sum(col: str):
     return lambda: round_money(F.sum(col))
 
 
-# The metric catalog: name, source view, definition and aggregate.
+# The metric catalog: name, source view, definition, aggregate, SQL form and caveat.
 METRICS: dict[str, Metric] = {
     m.name: m
     for m in [
-        Metric("net_revenue", "v_sales_line", "Settled net line amount; refunds are not subtracted",
-               _settled, _m_sum("net_revenue")),
-        Metric("gross_revenue", "v_sales_line", "Settled line amount before discounts",
-               _settled, _m_sum("gross_revenue")),
-        Metric("orders", "v_sales_line", "Distinct settled orders, not lines",
-               _settled, lambda: F.count_distinct("order_id")),
-        Metric("aov", "v_sales_line", "Settled net revenue per distinct settled order",
-               _settled, lambda: ratio(F.sum("net_revenue"), F.count_distinct("order_id"))),
-        Metric("units", "v_sales_line", "Settled quantity",
-               _settled, lambda: F.sum("units").cast("bigint")),
-        Metric("margin", "v_sales_line", "Settled net revenue minus standard cost",
-               _settled, _m_sum("margin")),
-        Metric("commission", "v_sales_line", "Settled marketplace take",
-               _settled, _m_sum("commission")),
-        Metric("attempts", "v_payment_attempt", "Payment attempts, refunds included",
-               None, lambda: F.count(F.lit(1))),
-        Metric("decline_rate", "v_payment_attempt", "Declines over all attempts, refund rows included",
-               None, lambda: ratio(F.sum("is_declined"), F.count(F.lit(1)))),
-        Metric("approval_rate", "v_payment_attempt", "Approvals over all attempts, refund rows included",
-               None, lambda: ratio(F.sum("is_approved"), F.count(F.lit(1)))),
-        Metric("settled_amount", "v_payment_attempt", "Signed amount of approved and refund rows",
-               None, lambda: F.coalesce(
+        Metric("net_revenue", "v_sales_line", "Settled net line amount", _settled, _m_sum("net_revenue"),
+               "sum(net_revenue) where is_paid", caveat="Refunds are not subtracted"),
+        Metric("gross_revenue", "v_sales_line", "Settled line amount before discounts", _settled,
+               _m_sum("gross_revenue"), "sum(gross_revenue) where is_paid"),
+        Metric("orders", "v_sales_line", "Distinct settled orders", _settled,
+               lambda: F.count_distinct("order_id"), "count(distinct order_id) where is_paid",
+               caveat="Counts orders, not lines; does not add up across merchants"),
+        Metric("aov", "v_sales_line", "Average settled order value", _settled,
+               lambda: ratio(F.sum("net_revenue"), F.count_distinct("order_id")),
+               "sum(net_revenue) / count(distinct order_id) where is_paid",
+               caveat="Recomputed from its parts at each grain, never averaged"),
+        Metric("units", "v_sales_line", "Settled quantity", _settled,
+               lambda: F.sum("units").cast("bigint"), "sum(units) where is_paid"),
+        Metric("margin", "v_sales_line", "Settled net revenue minus standard cost", _settled,
+               _m_sum("margin"), "sum(margin) where is_paid", caveat="Lines without a unit cost are left out"),
+        Metric("commission", "v_sales_line", "Settled marketplace take", _settled,
+               _m_sum("commission"), "sum(commission) where is_paid",
+               caveat="Uses the merchant's current rate"),
+        Metric("attempts", "v_payment_attempt", "Payment attempts, refunds included", None,
+               lambda: F.count(F.lit(1)), "count(*)"),
+        Metric("decline_rate", "v_payment_attempt", "Declined attempts over all attempts", None,
+               lambda: ratio(F.sum("is_declined"), F.count(F.lit(1))), "sum(is_declined) / count(*)",
+               caveat="Refund rows are in the denominator"),
+        Metric("approval_rate", "v_payment_attempt", "Approved attempts over all attempts", None,
+               lambda: ratio(F.sum("is_approved"), F.count(F.lit(1))), "sum(is_approved) / count(*)",
+               caveat="With refunds present, approval and decline rates sum to less than 1"),
+        Metric("settled_amount", "v_payment_attempt", "Signed amount of approved and refund rows", None,
+               lambda: F.coalesce(
                    round_money(F.sum(F.when((F.col("is_approved") == 1) | (F.col("is_refund") == 1),
                                             F.col("attempt_amount")))),
-                   F.lit(0).cast("decimal(18,2)"))),
-        Metric("carts", "v_cart", "Carts with at least one item",
-               None, lambda: F.count(F.lit(1))),
-        Metric("cart_conversion_rate", "v_cart", "Converted carts over carts",
-               None, lambda: ratio(F.count_if("is_converted"), F.count(F.lit(1)))),
-        Metric("abandoned_value", "v_cart", "List value of unconverted carts",
-               None, _m_sum("abandoned_value")),
+                   F.lit(0).cast("decimal(18,2)")),
+               "sum(attempt_amount) where is_approved = 1 or is_refund = 1",
+               caveat="Refunds are negative"),
+        Metric("carts", "v_cart", "Carts with at least one item", None, lambda: F.count(F.lit(1)), "count(*)"),
+        Metric("cart_conversion_rate", "v_cart", "Converted carts over carts", None,
+               lambda: ratio(F.count_if("is_converted"), F.count(F.lit(1))),
+               "count(*) where is_converted / count(*)", caveat="An order of any status converts its cart"),
+        Metric("abandoned_value", "v_cart", "List value of unconverted carts", None,
+               _m_sum("abandoned_value"), "sum(abandoned_value)"),
     ]
 }
 
+# Computed in two steps (sum per hour, then the top hour), by analyses.peak_hour.
+PEAK_HOUR_DEFINITION = (
+    "peak_hour",
+    "Hour of day with the most payment attempts, ties to the lowest hour",
+    "hour_24 with max(sum(attempts)) over v_hour_of_day",
+    "v_hour_of_day",
+    "all days, weekdays or weekends",
+    "Summed over days before the top hour is picked",
+)
+
 
 def full_join_null_safe(frames: list[DataFrame], by: list[str]) -> DataFrame:
     """Full outer join on ``by`` where NULL matches NULL; grain columns coalesced."""
@@ -122,6 +143,11 @@ def metrics(
 
 
 def metric_definitions(spark: SparkSession) -> DataFrame:
-    """The metric catalog as a table: name, view and definition."""
-    rows = [(m.name, m.view, m.definition) for m in METRICS.values()]
-    return spark.createDataFrame(rows, "metric_name string, source_view string, definition string")
+    """The metric catalog as a table, one row per metric."""
+    rows = [(m.name, m.definition, m.expression, m.view, m.grain, m.caveat or None) for m in METRICS.values()]
+    rows.append(PEAK_HOUR_DEFINITION)
+    return spark.createDataFrame(
+        rows,
+        "metric_name string, definition string, sql_expression string, source_view string, "
+        "grain string, caveat string",
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -263,25 +264,66 @@ def damage_profile(wh: Warehouse) -> DataFrame:
     )
 
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations"))
+def _verdict_row(name: str, kind: str, test_type: str, violations: Column) -> Column:
+    return F.struct(
+        F.lit(name).alias("check_name"),
+        F.lit(kind).alias("kind"),
+        F.lit(test_type).alias("test_type"),
+        violations.cast("bigint").alias("violations"),
+    )
+
+
+def counted(name: str, kind: str, test_type: str, violations: DataFrame) -> DataFrame:
+    """One verdict row: how many rows a check returned."""
+    total = violations.agg(F.count(F.lit(1)).alias("n"))
+    return total.select(F.explode(F.array(_verdict_row(name, kind, test_type, F.col("n")))).alias("v")).select("v.*")
+
 
+def failed(name: str, kind: str, test_type: str, spark) -> DataFrame:
+    """A verdict row for a check that could not run: no count, status 'fail'."""
+    return spark.range(1).select(
+        F.explode(F.array(_verdict_row(name, kind, test_type, F.lit(None)))).alias("v")
+    ).select("v.*")
 
-def suite(wh: Warehouse) -> list[tuple[str, str, str, DataFrame]]:
-    """Every check as (check_name, kind, test_type, violations DataFrame).
+
+def key_checks(kind: str, table: str, frame: DataFrame, column: str) -> DataFrame:
+    """Uniqueness and not-null verdicts of one column from a single grouping.
+
+    Grouping by the column gives each value's row count: values held by two or
+    more rows break uniqueness (NULL ignored), and the NULL group's count is
+    the not-null violations.
+    """
+    groups = frame.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    totals = groups.agg(
+        F.count_if(F.col(column).isNotNull() & (F.col("n") > 1)).alias("dup"),
+        F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("n"))), F.lit(0)).alias("nul"),
+    )
+    rows = F.array(
+        _verdict_row(f"unique_{table}_{column}", kind, "unique", F.col("dup")),
+        _verdict_row(f"not_null_{table}_{column}", kind, "not_null", F.col("nul")),
+    )
+    return totals.select(F.explode(rows).alias("v")).select("v.*")
+
+
+def suite(wh: Warehouse) -> list[DataFrame]:
+    """Every check's verdict rows: (check_name, kind, test_type, violations).
 
     Kinds: 'source' checks on the raw tables, 'staging' on staging models,
     'star' on dimensions, facts and marts, 'singular' for cross-model checks.
+    A unique and a not-null check on the same column share one grouping.
     """
     s = wh.sources
-    out: list[tuple[str, str, str, DataFrame]] = []
+    out: list[DataFrame] = []
 
     def add(kind: str, test_type: str, name: str, violations: DataFrame) -> None:
-        out.append((name, kind, test_type, violations))
+        try:
+            out.append(counted(name, kind, test_type, violations))
+        except AnalysisException:
+            # A check that cannot even be planned counts as failed.
+            out.append(failed(name, kind, test_type, wh.spark))
 
     def uniq_nn(kind: str, table: str, frame: DataFrame, column: str) -> None:
-        add(kind, "unique", f"unique_{table}_{column}", checks.unique(frame, column))
-        add(kind, "not_null", f"not_null_{table}_{column}", checks.not_null(frame, column))
+        out.append(key_checks(kind, table, frame, column))
 
     # sources
     uniq_nn("source", "users", s.users, "user_id")
@@ -394,28 +436,19 @@ def suite(wh: Warehouse) -> list[tuple[str, str, str, DataFrame]]:
     return out
 
 
-def check_report(checks_list: list[tuple[str, str, str, DataFrame]], warn: set[str] = frozenset()) -> DataFrame:
+def check_report(verdicts: list[DataFrame], warn: set[str] = frozenset()) -> DataFrame:
     """One row per check: check_name, kind, test_type, violations, severity, status.
 
-    Each check's violation count is a one-row aggregate; a single union
-    evaluates them all. A check in ``warn`` reports 'warn' instead of 'fail'.
+    Verdicts are small aggregates; one union evaluates them all in one plan,
+    where shared shuffles are computed once. A check in ``warn`` reports
+    'warn' instead of 'fail'.
     """
-    frames = []
-    for name, kind, test_type, violations in checks_list:
-        severity = "warn" if name in warn else "error"
-        frames.append(
-            _count(violations).select(
-                F.lit(name).alias("check_name"),
-                F.lit(kind).alias("kind"),
-                F.lit(test_type).alias("test_type"),
-                F.col("violations").cast("bigint").alias("violations"),
-                F.lit(severity).alias("severity"),
-            )
-        )
-    report = reduce(lambda a, b: a.unionByName(b), frames)
+    report = reduce(lambda a, b: a.unionByName(b), verdicts)
+    severity = F.when(F.col("check_name").isin(*sorted(warn)), "warn").otherwise("error") if warn else F.lit("error")
+    report = report.withColumn("severity", severity)
     status = (
         F.when(F.col("violations") == 0, "pass")
-        .when(F.col("severity") == "warn", "warn")
+        .when(F.col("violations").isNotNull() & (F.col("severity") == "warn"), "warn")
         .otherwise("fail")
     )
     return report.withColumn("status", status)

@@ -19,7 +19,8 @@ from martforge.sources.publish import VersionedTables
 def clean(spark, data_root):
     wh = Warehouse(SourceTables(spark, os.path.join(data_root, "sf0.001")))
     fact = wh.fct_order_items.cache()
-    return wh.use(fct_order_items=fact)
+    yield wh.use(fct_order_items=fact)
+    fact.unpersist()
 
 
 def fresh(clean):
