@@ -27,6 +27,7 @@ class DailyRefresh:
         to_fact: Callable[[DataFrame], DataFrame],
         aggregate: Callable[[DataFrame], DataFrame],
         day_col: str = "activity_date",
+        files_per_day: int = 4,
     ):
         """``to_fact`` turns new raw rows into dated fact rows (with ``day_col``);
         ``aggregate`` turns all fact rows of some days into the mart rows of those days."""
@@ -35,6 +36,7 @@ class DailyRefresh:
         self.to_fact = to_fact
         self.aggregate = aggregate
         self.day_col = day_col
+        self.files_per_day = files_per_day
 
     @property
     def ledger_path(self) -> str:
@@ -45,8 +47,11 @@ class DailyRefresh:
         return f"{self.root}/mart"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # One file per touched day and batch: rows of a day go to one task.
-        facts = self.to_fact(batch).repartition(self.day_col)
+        # A few files per touched day and batch: rows of a day spread over
+        # ``files_per_day`` tasks by a hash of the row, so a hot day is split.
+        facts = self.to_fact(batch)
+        spread = F.pmod(F.xxhash64(*facts.columns), F.lit(self.files_per_day))
+        facts = facts.repartition(self.day_col, spread)
         (
             facts.write.mode("overwrite")
             .partitionBy(self.day_col)
