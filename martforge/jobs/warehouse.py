@@ -320,3 +320,14 @@ def approx_orders_touched_hourly(spark: SparkSession, path: str) -> DataFrame:
 def approx_merchant_daily_orders(spark: SparkSession, path: str) -> DataFrame:
     wh = warehouse(spark, path)
     return marts.approx_merchant_daily_orders(wh.fct_order_items, wh.dim_merchants, wh.dim_dates)
+
+
+def payment_recovery_by_method(spark: SparkSession, path: str) -> DataFrame:
+    """How often an order whose first payment attempt was declined is approved later."""
+    wh = warehouse(spark, path)
+    return analyses.payment_recovery(wh.stg_transactions, wh.stg_orders)
+
+
+def cart_abandonment_by_merchant(spark: SparkSession, path: str) -> DataFrame:
+    """Abandoned carts and their list value per dominant merchant."""
+    return analyses.cart_abandonment_by_merchant(_views(warehouse(spark, path))["v_cart"])

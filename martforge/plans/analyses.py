@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions.columns import ratio, round_money
+from martforge.functions.columns import method_family, ratio, round_money
 
 PRIOR_START = dt.date(2026, 6, 2)
 RECENT_START = dt.date(2026, 6, 16)
@@ -162,3 +162,36 @@ def decline_triage(
         ratio("other_declines", "other_attempts").alias("other_decline_rate"),
         (F.col("incident_attempts") < floor).alias("small_sample"),
     )
+
+
+def payment_recovery(stg_transactions: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Per method family of an order's first attempt: orders whose first attempt was
+    declined, how many were approved later, and the recovery rate.
+
+    The first attempt is the earliest, ties to the lowest txn_id; replays are
+    copies and change nothing. One aggregation per order, then one per family.
+    """
+    attempts = stg_transactions.join(stg_orders.select("order_id"), "order_id", "left_semi")
+    order_key = F.struct("attempted_at", "txn_id")
+    per_order = attempts.groupBy("order_id").agg(
+        F.min_by(F.struct(F.col("is_declined"), method_family("payment_method").alias("family")), order_key)
+        .alias("first"),
+        F.min("attempted_at").alias("first_at"),
+        F.max(F.when(F.col("is_approved") == 1, F.col("attempted_at"))).alias("last_approval_at"),
+    )
+    declined_first = per_order.filter(F.col("first.is_declined") == 1)
+    per_family = declined_first.groupBy(F.col("first.family").alias("method_family")).agg(
+        F.count(F.lit(1)).alias("orders_first_declined"),
+        F.count_if(F.col("last_approval_at") > F.col("first_at")).alias("recovered_orders"),
+    )
+    return per_family.withColumn("recovery_rate", ratio("recovered_orders", "orders_first_declined"))
+
+
+def cart_abandonment_by_merchant(v_cart: DataFrame) -> DataFrame:
+    """Per dominant merchant: carts, abandoned carts, abandoned list value and rate."""
+    per_merchant = v_cart.groupBy("merchant_id", "merchant_name").agg(
+        F.count(F.lit(1)).alias("carts"),
+        F.count_if(~F.col("is_converted")).alias("abandoned_carts"),
+        round_money(F.sum("abandoned_value")).alias("abandoned_value"),
+    )
+    return per_merchant.withColumn("abandonment_rate", ratio("abandoned_carts", "carts"))
