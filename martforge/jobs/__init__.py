@@ -12,7 +12,7 @@ from importlib import resources
 STANDALONE_MARK = "-- standalone"
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """SQL (DuckDB dialect) stating what a job returns, over one view per raw table.
 
     Most statements build on the warehouse models written as common table
@@ -27,5 +27,5 @@ def reference_sql(name: str) -> str:
     return models.rstrip() + "\n" + body
 
 
-def has_reference_sql(name: str) -> bool:
+def has_expected_sql(name: str) -> bool:
     return (resources.files("martforge.jobs") / "sql" / f"{name}.sql").is_file()

@@ -1,17 +1,9 @@
 import os
-import sys
 import tempfile
 
 import pytest
 
-ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
-TESTS = os.path.dirname(os.path.abspath(__file__))
-if TESTS not in sys.path:
-    sys.path.insert(0, TESTS)
-
-from martforge.session import build_session  # noqa: E402
+from martforge.session import build_session
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""Helpers for tests: run reference SQL in DuckDB and compare result tables."""
+"""Helpers for tests: run expected-result SQL in DuckDB and compare result tables."""
 
 from __future__ import annotations
 
