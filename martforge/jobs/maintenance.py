@@ -139,7 +139,8 @@ def validate_and_quarantine_sources(spark: SparkSession, path: str, target: str
         tagged = src.table(table).withColumn("broken_rules", checks.broken_rules(table_rules))
         split = F.when(F.size("broken_rules") > 0, "quarantine").otherwise("clean")
         out = f"{target}/{table}"
-        tagged.withColumn("split", split).write.mode("overwrite").partitionBy("split").parquet(out)
+        tagged = tagged.withColumn("split", split).hint("rebalance", "split")
+        tagged.write.mode("overwrite").partitionBy("split").parquet(out)
         written = spark.read.parquet(out)
         per_rule = (
             written.filter(F.col("split") == "quarantine")
@@ -196,7 +197,8 @@ def write_fact_partitioned(fact_with_time: DataFrame, target: str) -> DataFrame:
     fact = fact_with_time.withColumn("order_month", F.trunc(F.to_date("ordered_at"), "month")).drop(
         "ordered_at", "merchant_id"
     )
-    landing.write_table(fact, target, partition_by=["order_month"])
+    # Few files per month, and a busy month split into pieces of the advisory size.
+    landing.write_table(fact.hint("rebalance", "order_month"), target, partition_by=["order_month"])
     written = fact.sparkSession.read.parquet(target)
     return written.groupBy("order_month").agg(
         F.count(F.lit(1)).alias("fact_rows"),

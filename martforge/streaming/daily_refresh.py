@@ -1,14 +1,15 @@
-"""Keep a day-partitioned mart current from a stream of fact rows.
+"""Keep a day-grained mart current from a stream of fact rows.
 
 Each micro-batch holds only rows the stream has not seen before (the stream
 drops replays with Spark's own deduplication state before this point). The
 batch is written to a ledger folder of its own, ``<root>/ledger/batch_id=N``,
-partitioned by day; then every day the batch touched is recomputed from the
-whole ledger and its partition of ``<root>/mart`` is overwritten (dynamic
-partition overwrite). A replayed batch after a restart rewrites its own ledger
-folder and the same days, so no row is ever counted twice, and a late row
-simply recomputes its own day. Only the list of touched days, bounded by the
-calendar, reaches the driver.
+partitioned by month. Then only the days the batch touched are recomputed
+from the whole ledger, and each touched month of ``<root>/mart`` is rewritten
+as its untouched days plus the recomputed ones (dynamic partition overwrite,
+so other months stay as they are). A replayed batch after a restart rewrites
+its own ledger folder and the same days, so no row is counted twice, and a
+late row just recomputes its own day. Only the list of touched days, bounded
+by the calendar, reaches the driver.
 """
 
 from __future__ import annotations
@@ -18,6 +19,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.session import checkpoint_root
+from martforge.sources.landing import path_exists
+
+MONTH = "activity_month"
+
 
 class DailyRefresh:
     def __init__(
@@ -27,7 +33,6 @@ class DailyRefresh:
         to_fact: Callable[[DataFrame], DataFrame],
         aggregate: Callable[[DataFrame], DataFrame],
         day_col: str = "activity_date",
-        files_per_day: int = 4,
     ):
         """``to_fact`` turns new raw rows into dated fact rows (with ``day_col``);
         ``aggregate`` turns all fact rows of some days into the mart rows of those days."""
@@ -36,7 +41,6 @@ class DailyRefresh:
         self.to_fact = to_fact
         self.aggregate = aggregate
         self.day_col = day_col
-        self.files_per_day = files_per_day
 
     @property
     def ledger_path(self) -> str:
@@ -46,32 +50,45 @@ class DailyRefresh:
     def mart_path(self) -> str:
         return f"{self.root}/mart"
 
+    def _month(self) -> F.Column:
+        return F.trunc(F.col(self.day_col), "month")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # A few files per touched day and batch: rows of a day spread over
-        # ``files_per_day`` tasks by a hash of the row, so a hot day is split.
-        facts = self.to_fact(batch)
-        spread = F.pmod(F.xxhash64(*facts.columns), F.lit(self.files_per_day))
-        facts = facts.repartition(self.day_col, spread)
-        (
-            facts.write.mode("overwrite")
-            .partitionBy(self.day_col)
-            .parquet(f"{self.ledger_path}/batch_id={batch_id}")
-        )
-        written = self.spark.read.parquet(f"{self.ledger_path}/batch_id={batch_id}")
+        checkpoint_root(self.spark)
+        # Rebalance by month: adaptive execution merges small months into few
+        # files and splits a hot one into pieces of the advisory size.
+        facts = self.to_fact(batch).withColumn(MONTH, self._month()).hint("rebalance", MONTH)
+        batch_folder = f"{self.ledger_path}/batch_id={batch_id}"
+        facts.write.mode("overwrite").partitionBy(MONTH).parquet(batch_folder)
+        written = self.spark.read.parquet(batch_folder)
         days = [r[0] for r in written.select(self.day_col).distinct().collect()]
         if not days:
             return
+        months = sorted({d.replace(day=1) for d in days})
         ledger = self.spark.read.parquet(self.ledger_path).filter(
-            (F.col("batch_id") <= F.lit(batch_id)) & F.col(self.day_col).isin(days)
+            (F.col("batch_id") <= F.lit(batch_id))
+            & F.col(MONTH).isin(months)
+            & F.col(self.day_col).isin(days)
         )
+        fresh = self.aggregate(ledger.drop("batch_id", MONTH))
+        merged = fresh
+        if path_exists(self.spark, self.mart_path):
+            kept = (
+                self.spark.read.parquet(self.mart_path)
+                .filter(F.col(MONTH).isin(months) & ~F.col(self.day_col).isin(days))
+                .drop(MONTH)
+            )
+            merged = kept.unionByName(fresh)
+        # The merged months are small aggregates; materializing them once
+        # detaches the write from the partitions it replaces.
+        merged = merged.withColumn(MONTH, self._month()).checkpoint(eager=True)
         (
-            self.aggregate(ledger.drop("batch_id"))
-            .repartition(self.day_col)
+            merged.repartition(MONTH)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.day_col)
+            .partitionBy(MONTH)
             .parquet(self.mart_path)
         )
 
     def mart(self) -> DataFrame:
-        return self.spark.read.parquet(self.mart_path)
+        return self.spark.read.parquet(self.mart_path).drop(MONTH)
