@@ -12,9 +12,12 @@ from martforge.jobs import warehouse as jobs
 def test_approx_orders_touched_within_bound(spark, data_root, scale):
     path = os.path.join(data_root, scale)
     approx = jobs.approx_orders_touched_hourly(spark, path)
-    exact = jobs.mart_hourly_transactions(spark, path)
+    exact = jobs.mart_hourly_transactions(spark, path).select(
+        "activity_date", "hour_24", "orders_touched", F.col("attempts").alias("exact_attempts")
+    )
     joined = approx.join(exact, ["activity_date", "hour_24"], "full")
-    assert joined.filter(F.col("attempts").isNull() | F.col("approx_orders_touched").isNull()).count() == 0
+    assert joined.filter(F.col("exact_attempts").isNull() | F.col("approx_orders_touched").isNull()).count() == 0
+    assert joined.filter(F.col("attempts") != F.col("exact_attempts")).count() == 0
     worst = joined.select(
         F.max(F.abs(F.col("approx_orders_touched") - F.col("orders_touched")) / F.col("orders_touched"))
     ).first()[0]
