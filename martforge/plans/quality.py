@@ -310,10 +310,14 @@ def suite(wh: Warehouse) -> list[DataFrame]:
 
     Kinds: 'source' checks on the raw tables, 'staging' on staging models,
     'star' on dimensions, facts and marts, 'singular' for cross-model checks.
-    A unique and a not-null check on the same column share one grouping.
+    A unique and a not-null check on the same column share one grouping, and
+    the row checks of one table (not-null, accepted values, positive values)
+    share one aggregation over it.
     """
     s = wh.sources
     out: list[DataFrame] = []
+    # Row checks on one frame, fused into one aggregation over it at the end.
+    row_checks: dict[int, tuple[DataFrame, list[tuple[str, str, str, Column]]]] = {}
 
     def add(kind: str, test_type: str, name: str, violations: DataFrame) -> None:
         try:
@@ -322,6 +326,20 @@ def suite(wh: Warehouse) -> list[DataFrame]:
             # A check that cannot even be planned counts as failed.
             out.append(failed(name, kind, test_type, wh.spark))
 
+    def add_row(kind: str, test_type: str, name: str, frame: DataFrame, count: Column) -> None:
+        row_checks.setdefault(id(frame), (frame, []))[1].append((name, kind, test_type, count))
+
+    def not_null(kind: str, table: str, frame: DataFrame, column: str) -> None:
+        add_row(kind, "not_null", f"not_null_{table}_{column}", frame, F.count_if(F.col(column).isNull()))
+
+    def accepted(kind: str, table: str, frame: DataFrame, column: str, values: list[str]) -> None:
+        bad = F.when(F.col(column).isNotNull() & ~F.col(column).isin(*values), F.col(column))
+        add_row(kind, "accepted_values", f"accepted_values_{table}_{column}", frame, F.count_distinct(bad))
+
+    def positive(kind: str, table: str, frame: DataFrame, column: str) -> None:
+        bad = F.coalesce(F.col(column) <= 0, F.lit(True))
+        add_row(kind, "positive_value", f"positive_value_{table}_{column}", frame, F.count_if(bad))
+
     def uniq_nn(kind: str, table: str, frame: DataFrame, column: str) -> None:
         out.append(key_checks(kind, table, frame, column))
 
@@ -330,12 +348,12 @@ def suite(wh: Warehouse) -> list[DataFrame]:
     uniq_nn("source", "users", s.users, "email")
     uniq_nn("source", "merchants", s.merchants, "merchant_id")
     uniq_nn("source", "products", s.products, "product_id")
-    add("source", "not_null", "not_null_products_merchant_id", checks.not_null(s.products, "merchant_id"))
+    not_null("source", "products", s.products, "merchant_id")
     add("source", "relationships", "relationships_products_merchant_id",
         checks.relationships(s.products, "merchant_id", s.merchants, "merchant_id"))
     uniq_nn("source", "carts", s.carts, "cart_id")
     uniq_nn("source", "shop_orders", s.shop_orders, "order_id")
-    add("source", "not_null", "not_null_shop_orders_user_id", checks.not_null(s.shop_orders, "user_id"))
+    not_null("source", "shop_orders", s.shop_orders, "user_id")
     add("source", "relationships", "relationships_shop_orders_user_id",
         checks.relationships(s.shop_orders, "user_id", s.users, "user_id"))
     uniq_nn("source", "payments", s.payments, "txn_id")
@@ -343,28 +361,23 @@ def suite(wh: Warehouse) -> list[DataFrame]:
 
     # staging
     uniq_nn("staging", "stg_users", wh.stg_users, "user_id")
-    add("staging", "not_null", "not_null_stg_users_user_country", checks.not_null(wh.stg_users, "user_country"))
+    not_null("staging", "stg_users", wh.stg_users, "user_country")
     uniq_nn("staging", "stg_merchants", wh.stg_merchants, "merchant_id")
-    add("staging", "not_null", "not_null_stg_merchants_merchant_tier",
-        checks.not_null(wh.stg_merchants, "merchant_tier"))
+    not_null("staging", "stg_merchants", wh.stg_merchants, "merchant_tier")
     for model, column, values in ACCEPTED_VALUES:
         kind = "star" if model.startswith("dim_") else "staging"
-        add(kind, "accepted_values", f"accepted_values_{model}_{column}",
-            checks.accepted_values(wh.model(model), column, values))
+        accepted(kind, model, wh.model(model), column, values)
     uniq_nn("staging", "stg_products", wh.stg_products, "product_id")
-    add("staging", "positive_value", "positive_value_stg_products_list_price",
-        checks.positive_value(wh.stg_products, "list_price"))
+    positive("staging", "stg_products", wh.stg_products, "list_price")
     uniq_nn("staging", "stg_carts", wh.stg_carts, "cart_id")
     add("staging", "unique_combination", "unique_combination_stg_cart_items_cart_id_product_id",
         checks.unique_combination(wh.stg_cart_items, ["cart_id", "product_id"]))
-    add("staging", "positive_value", "positive_value_stg_cart_items_quantity",
-        checks.positive_value(wh.stg_cart_items, "quantity"))
+    positive("staging", "stg_cart_items", wh.stg_cart_items, "quantity")
     uniq_nn("staging", "stg_orders", wh.stg_orders, "order_id")
-    add("staging", "not_null", "not_null_stg_orders_ordered_at", checks.not_null(wh.stg_orders, "ordered_at"))
+    not_null("staging", "stg_orders", wh.stg_orders, "ordered_at")
     add("staging", "unique_combination", "unique_combination_stg_order_items_order_id_line_no",
         checks.unique_combination(wh.stg_order_items, ["order_id", "line_no"]))
-    add("staging", "positive_value", "positive_value_stg_order_items_quantity",
-        checks.positive_value(wh.stg_order_items, "quantity"))
+    positive("staging", "stg_order_items", wh.stg_order_items, "quantity")
     add("staging", "relationships", "relationships_stg_order_items_order_id",
         checks.relationships(wh.stg_order_items, "order_id", wh.stg_orders, "order_id"))
     uniq_nn("staging", "stg_transactions", wh.stg_transactions, "txn_id")
@@ -373,27 +386,23 @@ def suite(wh: Warehouse) -> list[DataFrame]:
     uniq_nn("star", "dim_dates", wh.dim_dates, "date_key")
     uniq_nn("star", "dim_dates", wh.dim_dates, "date_day")
     uniq_nn("star", "dim_time_of_day", wh.dim_time_of_day, "time_key")
-    add("star", "accepted_values", "accepted_values_dim_time_of_day_daypart",
-        checks.accepted_values(wh.dim_time_of_day, "daypart",
-                               ["overnight", "morning", "lunch", "afternoon", "evening", "late"]))
+    accepted("star", "dim_time_of_day", wh.dim_time_of_day, "daypart",
+             ["overnight", "morning", "lunch", "afternoon", "evening", "late"])
     uniq_nn("star", "dim_users", wh.dim_users, "user_sk")
     uniq_nn("star", "dim_users", wh.dim_users, "user_id")
-    add("star", "accepted_values", "accepted_values_dim_users_tenure_bucket",
-        checks.accepted_values(wh.dim_users, "tenure_bucket", ["new", "3-12m", "1y+"]))
+    accepted("star", "dim_users", wh.dim_users, "tenure_bucket", ["new", "3-12m", "1y+"])
     uniq_nn("star", "dim_merchants", wh.dim_merchants, "merchant_sk")
     uniq_nn("star", "dim_merchants", wh.dim_merchants, "merchant_id")
-    add("star", "not_null", "not_null_dim_merchants_commission_pct",
-        checks.not_null(wh.dim_merchants, "commission_pct"))
+    not_null("star", "dim_merchants", wh.dim_merchants, "commission_pct")
     uniq_nn("star", "dim_products", wh.dim_products, "product_sk")
     uniq_nn("star", "dim_products", wh.dim_products, "product_id")
-    add("star", "accepted_values", "accepted_values_dim_products_price_tier",
-        checks.accepted_values(wh.dim_products, "price_tier", ["budget", "mid", "premium"]))
+    accepted("star", "dim_products", wh.dim_products, "price_tier", ["budget", "mid", "premium"])
     uniq_nn("star", "dim_payment_methods", wh.dim_payment_methods, "payment_method_sk")
     fact = wh.fct_order_items
     add("star", "unique_combination", "unique_combination_fct_order_items_order_id_line_no",
         checks.unique_combination(fact, ["order_id", "line_no"]))
     uniq_nn("star", "fct_order_items", fact, "order_item_sk")
-    add("star", "not_null", "not_null_fct_order_items_date_key", checks.not_null(fact, "date_key"))
+    not_null("star", "fct_order_items", fact, "date_key")
     add("star", "relationships", "relationships_fct_order_items_date_key",
         checks.relationships(fact.filter(F.col("date_key") != UNKNOWN_KEY), "date_key", wh.dim_dates, "date_key"))
     add("star", "relationships", "relationships_fct_order_items_merchant_sk",
@@ -404,15 +413,15 @@ def suite(wh: Warehouse) -> list[DataFrame]:
                              wh.dim_products, "product_sk"))
     add("star", "relationships", "relationships_fct_order_items_user_sk",
         checks.relationships(fact.filter(F.col("user_sk") != UNKNOWN_KEY), "user_sk", wh.dim_users, "user_sk"))
-    add("star", "not_null", "not_null_fct_order_items_net_amount", checks.not_null(fact, "net_amount"))
-    add("star", "positive_value", "positive_value_fct_order_items_units", checks.positive_value(fact, "units"))
+    not_null("star", "fct_order_items", fact, "net_amount")
+    positive("star", "fct_order_items", fact, "units")
     txn = wh.fct_transactions
     uniq_nn("star", "fct_transactions", txn, "txn_sk")
     uniq_nn("star", "fct_transactions", txn, "txn_id")
     add("star", "relationships", "relationships_fct_transactions_payment_method_sk",
         checks.relationships(txn.filter(F.col("payment_method_sk") != UNKNOWN_KEY), "payment_method_sk",
                              wh.dim_payment_methods, "payment_method_sk"))
-    add("star", "not_null", "not_null_fct_transactions_decline_reason", checks.not_null(txn, "decline_reason"))
+    not_null("star", "fct_transactions", txn, "decline_reason")
     carts = wh.fct_carts
     uniq_nn("star", "fct_carts", carts, "cart_sk")
     uniq_nn("star", "fct_carts", carts, "cart_id")
@@ -422,7 +431,7 @@ def suite(wh: Warehouse) -> list[DataFrame]:
     mart = wh.mart_merchant_daily
     add("star", "unique_combination", "unique_combination_mart_merchant_daily_activity_date_merchant_id",
         checks.unique_combination(mart, ["activity_date", "merchant_id"]))
-    add("star", "not_null", "not_null_mart_merchant_daily_net_revenue", checks.not_null(mart, "net_revenue"))
+    not_null("star", "mart_merchant_daily", mart, "net_revenue")
     uniq_nn("star", "mart_funnel_daily", wh.mart_funnel_daily, "activity_date")
     add("star", "unique_combination", "unique_combination_mart_hourly_transactions_activity_date_hour_24",
         checks.unique_combination(wh.mart_hourly_transactions, ["activity_date", "hour_24"]))
@@ -433,6 +442,11 @@ def suite(wh: Warehouse) -> list[DataFrame]:
     add("singular", "row_check", "assert_net_amount_equals_its_parts", net_equals_parts(wh))
     add("singular", "threshold", "assert_no_fact_rows_lost_to_unknown_members", unknown_member_share(wh))
     add("singular", "reconciliation", "assert_payments_never_fan_out_revenue", no_fan_out(wh))
+    for frame, fused in row_checks.values():
+        totals = frame.agg(*[count.alias(f"c{i}") for i, (_, _, _, count) in enumerate(fused)])
+        rows = F.array(*[_verdict_row(name, kind, test_type, F.col(f"c{i}"))
+                         for i, (name, kind, test_type, _) in enumerate(fused)])
+        out.append(totals.select(F.explode(rows).alias("v")).select("v.*"))
     return out
 
 
