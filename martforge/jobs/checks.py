@@ -10,58 +10,72 @@ from martforge.plans import quality
 
 
 def check_not_null(spark: SparkSession, path: str) -> DataFrame:
+    """NULL counts of source key and reference columns."""
     return quality.not_null_report(warehouse(spark, path))
 
 
 def check_unique(spark: SparkSession, path: str) -> DataFrame:
+    """Values repeated in declared-unique columns."""
     return quality.unique_violations(warehouse(spark, path))
 
 
 def check_unique_combination(spark: SparkSession, path: str) -> DataFrame:
+    """Products appearing more than once in one cart."""
     return checks.unique_combination(warehouse(spark, path).stg_cart_items, ["cart_id", "product_id"])
 
 
 def check_accepted_values(spark: SparkSession, path: str) -> DataFrame:
+    """Undeclared values in enumerated columns."""
     return quality.accepted_value_violations(warehouse(spark, path))
 
 
 def check_relationships(spark: SparkSession, path: str) -> DataFrame:
+    """Child rows whose key has no parent row."""
     return quality.relationship_violations(warehouse(spark, path))
 
 
 def check_positive_value(spark: SparkSession, path: str) -> DataFrame:
+    """Zero, negative or missing prices and quantities."""
     return quality.positive_value_report(warehouse(spark, path))
 
 
 def check_reconciles_to_source(spark: SparkSession, path: str) -> DataFrame:
+    """Fact net total against the raw lines' total."""
     return quality.reconciles_to_source(warehouse(spark, path))
 
 
 def check_mart_agrees_with_fact(spark: SparkSession, path: str) -> DataFrame:
+    """Merchant daily mart revenue against settled fact revenue."""
     return quality.mart_agrees_with_fact(warehouse(spark, path))
 
 
 def check_net_equals_parts(spark: SparkSession, path: str) -> DataFrame:
+    """Fact rows whose net is not gross minus discount."""
     return quality.net_equals_parts(warehouse(spark, path))
 
 
 def check_unknown_member_share(spark: SparkSession, path: str) -> DataFrame:
+    """Facts with over 1% of rows on the unknown key."""
     return quality.unknown_member_share(warehouse(spark, path))
 
 
 def check_no_fan_out(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue before and after attaching payment roll-ups."""
     return quality.no_fan_out(warehouse(spark, path))
 
 
 def check_flag_matches_presence(spark: SparkSession, path: str) -> DataFrame:
+    """Cart rows whose converted flag disagrees with the order id."""
     return quality.flag_matches_presence(warehouse(spark, path))
 
 
 def check_constraints(spark: SparkSession, path: str) -> DataFrame:
+    """Order lines breaking row-level CHECK rules."""
     return quality.order_line_constraint_violations(warehouse(spark, path))
 
 
 def damage_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Six diagnostics of where revenue was damaged."""
     return quality.damage_profile(warehouse(spark, path))
 
 

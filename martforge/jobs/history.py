@@ -22,16 +22,19 @@ def build_merchant_history(spark: SparkSession, path: str, root: str | None = No
 
 
 def snapshot_merchants(spark: SparkSession, path: str) -> DataFrame:
+    """Type-2 merchant history from the monthly extracts."""
     return build_merchant_history(spark, path)
 
 
 def order_lines_as_of_commission(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with the merchant version valid on its order date."""
     versions = build_merchant_history(spark, path)
     lines = snapshots.order_lines_as_of_commission(warehouse(spark, path).order_lines_enriched, versions)
     return lines.drop("is_settled")
 
 
 def commission_at_historic_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Settled commission at historic against current rates per merchant and month."""
     versions = build_merchant_history(spark, path)
     lines = snapshots.order_lines_as_of_commission(warehouse(spark, path).order_lines_enriched, versions)
     return snapshots.commission_at_historic_rates(lines)

@@ -73,10 +73,12 @@ def node_profile(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def lineage_impact_sets(spark: SparkSession, path: str) -> DataFrame:
+    """Everything downstream of each source node, at shortest distance."""
     src = SourceTables(spark, path)
     return downstream_sets(src.lineage_nodes, src.lineage_edges)
 
 
 def lineage_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Per lineage node: dependency counts, leaf flag, checks and depth."""
     src = SourceTables(spark, path)
     return node_profile(src.lineage_nodes, src.lineage_edges)

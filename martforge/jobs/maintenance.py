@@ -171,6 +171,7 @@ def normalize_tiers(merchants: DataFrame) -> DataFrame:
 
 
 def normalize_merchant_tiers(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Merchants with mis-cased or padded tiers corrected."""
     target = target or scratch_path(spark, "merchants-normalized")
     corrected = normalize_tiers(SourceTables(spark, path).merchants)
     landing.write_table(corrected, target)
@@ -186,6 +187,7 @@ def purge_orphans(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def purge_orphan_payments(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Payments minus those pointing to no order."""
     target = target or scratch_path(spark, "payments-purged")
     src = SourceTables(spark, path)
     landing.write_table(purge_orphans(src.payments, src.shop_orders), target)
@@ -207,5 +209,6 @@ def write_fact_partitioned(fact_with_time: DataFrame, target: str) -> DataFrame:
 
 
 def write_marts_partitioned(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Order-line fact written by order month, with rows and net per month."""
     target = target or scratch_path(spark, "fct-order-items-by-month")
     return write_fact_partitioned(warehouse(spark, path).order_line_fact, target)

@@ -17,85 +17,105 @@ def warehouse(spark: SparkSession, path: str) -> Warehouse:
 
 # staging
 def stg_users(spark: SparkSession, path: str) -> DataFrame:
+    """Users renamed and typed; missing city and channel become 'unknown'."""
     return warehouse(spark, path).stg_users
 
 
 def stg_merchants(spark: SparkSession, path: str) -> DataFrame:
+    """Merchants with warehouse column names."""
     return warehouse(spark, path).stg_merchants
 
 
 def stg_products(spark: SparkSession, path: str) -> DataFrame:
+    """Products renamed and typed, banded by list price."""
     return warehouse(spark, path).stg_products
 
 
 def stg_carts(spark: SparkSession, path: str) -> DataFrame:
+    """Carts renamed and typed."""
     return warehouse(spark, path).stg_carts
 
 
 def stg_cart_items(spark: SparkSession, path: str) -> DataFrame:
+    """Cart items renamed and typed."""
     return warehouse(spark, path).stg_cart_items
 
 
 def stg_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Order headers with a settled flag (paid or refunded)."""
     return warehouse(spark, path).stg_orders
 
 
 def stg_order_items(spark: SparkSession, path: str) -> DataFrame:
+    """Order lines with exact gross and net amounts."""
     return warehouse(spark, path).stg_order_items
 
 
 def stg_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Payment attempts with outcome flags and amounts split by outcome."""
     return warehouse(spark, path).stg_transactions
 
 
 # intermediate
 def order_lines_enriched(spark: SparkSession, path: str) -> DataFrame:
+    """Lines joined to order, product and merchant, with commission, cost and margin."""
     return warehouse(spark, path).order_lines_enriched
 
 
 def cart_contents(spark: SparkSession, path: str) -> DataFrame:
+    """Per cart: rows, units, list value and the merchant of the most valuable line."""
     return warehouse(spark, path).cart_contents
 
 
 def payments_per_order(spark: SparkSession, path: str) -> DataFrame:
+    """Payment attempts rolled up per order id."""
     return warehouse(spark, path).payments_per_order
 
 
 # dimensions
 def dim_users(spark: SparkSession, path: str) -> DataFrame:
+    """Type-1 user dimension with hashed key and tenure band."""
     return warehouse(spark, path).dim_users
 
 
 def dim_merchants(spark: SparkSession, path: str) -> DataFrame:
+    """Current merchant dimension with open-ended validity."""
     return warehouse(spark, path).dim_merchants
 
 
 def dim_products(spark: SparkSession, path: str) -> DataFrame:
+    """Products of known merchants with price band and merchant name."""
     return warehouse(spark, path).dim_products
 
 
 def dim_products_versioned(spark: SparkSession, path: str) -> DataFrame:
+    """Product dimension with validity from the launch date."""
     return dimensions.dim_products_versioned(warehouse(spark, path).dim_products)
 
 
 def dim_payment_methods(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct payment methods with label, family and card flag."""
     return warehouse(spark, path).dim_payment_methods
 
 
 def dim_merchants_with_unknown(spark: SparkSession, path: str) -> DataFrame:
+    """Merchant dimension plus the unknown member."""
     return dimensions.dim_merchants_with_unknown(warehouse(spark, path).dim_merchants)
 
 
 def dim_users_integer_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Users keyed by a dense integer and a yyyymmdd signup key."""
     return dimensions.dim_users_integer_keys(warehouse(spark, path).dim_users)
 
 
 # facts
 def fct_order_items(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue fact: one row per enriched order line."""
     return warehouse(spark, path).fct_order_items
 
 
 def fct_order_items_keep_orphans(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue fact that keeps lines with a missing product or merchant."""
     return warehouse(spark, path).fct_order_items_keep_orphans.select(
         "order_item_sk",
         "date_key",
@@ -115,27 +135,33 @@ def fct_order_items_keep_orphans(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fct_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Payment fact: one row per attempt of an existing order."""
     return warehouse(spark, path).fct_transactions
 
 
 def fct_carts(spark: SparkSession, path: str) -> DataFrame:
+    """Cart fact: one row per non-empty cart and order."""
     return warehouse(spark, path).fct_carts
 
 
 # marts
 def mart_merchant_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Settled sales per day and merchant."""
     return warehouse(spark, path).mart_merchant_daily
 
 
 def mart_hourly_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Payment attempts per day and hour."""
     return warehouse(spark, path).mart_hourly_transactions
 
 
 def mart_funnel_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Daily funnel from carts to settled sales and payments."""
     return warehouse(spark, path).mart_funnel_daily
 
 
 def mart_payment_health_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Payment health per day and method with the top decline reason."""
     return warehouse(spark, path).mart_payment_health_daily
 
 
@@ -160,22 +186,27 @@ def _views(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def v_sales_line(spark: SparkSession, path: str) -> DataFrame:
+    """Flat view of order lines with their dimension attributes."""
     return _views(warehouse(spark, path))["v_sales_line"]
 
 
 def v_payment_attempt(spark: SparkSession, path: str) -> DataFrame:
+    """Flat view of payment attempts with their dimension attributes."""
     return _views(warehouse(spark, path))["v_payment_attempt"]
 
 
 def v_cart(spark: SparkSession, path: str) -> DataFrame:
+    """Flat view of carts with dominant merchant and channel."""
     return _views(warehouse(spark, path))["v_cart"]
 
 
 def v_merchant_day(spark: SparkSession, path: str) -> DataFrame:
+    """Merchant daily mart without gross revenue and discounts."""
     return views.v_merchant_day(warehouse(spark, path).mart_merchant_daily)
 
 
 def v_hour_of_day(spark: SparkSession, path: str) -> DataFrame:
+    """Hourly mart summed to hour and weekend flag."""
     return views.v_hour_of_day(warehouse(spark, path).mart_hourly_transactions)
 
 
@@ -184,16 +215,19 @@ SALES_METRICS = ["net_revenue", "gross_revenue", "orders", "aov", "units", "marg
 
 
 def sales_metrics_by_merchant(spark: SparkSession, path: str) -> DataFrame:
+    """The seven sales metrics per merchant."""
     v = _views(warehouse(spark, path))
     return metrics.metrics(v, SALES_METRICS, by=["merchant_id", "merchant_name"])
 
 
 def sales_metrics_daily(spark: SparkSession, path: str) -> DataFrame:
+    """The seven sales metrics per day."""
     v = _views(warehouse(spark, path))
     return metrics.metrics(v, SALES_METRICS, by=["activity_date"])
 
 
 def payment_metrics_by_method(spark: SparkSession, path: str) -> DataFrame:
+    """Decline rate, approval rate and settled amount per method family."""
     v = _views(warehouse(spark, path))
     return metrics.metrics(
         v, ["attempts", "decline_rate", "approval_rate", "settled_amount"], by=["method_family"]
@@ -201,6 +235,7 @@ def payment_metrics_by_method(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cart_metrics_by_channel(spark: SparkSession, path: str) -> DataFrame:
+    """Cart conversion and abandoned value per acquisition channel."""
     v = _views(warehouse(spark, path))
     out = metrics.metrics(
         v, ["carts", "cart_conversion_rate", "abandoned_value"], by=["acquisition_channel"]
@@ -209,6 +244,7 @@ def cart_metrics_by_channel(spark: SparkSession, path: str) -> DataFrame:
 
 
 def metrics_daily_combined(spark: SparkSession, path: str) -> DataFrame:
+    """Sales, payment and cart metrics side by side per day."""
     v = _views(warehouse(spark, path))
     return metrics.metrics(
         v,
@@ -228,10 +264,12 @@ def metrics_daily_combined(spark: SparkSession, path: str) -> DataFrame:
 
 # analyses
 def revenue_summary(spark: SparkSession, path: str) -> DataFrame:
+    """One-row headline of settled revenue, orders, order value and rows."""
     return analyses.revenue_summary(warehouse(spark, path).fct_order_items)
 
 
 def merchant_drop(spark: SparkSession, path: str) -> DataFrame:
+    """The five merchants whose revenue fell most between two fortnights."""
     return analyses.merchant_drop(warehouse(spark, path).mart_merchant_daily)
 
 
@@ -242,18 +280,22 @@ def which_merchant_dropped(spark: SparkSession, path: str) -> DataFrame:
 
 
 def peak_hours(spark: SparkSession, path: str) -> DataFrame:
+    """The six busiest hours of the day by payment attempts."""
     return analyses.peak_hours(warehouse(spark, path).mart_hourly_transactions)
 
 
 def peak_hour(spark: SparkSession, path: str) -> DataFrame:
+    """Peak hour by attempts overall, on weekdays and on weekends."""
     return analyses.peak_hour(views.v_hour_of_day(warehouse(spark, path).mart_hourly_transactions))
 
 
 def sales_decomposition(spark: SparkSession, path: str) -> DataFrame:
+    """Sales per fortnight as carts x conversion x order value."""
     return analyses.sales_decomposition(warehouse(spark, path).mart_funnel_daily)
 
 
 def decline_triage(spark: SparkSession, path: str) -> DataFrame:
+    """Decline rate per method on an incident day against other days."""
     return analyses.decline_triage(warehouse(spark, path).mart_payment_health_daily)
 
 
@@ -313,11 +355,13 @@ def golden_totals_reconciliation(spark: SparkSession, path: str) -> DataFrame:
 
 
 def approx_orders_touched_hourly(spark: SparkSession, path: str) -> DataFrame:
+    """Hourly payment mart with the distinct-orders count estimated."""
     wh = warehouse(spark, path)
     return marts.approx_orders_touched_hourly(wh.fct_transactions, wh.dim_dates, wh.dim_time_of_day)
 
 
 def approx_merchant_daily_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Merchant daily sales with the distinct-orders count estimated."""
     wh = warehouse(spark, path)
     return marts.approx_merchant_daily_orders(wh.fct_order_items, wh.dim_merchants, wh.dim_dates)
 
