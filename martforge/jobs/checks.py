@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martforge.jobs.warehouse import warehouse
 from martforge.operators import checks
 from martforge.plans import quality
+from martforge.session import checkpoint_root
 
 
 def check_not_null(spark: SparkSession, path: str) -> DataFrame:
@@ -79,11 +80,20 @@ def damage_profile(spark: SparkSession, path: str) -> DataFrame:
     return quality.damage_profile(warehouse(spark, path))
 
 
+# Models that many checks read: written once before the suite runs.
+SHARED_MODELS = ["fct_order_items", "fct_transactions", "fct_carts", "mart_merchant_daily"]
+
+
 def check_suite_report(spark: SparkSession, path: str) -> DataFrame:
     """The full suite over sources, staging, star and marts: one verdict per check.
 
-    All hundred counts form one plan, so Spark computes each shared shuffle
-    (a fact's joins, a key's grouping) once and reuses it across checks.
+    The facts and the merchant mart, which a dozen checks each read, are
+    checkpointed to the shared checkpoint folder first, so their joins run
+    once and every check starts from a scan. All hundred counts then form
+    one plan, in which Spark also reuses any other shared shuffle.
     """
     wh = warehouse(spark, path)
+    checkpoint_root(spark)
+    for name in SHARED_MODELS:
+        wh.use(**{name: wh.model(name).checkpoint(eager=True)})
     return quality.check_report(quality.suite(wh))
