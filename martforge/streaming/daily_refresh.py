@@ -83,7 +83,7 @@ class DailyRefresh:
         # detaches the write from the partitions it replaces.
         merged = merged.withColumn(MONTH, self._month()).checkpoint(eager=True)
         (
-            merged.repartition(MONTH)
+            merged.hint("rebalance", MONTH)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(MONTH)
