@@ -38,3 +38,8 @@ def commission_at_historic_rates(spark: SparkSession, path: str) -> DataFrame:
     versions = build_merchant_history(spark, path)
     lines = snapshots.order_lines_as_of_commission(warehouse(spark, path).order_lines_enriched, versions)
     return snapshots.commission_at_historic_rates(lines)
+
+
+def merchant_tier_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Merchants moving between tiers per month, from the merchant history."""
+    return snapshots.merchant_tier_changes(build_merchant_history(spark, path))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import round_money, surrogate_key
@@ -117,3 +117,23 @@ def commission_at_historic_rates(lines_as_of: DataFrame) -> DataFrame:
     return per_month.withColumn(
         "difference", round_money(F.col("commission_now") - F.col("commission_then"))
     )
+
+
+def merchant_tier_changes(versions: DataFrame) -> DataFrame:
+    """Merchants moving between tiers, per month of the change and tier pair.
+
+    A version whose tier differs from the merchant's previous version marks a
+    move in the month it opened. The window runs per merchant, over that
+    merchant's few versions only.
+    """
+    by_merchant = Window.partitionBy("merchant_id").orderBy("valid_from")
+    moves = versions.select(
+        "merchant_id",
+        "valid_from",
+        F.lag("merchant_tier").over(by_merchant).alias("from_tier"),
+        F.col("merchant_tier").alias("to_tier"),
+        F.lag("valid_from").over(by_merchant).alias("previous_from"),
+    ).filter(F.col("previous_from").isNotNull() & ~F.col("from_tier").eqNullSafe(F.col("to_tier")))
+    return moves.groupBy(
+        F.trunc("valid_from", "month").alias("change_month"), "from_tier", "to_tier"
+    ).agg(F.count(F.lit(1)).alias("merchants"))
