@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martforge.functions.columns import round_money, surrogate_key
 from martforge.operators.history import HistoryStore
 from martforge.operators.lookups import lookup_as_of
+from martforge.sources.schemas import MERCHANT_FEED
 
 MERCHANT_CHECK_COLUMNS = ["merchant_tier", "commission_pct", "merchant_name"]
 SNAPSHOT_COLUMNS = [
@@ -26,7 +27,7 @@ SNAPSHOT_COLUMNS = [
 
 
 def merchant_extract(merchant_feed: DataFrame) -> DataFrame:
-    """The feed renamed like stg_merchants, with its feed_date; repeated rows once."""
+    """The feed renamed like stg_merchants, keeping its feed_date."""
     return merchant_feed.select(
         "feed_date",
         "merchant_id",
@@ -40,11 +41,9 @@ def merchant_extract(merchant_feed: DataFrame) -> DataFrame:
 
 
 def merchant_store(spark: SparkSession, root: str) -> HistoryStore:
-    extract_schema = merchant_extract(
-        spark.createDataFrame([], "merchant_id string, feed_date date, merchant_name string, category string, "
-                              "country string, tier string, commission_pct decimal(5,4), joined_date date")
-    ).drop("feed_date").schema
-    return HistoryStore(spark, root, extract_schema)
+    """The merchant history kept at ``root``, one partition per applied extract."""
+    empty_feed = spark.createDataFrame([], MERCHANT_FEED)
+    return HistoryStore(spark, root, merchant_extract(empty_feed).drop("feed_date").schema)
 
 
 def apply_merchant_extracts(store: HistoryStore, merchant_feed: DataFrame) -> list:
