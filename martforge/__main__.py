@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--source", required=True, help="folder with one Parquet dataset per raw table")
-    run.add_argument("--out", help="write the result here as Parquet (full refresh)")
+    run.add_argument("--out", help="write the result here as Parquet (a new folder)")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--master", default="local[*]")
     run.add_argument("--shuffle-partitions", type=int)
@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions, conf=conf)
     result = jobs[args.job](spark, args.source)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:

@@ -140,7 +140,7 @@ def validate_and_quarantine_sources(spark: SparkSession, path: str, target: str
         split = F.when(F.size("broken_rules") > 0, "quarantine").otherwise("clean")
         out = f"{target}/{table}"
         tagged = tagged.withColumn("split", split).hint("rebalance", "split")
-        tagged.write.mode("overwrite").partitionBy("split").parquet(out)
+        tagged.write.mode("errorifexists").partitionBy("split").parquet(out)
         written = spark.read.parquet(out)
         per_rule = (
             written.filter(F.col("split") == "quarantine")

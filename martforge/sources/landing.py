@@ -135,10 +135,15 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def write_table(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: list[str] | None = None,
 ) -> None:
-    """Materialize a DataFrame as Parquet; full refresh unless ``mode`` says otherwise."""
+    """Materialize a DataFrame as Parquet at a new location.
+
+    By default an existing location is an error, so nothing a caller points
+    at is ever deleted; a full refresh writes a new folder (see
+    :class:`martforge.sources.publish.VersionedTables` for switching readers).
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -160,8 +165,9 @@ def land_sources(
     """Land raw tables under their declared schemas and profile what arrived.
 
     Each table is read by logical name (schema checked), written unchanged to
-    ``target_location/<name>.parquet`` as a full refresh, and profiled from the
-    landed copy. Returns one row per table.
+    ``target_location/<name>.parquet``, and profiled from the landed copy. A
+    full refresh lands into a new target location; an existing one is an
+    error. Returns one row per table.
     """
     names = list(names or RAW_TABLES)
     profiles = []

@@ -59,6 +59,7 @@ class DailyRefresh:
         # files and splits a hot one into pieces of the advisory size.
         facts = self.to_fact(batch).withColumn(MONTH, self._month()).hint("rebalance", MONTH)
         batch_folder = f"{self.ledger_path}/batch_id={batch_id}"
+        # Only a replay of this same batch can have left this folder behind.
         facts.write.mode("overwrite").partitionBy(MONTH).parquet(batch_folder)
         written = self.spark.read.parquet(batch_folder)
         days = [r[0] for r in written.select(self.day_col).distinct().collect()]
