@@ -172,3 +172,18 @@ def test_quarantine_law(spark, data_root, scratch):
         split = spark.read.parquet(os.path.join(scratch, table)).groupBy("split").count().collect()
         stored = spark.read.parquet(os.path.join(path, f"{table}.parquet")).count()
         assert sum(r["count"] for r in split) == stored
+
+
+def test_writes_never_replace_an_existing_location(spark, scratch):
+    from pyspark.errors import AnalysisException
+
+    from martforge.sources.landing import write_table
+
+    target = os.path.join(scratch, "t")
+    df = spark.createDataFrame([(1,)], "k int")
+    write_table(df, target)
+    with pytest.raises(AnalysisException):
+        write_table(df, target)
+    with pytest.raises(AnalysisException):
+        delimited.write_csv(df, target)
+    assert spark.read.parquet(target).count() == 1
