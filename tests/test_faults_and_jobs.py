@@ -187,3 +187,13 @@ def test_writes_never_replace_an_existing_location(spark, scratch):
     with pytest.raises(AnalysisException):
         delimited.write_csv(df, target)
     assert spark.read.parquet(target).count() == 1
+
+
+def test_key_set_corrections(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c")], "k int, v string")
+    keys = spark.createDataFrame([(2,), (2,), (None,)], "k int")
+    updated = mutations.update_keys(df, keys, ["k"], {"v": F.lit("z")})
+    assert sorted((r["k"] or 0, r["v"]) for r in updated.collect()) == [(0, "c"), (1, "a"), (2, "z"), (2, "z")]
+    assert updated.columns == df.columns
+    assert sorted(r["k"] or 0 for r in mutations.delete_keys(df, keys, ["k"]).collect()) == [0, 1]
+    assert sorted(r["k"] for r in mutations.keep_keys(df, keys, ["k"]).collect()) == [2, 2]
