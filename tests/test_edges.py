@@ -257,3 +257,20 @@ def test_sales_decomposition_identity(spark, denominator):
     assert recent["carts_created"] * recent["conversion"] * recent["aov"] == pytest.approx(100.0)
     if denominator == 0:
         assert got["prior"]["conversion"] is None
+
+
+def test_lookup_current_versions_and_typed_unknown_member(spark):
+    from martforge.operators.lookups import unknown_member_row
+
+    dim = spark.createDataFrame(
+        [("A", "sk-old", False, D("1.00"), dt.date(2020, 1, 1)), ("A", "sk-new", True, D("2.00"), dt.date(2021, 1, 1))],
+        "k string, sk string, is_current boolean, amount decimal(12,2), since date",
+    )
+    fact = spark.createDataFrame([(1, "A"), (2, "B")], "id int, k string")
+    got = rows(lookup_key(fact, dim, "k", "sk", current_only=True).select("id", "sk"), ["id"])
+    assert got == [(1, "sk-new"), (2, "-1")]
+    unknown = unknown_member_row(dim, "sk", text_ids=("k",), overrides={"is_current": True}).first()
+    assert (unknown["k"], unknown["sk"], unknown["is_current"], unknown["amount"], unknown["since"]) == (
+        "UNK", "-1", True, D("0.00"), dt.date(1900, 1, 1))
+    nulls = unknown_member_row(dim, "sk", policy="null").first()
+    assert nulls["amount"] is None and nulls["since"] is None and nulls["k"] == "unknown"
