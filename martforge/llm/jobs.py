@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm.decontamination import benchmark_matches, covered_words
+from martforge.llm.line_dedup import repeated_lines
 from martforge.llm.packing import packed
 from martforge.llm.quality_rules import failed_fixed_rules, judged, text_measures
 from martforge.llm.simhash import near_duplicates
+from martforge.llm.substring_dedup import without_repeated_passages
 from martforge.llm.text import saved
 from martforge.llm.url_filters import UrlRule, judge_urls
 from martforge.llm.warc import read_archives, with_revisits, write_archives
@@ -82,3 +84,21 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     records = with_revisits(_table(spark, folder, "pages"), "page_id", "html")
     archives = saved(write_archives(records, scratch_path(spark, "warc")), "archives")
     return read_archives(archives, with_payload=False).drop("payload")
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its lines that repeat an earlier line of the corpus, and where that one stands."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = repeated_lines(documents, "doc_id").withColumnRenamed("key", "doc_id")
+    return documents.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id",
+        *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_lines", "n_links")],
+        F.coalesce(F.size("repeated"), F.lit(0)).cast("bigint").alias("n_repeated"),
+        "repeated",
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many words lie in passages that stand earlier in the corpus, and a digest of the rest."""
+    found = without_repeated_passages(_table(spark, folder, "documents"), with_text=False)
+    return found.withColumnRenamed("key", "doc_id").drop("kept_text")
