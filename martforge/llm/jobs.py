@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm.decontamination import benchmark_matches, covered_words
+from martforge.llm.language_model import scored
 from martforge.llm.line_dedup import repeated_lines
 from martforge.llm.packing import packed
 from martforge.llm.quality_rules import failed_fixed_rules, judged, text_measures
 from martforge.llm.simhash import near_duplicates
 from martforge.llm.substring_dedup import without_repeated_passages
+from martforge.llm.surrogates import with_surrogates
 from martforge.llm.text import saved
 from martforge.llm.url_filters import UrlRule, judge_urls
 from martforge.llm.warc import read_archives, with_revisits, write_archives
@@ -102,3 +104,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many words lie in passages that stand earlier in the corpus, and a digest of the rest."""
     found = without_repeated_passages(_table(spark, folder, "documents"), with_text=False)
     return found.withColumnRenamed("key", "doc_id").drop("kept_text")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    documents = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return scored(documents, "held_out").withColumnRenamed("key", "doc_id")
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with personal data replaced by surrogates of the same type and format.
+
+    The key is read from ``SURROGATE_KEY``; without one, surrogates are the same for everybody.
+    """
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return with_surrogates(documents, os.environ.get("SURROGATE_KEY", ""))
