@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.lookup import HashTable
-from martforge.llm.text import free_names, saved
+from martforge.llm.text import computed_once, free_names, saved
 
 # Given names by script and gender; a full name is one of these and a capitalised surname.
 GIVEN_NAMES = {
@@ -180,14 +180,14 @@ def _surrogate(key: str, entity: Column, kind: Column, digest: Column, numbers:
 
 
 def entities(text: Column) -> Column:
-    """All entities of a text in order; ``rand()`` keeps the search from being repeated, as in ``words``."""
-    found = F.regexp_extract_all(text, F.lit(f"({ANY})"), 1)
-    return F.when(text.isNotNull() & (F.rand() < 1), found).otherwise(F.array().cast("array<string>"))
+    """All entities of a text in order."""
+    return computed_once(text, F.regexp_extract_all(text, F.lit(f"({ANY})"), 1))
 
 
 def attempts(documents: DataFrame, key: str, text: str) -> DataFrame:
     """Entities (identity, attempt) that can't keep their first surrogate."""
-    found = documents.select(F.explode_outer(identified(entities(F.col(text)))).alias("e")).where("e is not null")
+    found = documents.select(entities(F.col(text)).alias("found")).select(F.explode_outer(identified(F.col("found"))).alias("e"))
+    found = found.where("e is not null")
     known = found.groupBy("e.identity").agg(F.min(F.struct("e.entity", "e.kind")).alias("e"))
     state = saved(known.select("identity", "e.entity", "e.kind", F.lit(0).alias("attempt")), "entities")
     while True:

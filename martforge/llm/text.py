@@ -27,14 +27,20 @@ def lower_ascii(text: Column) -> Column:
 
 
 def words(text: Column, separators: str = WHITE_SPACE) -> Column:
-    """The words between separators; NULL text has none.
+    """The words between separators; NULL text has none."""
+    return computed_once(text, F.array_remove(F.split(text, separators), ""))
 
-    ``rand()`` is always below 1, so it changes no value. It marks the column as
-    non-deterministic, which keeps the optimizer from copying the split into
-    each later expression that reads the array, once per array element.
+
+def computed_once(text: Column, found: Column) -> Column:
+    """An array of strings found in a text, none in NULL.
+
+    The optimizer moves filters below the column they test, and would copy the
+    search into them, once per array element. It leaves columns alone that are
+    not deterministic, such as a row number; that this is never negative
+    changes no value.
     """
-    found = F.array_remove(F.split(text, separators), "")
-    return F.when(text.isNotNull() & (F.rand() < 1), found).otherwise(F.array().cast("array<string>"))
+    numbered = F.monotonically_increasing_id() >= 0
+    return F.when(text.isNotNull() & numbered, found).otherwise(F.array().cast("array<string>"))
 
 
 def free_names(frame: DataFrame, *names: str) -> Sequence[str]:
