@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--source", required=True, help="folder with one Parquet dataset per raw table")
     run.add_argument("--out", help="write the result here as Parquet (a new folder)")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
-    run.add_argument("--master", default="local[*]")
+    run.add_argument("--master", help="overrides the launcher's master")
     run.add_argument("--shuffle-partitions", type=int)
     run.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     args = parser.parse_args(argv)

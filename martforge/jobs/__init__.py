@@ -7,10 +7,15 @@ publisher, write under the session's shared checkpoint folder first).
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 STANDALONE_MARK = "-- standalone"
 
+# Statements may read these models as views of the library's own results; the
+# models themselves are tested with rows worked out by hand.
+BUILT_MODELS = ("cart_contents", "dim_payment_methods")
+
 
 def expected_sql(name: str) -> str:
     """SQL (DuckDB dialect) stating what a job returns, over one view per raw table.
@@ -27,5 +32,19 @@ def expected_sql(name: str) -> str:
     return models.rstrip() + "\n" + body
 
 
+def reads_built_models(name: str) -> bool:
+    """Whether a job's statement needs views of ``BUILT_MODELS``, directly or through other models."""
+    folder = resources.files("martforge.jobs") / "sql"
+    parts = re.split(r"^(?:WITH )?(\w+) AS \(", (folder / "warehouse_models.sql").read_text(), flags=re.MULTILINE)
+    models = dict(zip(parts[1::2], parts[2::2], strict=True))
+    reached, left = set(), set(re.findall(r"\w+", (folder / f"{name}.sql").read_text()))
+    while left:
+        word = left.pop()
+        if word not in reached:
+            reached.add(word)
+            left |= set(re.findall(r"\w+", models.get(word, "")))
+    return bool(reached & set(BUILT_MODELS))
+
+
 def has_expected_sql(name: str) -> bool:
     return (resources.files("martforge.jobs") / "sql" / f"{name}.sql").is_file()

@@ -33,7 +33,7 @@ def graph_nodes(nodes: DataFrame, edges: DataFrame, node_col: str = "node_id") -
     )
 
 
-def reachable(edges: DataFrame, roots: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def reachable(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """(root, node, depth) for every node reachable from a root by one or more edges.
 
     ``edges`` has distinct (src, dst); ``roots`` has one column ``root``.
@@ -53,8 +53,6 @@ def reachable(edges: DataFrame, roots: DataFrame, max_rounds: int | None = None)
     levels = [frontier]
     rounds = 1
     while not frontier.isEmpty():
-        if max_rounds is not None and rounds >= max_rounds:
-            break
         known = reduce(lambda a, b: a.unionByName(b), levels).select("root", "node")
         step = (
             frontier.join(out_edges, "node")

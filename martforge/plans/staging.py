@@ -80,7 +80,7 @@ def stg_orders(orders: DataFrame) -> DataFrame:
         F.col("status").alias("order_status"),
         "ship_country",
         "currency",
-        F.col("status").isin(*SETTLED_STATUSES).alias("is_settled"),
+        (F.col("status").isNotNull() & F.col("status").isin(*SETTLED_STATUSES)).alias("is_settled"),
     )
 
 

@@ -34,17 +34,19 @@ RECOMMENDED_CONF = {
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "martforge",
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create or reuse a session with the recommended settings.
 
-    On a cluster, pass the master from the launcher and size
-    ``shuffle_partitions`` to the data (AQE coalesces small ones away).
+    Without ``master``, the launcher's master holds. Size ``shuffle_partitions``
+    to the data (AQE coalesces small ones away).
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:

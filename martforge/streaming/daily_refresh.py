@@ -61,12 +61,13 @@ class DailyRefresh:
         batch_folder = f"{self.ledger_path}/batch_id={batch_id}"
         # Only a replay of this same batch can have left this folder behind.
         facts.write.mode("overwrite").partitionBy(MONTH).parquet(batch_folder)
-        written = self.spark.read.parquet(batch_folder)
+        # A batch may hold nothing new; its folder then has no file to infer a schema from.
+        written = self.spark.read.schema(facts.schema).parquet(batch_folder)
         days = [r[0] for r in written.select(self.day_col).distinct().collect()]
         if not days:
             return
         months = sorted({d.replace(day=1) for d in days})
-        ledger = self.spark.read.parquet(self.ledger_path).filter(
+        ledger = self.spark.read.schema(facts.schema.add("batch_id", "long")).parquet(self.ledger_path).filter(
             (F.col("batch_id") <= F.lit(batch_id))
             & F.col(MONTH).isin(months)
             & F.col(self.day_col).isin(days)

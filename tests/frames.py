@@ -29,12 +29,14 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duckdb_rows(path: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(path: str, sql: str, models: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in SHOP_AND_LINEAGE:
         file = os.path.join(path, f"{name}.parquet")
         if os.path.exists(file):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{file}')")
+    for name, folder in (models or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/*.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
