@@ -33,16 +33,20 @@ SYLLABLES = {
     "cyrillic": ["ба", "вен", "гор", "дом", "жар", "зим", "кол", "лин", "мор", "нес", "пет", "рос", "сав", "тар", "фед", "шум"],
 }
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64})(?!\w)",
-    "ip": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?![\w]|\.\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
-    "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": rf"(?<!\w)(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)}) \p{{Lu}}\p{{Ll}}+(?!\w)",
+    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "secret": r"(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64})(?!\w)",
+    "ip": rf"{OCTET}(?:\.{OCTET}){{3}}(?![\w]|\.\d)",
+    "phone": r"(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
+    "card": r"\d(?:[ -]?\d){12,18}(?![\w-])",
+    "national_id": r"\d{3}-\d{2}-\d{4}(?![\w-])",
+    "name": rf"(?=\p{{Lu}})(?:{GIVEN}) \p{{Lu}}\p{{Ll}}+(?!\w)",
 }
-ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+# An entity starts where a token does. One look back before all patterns spares trying each at every letter.
+ANY = r"(?<![\w.%+-])(?:" + "|".join(PATTERNS.values()) + ")"
+# Every entity has one of these, which is much faster to look for.
+HINT = rf"[0-9@]|(?=[A-Z\x{{410}}-\x{{42F}}])(?:AKIA|{GIVEN})|[a-f]{{32}}"
 MAX_EXCEPTIONS = 200_000
 
 
@@ -181,7 +185,8 @@ def _surrogate(key: str, entity: Column, kind: Column, digest: Column, numbers:
 
 def entities(text: Column) -> Column:
     """All entities of a text in order."""
-    return computed_once(text, F.regexp_extract_all(text, F.lit(f"({ANY})"), 1))
+    found = F.regexp_extract_all(text, F.lit(f"({ANY})"), 1)
+    return computed_once(text, F.when(F.rlike(text, F.lit(HINT)), found).otherwise(F.array().cast("array<string>")))
 
 
 def attempts(documents: DataFrame, key: str, text: str) -> DataFrame:
