@@ -8,7 +8,8 @@ and valid check digit, and a person's name its gender and script.
 Two entities may still meet in one surrogate, or a surrogate may equal somebody
 else's real data. All distinct entities are checked for this, and those in
 conflict move on to their next candidate until none is left. Few ever do, so
-only these exceptions are sent to the tasks that rewrite the texts.
+these exceptions are sent to the tasks that rewrite the texts; were they many,
+each document would get its own ones by a join.
 """
 
 from __future__ import annotations
@@ -78,58 +79,44 @@ def identified(found: Column) -> Column:
     )
 
 
-def _byte(digest: Column, place: Column | int) -> Column:
+def _byte(digest: Column, place: int) -> Column:
     """A number from 0 to 255 out of the hexadecimal digest."""
-    place = F.lit(place) if isinstance(place, int) else place
-    return F.conv(F.substr(digest, 2 * (place % 60) + 1, F.lit(2)), 16, 10).cast("int")
+    return F.conv(F.substring(digest, 2 * place + 1, 2), 16, 10).cast("int")
 
 
-def _pick(choices: str, number: Column) -> Column:
-    return F.substr(F.lit(choices), number % len(choices) + 1, F.lit(1))
-
-
-def _same_format(entity: Column, digest: Column) -> Column:
+def _same_format(entity: Column, letters: Column, numbers: Column) -> Column:
     """Every letter and digit replaced by another of its kind."""
     drawn = F.transform(
         F.split(entity, ""),
-        lambda c, i: F.when(F.rlike(c, F.lit("^[0-9]$")), _pick("0123456789", _byte(digest, i)))
-        .when(F.rlike(c, F.lit("^[a-z]$")), _pick("abcdefghijklmnopqrstuvwxyz", _byte(digest, i)))
-        .when(F.rlike(c, F.lit("^[A-Z]$")), _pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", _byte(digest, i)))
+        lambda c, i: F.when(c.between("0", "9"), F.substr(numbers, i % 18 + 1, F.lit(1)))
+        .when(c.between("a", "z"), F.substr(letters, i % 60 + 1, F.lit(1)))
+        .when(c.between("A", "Z"), F.upper(F.substr(letters, i % 60 + 1, F.lit(1))))
         .otherwise(c),
     )
     return F.array_join(drawn, "")
 
 
 def _same_layout(entity: Column, digits: Column) -> Column:
-    """The new digits in the places of the entity's last ones, so that punctuation and country code stay."""
-    placed = F.transform(
+    """The entity with other digits in the same places; punctuation stays."""
+    placed = F.aggregate(
         F.split(entity, ""),
-        lambda c, i: F.when(
-            F.rlike(c, F.lit("^[0-9]$")),
-            F.coalesce(
-                F.nullif(_digit_from_end(digits, F.length(F.regexp_replace(F.substr(entity, i + 1), r"\D", ""))), F.lit("")),
-                c,
-            ),
-        ).otherwise(c),
+        F.struct(F.lit("").alias("text"), F.lit(1).alias("next")),
+        lambda done, c: F.when(
+            c.between("0", "9"),
+            F.struct(F.concat(done["text"], F.substr(digits, done["next"], F.lit(1))).alias("text"), (done["next"] + 1).alias("next")),
+        ).otherwise(F.struct(F.concat(done["text"], c).alias("text"), done["next"].alias("next"))),
     )
-    return F.array_join(placed, "")
-
-
-def _digit_from_end(digits: Column, place: Column) -> Column:
-    return F.when(place <= F.length(digits), F.substr(digits, F.length(digits) - place + 1, F.lit(1)))
+    return placed["text"]
 
 
-def _check_digit(digits: Column) -> Column:
-    """The last digit that makes a card number valid: doubling every second digit, the sum ends in 0."""
-    places = F.sequence(F.lit(1), F.length(digits))
-
-    def value(i: Column) -> Column:
-        digit = F.substr(digits, i, F.lit(1)).cast("int")
-        twice = digit * 2
-        return F.when((F.length(digits) - i) % 2 == 0, F.when(twice > 9, twice - 9).otherwise(twice)).otherwise(digit)
-
-    total = F.aggregate(F.transform(places, value), F.lit(0), lambda a, b: a + b)
-    return ((10 - total % 10) % 10).cast("string")
+def _check_sum(digits: Column) -> Column:
+    """What the digits before a card number's last one count towards its check: every second one doubled."""
+    values = F.transform(
+        F.split(F.reverse(digits), ""),
+        # Doubled digits above 9 count as the sum of their own two digits.
+        lambda c, i: F.when(i % 2 == 1, c.cast("int")).otherwise(c.cast("int") * 2 - F.when(c > "4", 9).otherwise(0)),
+    )
+    return F.aggregate(values, F.lit(0), lambda a, b: a + b)
 
 
 def surrogates(found: Column, key: str, attempt: Callable[[Column], Column]) -> Column:
@@ -137,46 +124,63 @@ def surrogates(found: Column, key: str, attempt: Callable[[Column], Column]) ->
 
     ``attempt`` tells from such a struct how many candidates were refused before.
     """
+    # One transform per step: what a later step uses often is computed once per entity.
+    drawn = F.transform(found, lambda e: F.struct(e["entity"], e["kind"], e["identity"], attempt(e).alias("attempt")))
     drawn = F.transform(
-        found,
+        drawn,
         lambda e: F.struct(
-            e["entity"], e["kind"],
-            F.sha2(F.concat_ws("|", F.lit(key), attempt(e).cast("string"), e["identity"]), 512).alias("digest"),
+            e["entity"], e["kind"], e["attempt"],
+            F.sha2(F.concat_ws("|", F.lit(key), e["attempt"].cast("string"), e["identity"]), 512).alias("digest"),
+            F.regexp_replace(e["entity"], r"\D", "").alias("bare"),
         ),
     )
-    digits = F.sequence(F.lit(0), F.lit(18))
     drawn = F.transform(
         drawn,
         lambda e: F.struct(
-            e["entity"], e["kind"], e["digest"],
-            F.array_join(F.transform(digits, lambda i: _pick("0123456789", _byte(e["digest"], i))), "").alias("numbers"),
+            e["entity"], e["kind"], e["attempt"], e["digest"], e["bare"],
+            # Of 128 hexadecimal digits, about 80 are decimal ones.
+            F.translate(e["digest"], "abcdef", "").alias("numbers"),
+            F.translate(e["digest"], "0123456789abcdef", "bcdfghklmnprstvw").alias("letters"),
         ),
     )
-    return F.transform(drawn, lambda e: _surrogate(key, e["entity"], e["kind"], e["digest"], e["numbers"]))
+    drawn = F.transform(drawn, lambda e: F.struct(*[e[n] for n in ("entity", "kind", "attempt", "digest", "letters", "numbers")], _digits(e).alias("digits")))
+    return F.transform(drawn, lambda e: _surrogate(key, e))
 
 
-def _surrogate(key: str, entity: Column, kind: Column, digest: Column, numbers: Column) -> Column:
-    bare = F.regexp_replace(entity, r"\D", "")
-    domain = F.sha2(F.concat_ws("|", F.lit(key), F.lower(F.substring_index(entity, "@", -1))), 256)
-    email = F.concat(
-        _same_format(F.lower(F.substring_index(entity, "@", 1)), digest), F.lit("@m"), F.substring(domain, 1, 10), F.lit(".example.net")
+def _digits(e: Column) -> Column:
+    """New digits for phone, card and identity numbers, as many as the entity has."""
+    length = F.length(e["bare"])
+    # A phone number's country code stays, and a card number's first digit, which names its network.
+    phone = F.concat(F.substr(e["bare"], F.lit(1), length - 10), F.substr(e["numbers"], F.lit(1), F.least(length, F.lit(10))))
+    card = F.concat(F.substring(e["bare"], 1, 1), F.substr(e["numbers"], F.lit(1), length - 2))
+    return (
+        F.when(e["kind"] == "phone", phone)
+        .when(e["kind"] == "card", F.concat(card, ((10 - _check_sum(card) % 10) % 10).cast("string")))
+        .otherwise(F.substring(e["numbers"], 1, 9))
     )
-    card = F.concat(F.substring(bare, 1, 1), F.substr(numbers, F.lit(1), F.length(bare) - 2))
+
+
+def _surrogate(key: str, e: Column) -> Column:
+    entity, kind, digest = e["entity"], e["kind"], e["digest"]
+    domain = F.sha2(F.concat_ws("|", F.lit(key), F.lower(F.substring_index(entity, "@", -1))), 256)
+    mailbox = _same_format(F.lower(F.substring_index(entity, "@", 1)), e["letters"], e["numbers"])
+    # Short mailbox names soon run out, so refused ones get longer.
+    longer = F.when(e["attempt"] > 0, F.substring(e["letters"], 61, 12)).otherwise("")
+    email = F.concat(mailbox, longer, F.lit("@m"), F.substring(domain, 1, 10), F.lit(".example.net"))
     address = F.concat_ws(".", _byte(digest, 0) % 223 + 1, _byte(digest, 1), _byte(digest, 2), _byte(digest, 3) % 254 + 1)
-    secret = F.when(F.startswith(entity, F.lit("AKIA")), F.concat(F.lit("AKIA"), _same_format(F.substr(entity, F.lit(5)), digest))).otherwise(
-        F.substr(digest, F.lit(1), F.length(entity))
-    )
+    secret = F.when(
+        F.startswith(entity, F.lit("AKIA")), F.concat(F.lit("AKIA"), _same_format(F.substr(entity, F.lit(5)), e["letters"], e["numbers"]))
+    ).otherwise(F.substr(digest, F.lit(1), F.length(entity)))
     given, name = F.substring_index(entity, " ", 1), F.lit(None).cast("string")
     for (script, _), names in GIVEN_NAMES.items():
         parts = F.array(*[F.lit(part) for part in SYLLABLES[script]])
-        surname = F.concat(*[F.get(parts, _byte(digest, k) % len(SYLLABLES[script])) for k in range(1, 5)])
+        syllables = [F.get(parts, _byte(digest, k) % len(SYLLABLES[script])) for k in range(1, 9)]
+        surname = F.concat(*syllables[:4], F.when(e["attempt"] > 0, F.concat(*syllables[4:])).otherwise(""))
         other = F.get(F.array(*[F.lit(n) for n in names]), _byte(digest, 0) % len(names))
         name = F.when(given.isin(names), F.concat_ws(" ", other, F.initcap(surname))).otherwise(name)
     return (
         F.when(kind == "email", email)
-        .when(kind == "phone", _same_layout(entity, F.substring(numbers, 1, 10)))
-        .when(kind == "card", _same_layout(entity, F.concat(card, _check_digit(card))))
-        .when(kind == "national_id", _same_layout(entity, F.substring(numbers, 1, 9)))
+        .when(kind.isin("phone", "card", "national_id"), _same_layout(entity, e["digits"]))
         .when(kind == "ip", address)
         .when(kind == "secret", secret)
         .otherwise(name)
@@ -211,27 +215,40 @@ def attempts(documents: DataFrame, key: str, text: str) -> DataFrame:
         )
 
 
+def _with_refusals(documents: DataFrame, exceptions: DataFrame, text: str, row: str, refusals: str) -> DataFrame:
+    """The documents with the exceptions among their own entities as an array ``refusals``."""
+    numbered = saved(documents.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    found = numbered.select(F.col(row), F.explode(identified(entities(F.col(text)))).alias("e"))
+    known = found.select(row, "e.identity").distinct().join(exceptions, "identity")
+    known = known.groupBy(row).agg(F.collect_list(F.struct("identity", "attempt")).alias(refusals))
+    return numbered.join(known, row, "left")
+
+
 def with_surrogates(documents: DataFrame, key: str, text: str = "text", count: str = "n_replaced") -> DataFrame:
     """The documents with all personal data in ``text`` replaced, and how many entities that were.
 
     Texts without personal data, NULL ones included, stay exactly as they are.
     A column named like ``count`` is replaced.
     """
+    found, row, refusals = free_names(documents, "_found", "_row", "_refusals")
     exceptions = attempts(documents, key, text).select("identity", "attempt", F.xxhash64("identity").alias("h"))
     rows = exceptions.limit(MAX_EXCEPTIONS + 1).collect()
-    if len(rows) > MAX_EXCEPTIONS:
-        raise ValueError("too many entities share surrogates; split the documents by source")
-    table = HashTable([row.asDict() for row in rows], "identity:string,attempt:int")
+    few = len(rows) <= MAX_EXCEPTIONS
+    if few:
+        table = HashTable([r.asDict() for r in rows], "identity:string,attempt:int")
+        frame = documents
+    else:
+        frame = _with_refusals(documents, exceptions, text, row, refusals)
 
     def refused(entity: Column) -> Column:
-        known = F.filter(table.find(F.xxhash64(entity["identity"])), lambda entry: entry["identity"] == entity["identity"])
+        entries = table.find(F.xxhash64(entity["identity"])) if few else F.col(refusals)
+        known = F.filter(entries, lambda entry: entry["identity"] == entity["identity"])
         return F.coalesce(F.get(known, 0)["attempt"], F.lit(0))
 
-    (found,) = free_names(documents, "_found")
     pieces = F.transform(
         F.split(text, ANY), lambda piece, i: F.concat(piece, F.coalesce(F.get(found, i), F.lit("")))
     )
-    frame = documents.withColumn(found, entities(F.col(text)))
+    frame = frame.withColumn(found, entities(F.col(text)))
     frame = frame.withColumn(found, surrogates(identified(F.col(found)), key, refused))
     value = F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(F.col(text))
     columns = [(value if c == text else F.col(f"`{c}`")).alias(c) for c in documents.columns if c.lower() != count.lower()]
