@@ -265,7 +265,7 @@ def metrics_daily_combined(spark: SparkSession, path: str) -> DataFrame:
 # analyses
 def revenue_summary(spark: SparkSession, path: str) -> DataFrame:
     """One-row headline of settled revenue, orders, order value and rows."""
-    return analyses.revenue_summary(warehouse(spark, path).fct_order_items)
+    return analyses.revenue_summary(warehouse(spark, path).for_totals("fct_order_items"))
 
 
 def merchant_drop(spark: SparkSession, path: str) -> DataFrame:
@@ -308,7 +308,7 @@ def incident_triage(spark: SparkSession, path: str) -> DataFrame:
 def golden_totals_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     """The headline figures every rebuild must reproduce, one row per metric."""
     wh = warehouse(spark, path)
-    fact = wh.fct_order_items
+    fact = wh.for_totals("fct_order_items")
     totals = fact.agg(
         F.sum(F.when(F.col("is_settled"), F.col("net_amount"))).alias("settled_net"),
         F.count_distinct(F.when(F.col("is_settled"), F.col("order_id"))).alias("settled_orders"),
@@ -316,7 +316,7 @@ def golden_totals_reconciliation(spark: SparkSession, path: str) -> DataFrame:
         F.count(F.lit(1)).alias("fact_rows_all"),
         F.sum("net_amount").alias("all_net"),
     )
-    carts = wh.fct_carts.agg(
+    carts = wh.for_totals("fct_carts").agg(
         F.count_if("is_converted").alias("converted"), F.count(F.lit(1)).alias("carts")
     )
     peak = analyses.peak_hour(views.v_hour_of_day(wh.mart_hourly_transactions)).filter(
@@ -357,13 +357,13 @@ def golden_totals_reconciliation(spark: SparkSession, path: str) -> DataFrame:
 def approx_orders_touched_hourly(spark: SparkSession, path: str) -> DataFrame:
     """Hourly payment mart with the distinct-orders count estimated."""
     wh = warehouse(spark, path)
-    return marts.approx_orders_touched_hourly(wh.fct_transactions, wh.dim_dates, wh.dim_time_of_day)
+    return marts.approx_orders_touched_hourly(wh.for_totals("fct_transactions"), wh.dim_dates, wh.dim_time_of_day)
 
 
 def approx_merchant_daily_orders(spark: SparkSession, path: str) -> DataFrame:
     """Merchant daily sales with the distinct-orders count estimated."""
     wh = warehouse(spark, path)
-    return marts.approx_merchant_daily_orders(wh.fct_order_items, wh.dim_merchants, wh.dim_dates)
+    return marts.approx_merchant_daily_orders(wh.for_totals("fct_order_items"), wh.dim_merchants, wh.dim_dates)
 
 
 def payment_recovery_by_method(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,10 @@ Dimension keys are resolved without dropping fact rows: a miss becomes the
 unknown key '-1'. Keys are hashes of business keys, so once a join has shown
 that the dimension row exists the key is computed, not looked up again. Each
 user lookup runs on order or cart headers, never on the much larger line table.
+
+A dimension given as None is not looked up, and the fact has no key column for
+it. Totals by day, hour or merchant are built that way: Spark can't drop a left
+join by itself when nobody reads the key.
 """
 
 from __future__ import annotations
@@ -17,6 +21,10 @@ from martforge.plans.dimensions import DEFAULT_CALENDAR, Calendar, payment_metho
 from martforge.plans.intermediate import enrich_lines
 
 
+def _with_key(rows: DataFrame, dim: DataFrame | None, on: str, key: str) -> DataFrame:
+    return rows if dim is None else lookup_key(rows, dim, on, key)
+
+
 def _known(flag: str, key) -> F.Column:
     return F.when(F.col(flag), key).otherwise(F.lit(UNKNOWN_KEY))
 
@@ -26,8 +34,8 @@ def order_line_fact(
     stg_orders: DataFrame,
     stg_products: DataFrame,
     stg_merchants: DataFrame,
-    dim_users: DataFrame,
-    dim_products: DataFrame,
+    dim_users: DataFrame | None,
+    dim_products: DataFrame | None,
     calendar: Calendar = DEFAULT_CALENDAR,
     keep_orphans: bool = False,
 ) -> DataFrame:
@@ -36,15 +44,10 @@ def order_line_fact(
     With ``keep_orphans`` lines with a missing product or merchant survive with
     key '-1', unit cost 0 and commission rate 0.
     """
-    orders = lookup_key(
-        stg_orders.select("order_id", "user_id", "ordered_at", "is_settled"),
-        dim_users,
-        "user_id",
-        "user_sk",
-    )
-    products = lookup_key(
-        stg_products.select("product_id", "unit_cost"), dim_products, "product_id", "product_sk"
-    )
+    orders = stg_orders.select("order_id", "user_id", "ordered_at", "is_settled")
+    orders = _with_key(orders, dim_users, "user_id", "user_sk")
+    products = stg_products.select("product_id", "unit_cost")
+    products = _with_key(products, dim_products, "product_id", "product_sk")
     merchants = stg_merchants.select(
         "merchant_id", "commission_pct", F.lit(True).alias("_has_merchant")
     )
@@ -54,9 +57,9 @@ def order_line_fact(
         surrogate_key("order_id", "line_no").alias("order_item_sk"),
         calendar.key(order_date).alias("date_key"),
         F.hour("ordered_at").alias("time_key"),
-        "user_sk",
+        *([] if dim_users is None else ["user_sk"]),
         _known("_has_merchant", surrogate_key("merchant_id")).alias("merchant_sk"),
-        F.coalesce("product_sk", F.lit(UNKNOWN_KEY)).alias("product_sk"),
+        *([] if dim_products is None else [F.coalesce("product_sk", F.lit(UNKNOWN_KEY)).alias("product_sk")]),
         "order_id",
         "line_no",
         F.col("quantity").alias("units"),
@@ -122,7 +125,7 @@ def fct_order_items(
 def fct_transactions(
     stg_transactions: DataFrame,
     stg_orders: DataFrame,
-    dim_users: DataFrame,
+    dim_users: DataFrame | None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """One row per payment attempt of an existing order, dated by the attempt.
@@ -130,14 +133,14 @@ def fct_transactions(
     The method key is the hash of the method: dim_payment_methods is built from
     the same attempts, so every non-NULL method has a row there.
     """
-    orders = lookup_key(stg_orders.select("order_id", "user_id"), dim_users, "user_id", "user_sk")
-    txns = stg_transactions.join(orders.select("order_id", "user_sk"), "order_id", "inner")
+    orders = _with_key(stg_orders.select("order_id", "user_id"), dim_users, "user_id", "user_sk")
+    txns = stg_transactions.join(orders.drop("user_id"), "order_id", "inner")
     attempt_date = F.to_date("attempted_at")
     return txns.select(
         surrogate_key("txn_id").alias("txn_sk"),
         calendar.key(attempt_date).alias("date_key"),
         F.hour("attempted_at").alias("time_key"),
-        "user_sk",
+        *([] if dim_users is None else ["user_sk"]),
         payment_method_key("payment_method").alias("payment_method_sk"),
         "txn_id",
         "order_id",
@@ -155,8 +158,8 @@ def fct_carts(
     stg_carts: DataFrame,
     contents: DataFrame,
     stg_orders: DataFrame,
-    dim_users: DataFrame,
-    dim_merchants: DataFrame,
+    dim_users: DataFrame | None,
+    dim_merchants: DataFrame | None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """One row per non-empty cart and order (one row with no order if none)."""
@@ -164,8 +167,8 @@ def fct_carts(
         "cart_id", "order_id", "ordered_at"
     )
     carts = stg_carts.select("cart_id", "user_id", "created_at").join(contents, "cart_id", "inner")
-    carts = lookup_key(carts, dim_users, "user_id", "user_sk")
-    carts = lookup_key(
+    carts = _with_key(carts, dim_users, "user_id", "user_sk")
+    carts = _with_key(
         carts.withColumnRenamed("dominant_merchant_id", "merchant_id"),
         dim_merchants,
         "merchant_id",
@@ -180,8 +183,8 @@ def fct_carts(
         surrogate_key("cart_id").alias("cart_sk"),
         calendar.key(F.to_date("created_at")).alias("date_key"),
         F.hour("created_at").alias("time_key"),
-        "user_sk",
-        "merchant_sk",
+        *([] if dim_users is None else ["user_sk"]),
+        *([] if dim_merchants is None else ["merchant_sk"]),
         "cart_id",
         "order_id",
         "distinct_products",

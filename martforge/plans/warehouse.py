@@ -59,6 +59,7 @@ class Warehouse:
         self.reference_date = reference_date
         self.price_bands = price_bands
         self._models: dict[str, DataFrame] = {}
+        self._given: set[str] = set()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -76,8 +77,17 @@ class Warehouse:
     def use(self, **models: DataFrame) -> "Warehouse":
         """Serve the given DataFrames for these models from now on."""
         self._models.update(models)
+        self._given.update(models)
         return self
 
+    def for_totals(self, fact: str) -> DataFrame:
+        """A fact for totals that read no user, product or cart-merchant key.
+
+        These keys are then not looked up. A fact given by :meth:`use` has them
+        already and is read as it is.
+        """
+        return self.model(fact if fact in self._given else f"{fact}_for_totals")
+
     # staging
     def _build_stg_users(self):
         return staging.stg_users(self.sources.users)
@@ -176,21 +186,38 @@ class Warehouse:
             self.calendar,
         )
 
+    # facts without the keys that marts never read
+    def _build_fct_order_items_for_totals(self):
+        return facts.order_line_fact(
+            self.stg_order_items, self.stg_orders, self.stg_products, self.stg_merchants, None, None, self.calendar
+        )
+
+    def _build_fct_transactions_for_totals(self):
+        return facts.fct_transactions(self.stg_transactions, self.stg_orders, None, self.calendar)
+
+    def _build_fct_carts_for_totals(self):
+        return facts.fct_carts(self.stg_carts, self.cart_contents, self.stg_orders, None, None, self.calendar)
+
     # marts
     def _build_mart_merchant_daily(self):
-        return marts.mart_merchant_daily(self.fct_order_items, self.dim_merchants, self.dim_dates)
+        return marts.mart_merchant_daily(
+            self.for_totals("fct_order_items"), self.dim_merchants, self.dim_dates
+        )
 
     def _build_mart_hourly_transactions(self):
         return marts.mart_hourly_transactions(
-            self.fct_transactions, self.dim_dates, self.dim_time_of_day
+            self.for_totals("fct_transactions"), self.dim_dates, self.dim_time_of_day
         )
 
     def _build_mart_funnel_daily(self):
         return marts.mart_funnel_daily(
-            self.fct_carts, self.fct_order_items, self.fct_transactions, self.dim_dates
+            self.for_totals("fct_carts"),
+            self.for_totals("fct_order_items"),
+            self.for_totals("fct_transactions"),
+            self.dim_dates,
         )
 
     def _build_mart_payment_health_daily(self):
         return marts.mart_payment_health_daily(
-            self.fct_transactions, self.dim_payment_methods, self.dim_dates
+            self.for_totals("fct_transactions"), self.dim_payment_methods, self.dim_dates
         )

@@ -51,11 +51,10 @@ def hourly_payments(
 ) -> tuple[StreamingQuery, DailyRefresh]:
     """Start the hourly payment mart stream; its mart is at ``DailyRefresh.mart_path``."""
     stg_orders = staging.stg_orders(static.shop_orders)
-    dim_users = dimensions.dim_users(staging.stg_users(static.users))
     dim_dates = dimensions.dim_dates(spark, calendar)
 
     def to_fact(batch: DataFrame) -> DataFrame:
-        fct = facts.fct_transactions(staging.stg_transactions(batch), stg_orders, dim_users, calendar)
+        fct = facts.fct_transactions(staging.stg_transactions(batch), stg_orders, None, calendar)
         dated = fct.filter(F.col("date_key") != UNKNOWN_KEY).join(
             F.broadcast(dim_dates.select("date_key", "date_day")), "date_key"
         )
@@ -98,8 +97,6 @@ def merchant_daily(
     stg_orders = staging.stg_orders(static.shop_orders)
     stg_products = staging.stg_products(static.products)
     stg_merchants = staging.stg_merchants(static.merchants)
-    dim_users = dimensions.dim_users(staging.stg_users(static.users))
-    dim_products = dimensions.dim_products(stg_products, stg_merchants)
     dim_dates = dimensions.dim_dates(spark, calendar)
 
     def to_fact(batch: DataFrame) -> DataFrame:
@@ -108,8 +105,8 @@ def merchant_daily(
             stg_orders,
             stg_products,
             stg_merchants,
-            dim_users,
-            dim_products,
+            None,
+            None,
             calendar,
         )
         settled = lines.filter(F.col("is_settled") & (F.col("date_key") != UNKNOWN_KEY))

@@ -76,6 +76,13 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "ship_country" not in plan and "decline_reason" not in plan
 
 
+def test_totals_look_up_no_users(spark, data_root):
+    path = os.path.join(data_root, "sf0.001")
+    for job in [jobs.revenue_summary, jobs.which_merchant_dropped, jobs.mart_merchant_daily, jobs.mart_hourly_transactions,
+                jobs.mart_funnel_daily, jobs.mart_payment_health_daily, jobs.golden_totals_reconciliation]:
+        assert not any("users.parquet" in name for name in job(spark, path).inputFiles()), job.__name__
+
+
 def test_settled_filter_reaches_the_order_scan(spark, data_root):
     path = os.path.join(data_root, "sf0.001")
     # Plan strings shorten long filter lists, so look for the start of the pushed filter.
