@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy(F.col("a").alias("n")).agg(F.least(F.min("b"), F.col("n")).alias("root"))
         large = both.where("b > a").join(least, F.col("a") == F.col("n")).select(F.col("b").alias("a"), F.col("root").alias("b"))
-        large = large.where("a <> b").distinct()
+        large = large.where("a <> b")
         least = large.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("root"))
         small = large.join(least, F.col("a") == F.col("n")).select(F.col("b").alias("a"), F.col("root").alias("b"))
         small = small.union(least.select("n", "root")).where("a <> b").distinct()
