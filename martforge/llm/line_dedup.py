@@ -175,7 +175,8 @@ def repeated_lines(
     linked = linked.join(originals, "component").select(F.col("node").alias("h"), "original", "links")
     named = distinct.select("h", "first").join(linked, "h", "left")
     named = named.select("h", F.coalesce("original", "first").alias("original"), F.coalesce("links", F.lit(0)).alias("links"))
-    placed = lines.select("key", "line", "h").join(named, "h")
+    # Both sides of this join are plain shuffles, so Spark can split the partition of a very common line.
+    placed = lines.select("key", "line", "h").join(saved(named, "line-originals"), "h")
     copy = F.struct("key", "line") != F.col("original")
     place = F.struct("line", F.col("original.key").alias("original_key"), F.col("original.line").alias("original_line"))
     return placed.groupBy("key").agg(
