@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+MOST_KEPT = 8  # symbols whose intervals an index keeps
+
 
 class BitVector:
     """Bits packed into 64-bit words, with the number of ones before each word."""
@@ -51,38 +53,47 @@ def _ranked(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 class FMIndex:
-    """Index of a text for searching patterns of up to ``depth`` symbols.
+    """Index of a text for searching its own windows of up to ``depth`` symbols.
 
     Suffixes are sorted by their first ``depth`` symbols only, which is as good
-    as full order for patterns no longer than that.
+    as full order for windows no longer than that. Sorting ranks the first few
+    symbols of every suffix on the way; their intervals are kept, so a backward
+    search starts from a window's last symbols at once instead of one by one.
     """
 
     def __init__(self, text: np.ndarray, depth: int):
         size = len(text)
+        self.text = text
 
         def shifted(ranks: np.ndarray, by: int) -> np.ndarray:
             """Ranks from ``by`` places later; 0 stands for the end of the text."""
             return np.concatenate([ranks[by:] + 1, np.zeros(min(by, size), dtype=np.int64)])
 
         ranks, known = text.astype(np.int64), 1
+        self.kept, kept_ranks = known, ranks
         while known < depth:
+            if known <= MOST_KEPT:
+                self.kept, kept_ranks = known, ranks
             step = min(known, depth - known)  # prefixes may overlap
             ranks, known = _ranked(ranks, shifted(ranks, step)), known + step
+        self.end = np.concatenate([[0], np.cumsum(np.bincount(kept_ranks))])
+        self.kept_ranks = kept_ranks
         order = np.argsort(ranks, kind="stable")
         self.tree = WaveletTree(text[order - 1])  # the symbol before each suffix
         self.first = np.concatenate([[0], np.cumsum(np.bincount(text))])
 
-    def intervals(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """(low, high) of the suffixes that begin like the text at each start, for ``length`` symbols.
+    def intervals(self, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """(low, high) of the suffixes that begin with the ``length`` symbols at each start.
 
-        Reads each pattern from its last symbol to its first. A pattern found
-        once only can't repeat, whatever comes before it, so its search ends.
+        Reads each window from its last symbols to its first. A window whose end
+        is found once only can't repeat, whatever comes before it, so its search
+        stops there.
         """
-        low = np.zeros(len(starts), dtype=np.int64)
-        high = np.full(len(starts), self.first[-1])
-        active = np.arange(len(starts))
-        for place in range(length - 1, -1, -1):
-            symbols = text[starts[active] + place]
+        last = self.kept_ranks[starts + length - self.kept]
+        low, high = self.end[last], self.end[last + 1]
+        active = np.flatnonzero(high - low > 1)
+        for place in range(length - self.kept - 1, -1, -1):
+            symbols = self.text[starts[active] + place]
             low[active] = self.first[symbols] + self.tree.rank(symbols, low[active])
             high[active] = self.first[symbols] + self.tree.rank(symbols, high[active])
             active = active[high[active] - low[active] > 1]

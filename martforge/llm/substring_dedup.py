@@ -28,20 +28,32 @@ from martforge.llm.text import saved
 
 RUN = 8  # words hashed together for an anchor
 WORDS_PER_INDEX = 1_000_000
-MAX_CACHED_WORDS = 1_000_000
-
-
-class WordHashes(dict):
-    """64-bit hashes of words, computed once per task."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
+LONG_WORD = 256  # bytes; longer words are hashed one by one
+MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], dtype=np.uint64)  # odd, so equal-length words of 8 bytes never collide
+LOW_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], dtype=np.uint64)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of every word, taken eight bytes at a time for all words together."""
+    data = np.frombuffer(text + bytes(8), dtype=np.uint8)
+    blank = np.ones(len(text) + 2, dtype=bool)
+    blank[1:-1] = ((data[:-8] - np.uint8(9)) < 5) | (data[:-8] == 32)
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    at, left = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(text) + 1, dtype="<u8", buffer=data, strides=(1,))
+    values = left.astype(np.uint64) * MIX[0]
+    long = left > LONG_WORD
+    for k in np.flatnonzero(long):
+        values[k] = xxhash.xxh64_intdigest(text[at[k] : at[k] + left[k]])
+    rest = np.flatnonzero(~long)
+    at, left = at[rest], left[rest]
+    while len(rest):
+        part = eights[at] & LOW_BYTES[np.minimum(left, 8)]
+        mixed = (values[rest] ^ part) * MIX[0]
+        values[rest] = (mixed ^ mixed >> np.uint64(32)) * MIX[1]
+        more = left > 8
+        rest, at, left = rest[more], at[more] + 8, left[more] - 8
+    return values ^ values >> np.uint64(29)
 
 
 def anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -51,9 +63,9 @@ def anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np
         return none, none, none, none
     runs = np.zeros(len(hashes) - RUN + 1, dtype=np.uint64)
     for k in range(RUN):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + len(runs)]
+        runs = runs * MIX[0] + hashes[k : k + len(runs)]
     runs ^= runs >> np.uint64(31)
-    runs *= np.uint64(0xBF58476D1CE4E5B9)
+    runs *= MIX[1]
     least, width, wanted = runs, 1, window - RUN + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -87,12 +99,12 @@ def _survey(documents: DataFrame, window: int) -> DataFrame:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = (text.as_py() or "").encode().split()
-                rows.append((key, len(words), _digest(words), *anchors(known.of(words), window)))
+                given = (text.as_py() or "").encode()
+                words = given.split()
+                rows.append((key, len(words), _digest(words), *anchors(word_hashes(given), window)))
             if rows:
                 yield _batch(schema, list(zip(*rows, strict=True)))
 
@@ -104,11 +116,10 @@ def _stretches(documents: DataFrame, window: int) -> DataFrame:
     schema = "key bigint, start int, anchor bigint, content bigint, check bigint, codes binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in batches:
             rows = []
             for key, text, listed in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-                hashes = known.of(text.encode().split())
+                hashes = word_hashes(text.encode())
                 codes = (hashes >> np.uint64(32)).astype("<u4")
                 for item in listed:
                     part = slice(item["start"], item["start"] + item["size"] + window - 1)
@@ -134,7 +145,7 @@ def earliest_windows(codes: list[bytes], keys: list[int], starts: list[int], win
     owner = np.repeat(np.arange(len(codes)), counts)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     key, start = np.array(keys)[owner], np.array(starts)[owner] + offset
-    low, high = FMIndex(text, window).intervals(text, begins[owner] + offset, window)
+    low, high = FMIndex(text, window).intervals(begins[owner] + offset, window)
 
     # Windows with the same interval are equal; within one, the earliest place comes first.
     first = np.arange(len(owner))
