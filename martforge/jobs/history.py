@@ -43,3 +43,15 @@ def commission_at_historic_rates(spark: SparkSession, path: str) -> DataFrame:
 def merchant_tier_changes(spark: SparkSession, path: str) -> DataFrame:
     """Merchants moving between tiers per month, from the merchant history."""
     return snapshots.merchant_tier_changes(build_merchant_history(spark, path))
+
+
+def fct_order_items_versioned(spark: SparkSession, path: str) -> DataFrame:
+    """The order-line fact with each sale pointing to the merchant version valid on its date."""
+    return snapshots.fct_order_items_versioned(warehouse(spark, path).order_line_fact, build_merchant_history(spark, path))
+
+
+def revenue_by_tier_at_sale(spark: SparkSession, path: str) -> DataFrame:
+    """Settled revenue per month and merchant tier, at the time of the sale against today."""
+    wh = warehouse(spark, path)
+    lines = snapshots.order_lines_as_of_commission(wh.order_lines_enriched, build_merchant_history(spark, path))
+    return snapshots.revenue_by_tier_at_sale(lines, wh.stg_merchants)

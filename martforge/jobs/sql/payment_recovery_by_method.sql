@@ -5,8 +5,8 @@
                         WHEN t.payment_method IN ('paynow', 'bank_transfer') THEN 'bank'
                         WHEN t.payment_method = 'grabpay' THEN 'wallet' ELSE 'unknown' END,
                    (t.attempted_at, t.txn_id)) AS family,
-           min(t.attempted_at) AS first_at,
-           max(CASE WHEN t.is_approved = 1 THEN t.attempted_at END) AS last_approval_at
+           min((t.attempted_at, t.txn_id)) AS first_at,
+           max(CASE WHEN t.is_approved = 1 THEN (t.attempted_at, t.txn_id) END) AS last_approval_at
     FROM stg_transactions t
     WHERE t.order_id IN (SELECT order_id FROM stg_orders)
     GROUP BY t.order_id

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.plans import analyses, dimensions, marts, metrics, views
+from martforge.plans import analyses, dimensions, marts, metrics, reconciliation, views
 from martforge.plans.warehouse import Warehouse
 from martforge.sources.landing import SourceTables
 
@@ -375,3 +375,21 @@ def payment_recovery_by_method(spark: SparkSession, path: str) -> DataFrame:
 def cart_abandonment_by_merchant(spark: SparkSession, path: str) -> DataFrame:
     """Abandoned carts and their list value per dominant merchant."""
     return analyses.cart_abandonment_by_merchant(_views(warehouse(spark, path))["v_cart"])
+
+
+def reconcile_orders_to_payments(spark: SparkSession, path: str) -> DataFrame:
+    """Every order's sales against the money that moved for it."""
+    wh = warehouse(spark, path)
+    return reconciliation.orders_to_payments(wh.stg_orders, wh.stg_order_items, wh.stg_transactions)
+
+
+def refund_lag_by_method(spark: SparkSession, path: str) -> DataFrame:
+    """Days from order to refund per payment method family."""
+    wh = warehouse(spark, path)
+    return reconciliation.refund_lag(wh.stg_transactions, wh.stg_orders)
+
+
+def merchant_cohort_activity(spark: SparkSession, path: str) -> DataFrame:
+    """Share of each join month's merchants with settled sales in every later month."""
+    wh = warehouse(spark, path)
+    return reconciliation.merchant_cohort_activity(wh.fct_order_items_for_totals, wh.stg_merchants)

@@ -176,8 +176,8 @@ def payment_recovery(stg_transactions: DataFrame, stg_orders: DataFrame) -> Data
     per_order = attempts.groupBy("order_id").agg(
         F.min_by(F.struct(F.col("is_declined"), method_family("payment_method").alias("family")), order_key)
         .alias("first"),
-        F.min("attempted_at").alias("first_at"),
-        F.max(F.when(F.col("is_approved") == 1, F.col("attempted_at"))).alias("last_approval_at"),
+        F.min(order_key).alias("first_at"),
+        F.max(F.when(F.col("is_approved") == 1, order_key)).alias("last_approval_at"),
     )
     declined_first = per_order.filter(F.col("first.is_declined") == 1)
     per_family = declined_first.groupBy(F.col("first.family").alias("method_family")).agg(

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.functions.columns import round_money, surrogate_key
+from martforge.functions.columns import UNKNOWN_KEY, round_money, surrogate_key
 from martforge.operators.history import HistoryStore
 from martforge.operators.lookups import lookup_as_of
+from martforge.plans.facts import FCT_ORDER_ITEMS_COLUMNS
 from martforge.sources.schemas import MERCHANT_FEED
 
 MERCHANT_CHECK_COLUMNS = ["merchant_tier", "commission_pct", "merchant_name"]
@@ -136,3 +137,41 @@ def merchant_tier_changes(versions: DataFrame) -> DataFrame:
     return moves.groupBy(
         F.trunc("valid_from", "month").alias("change_month"), "from_tier", "to_tier"
     ).agg(F.count(F.lit(1)).alias("merchants"))
+
+
+def fct_order_items_versioned(order_line_fact: DataFrame, versions: DataFrame) -> DataFrame:
+    """The order-line fact with the key and commission rate of the merchant version valid at the sale.
+
+    A sale that no version covers points to '-1' and has no commission.
+    """
+    dated = lookup_as_of(
+        order_line_fact.withColumn("order_date", F.to_date("ordered_at")),
+        versions.select("merchant_id", "valid_from", "valid_to", "merchant_version_sk", "commission_pct"),
+        "merchant_id",
+        "order_date",
+        ["merchant_version_sk", "commission_pct"],
+    )
+    commission = F.coalesce(round_money(F.col("net_amount") * F.col("commission_pct")), F.lit(0).cast("decimal(18,2)"))
+    dated = dated.withColumns(
+        {
+            "merchant_version_sk": F.coalesce("merchant_version_sk", F.lit(UNKNOWN_KEY)),
+            "commission_amount": commission,
+        }
+    )
+    return dated.select(*["merchant_version_sk" if c == "merchant_sk" else c for c in FCT_ORDER_ITEMS_COLUMNS])
+
+
+def revenue_by_tier_at_sale(lines_as_of: DataFrame, stg_merchants: DataFrame) -> DataFrame:
+    """Settled revenue per month and tier: by the tier held at the sale, and by the tier held today."""
+    month = F.trunc("order_date", "month").alias("order_month")
+    tier_then = F.coalesce("merchant_tier_then", F.lit("unknown")).alias("tier_then")
+    sums = lines_as_of.where("is_settled").groupBy("merchant_id", month, tier_then).agg(F.sum("net_amount").alias("net"))
+    zero = F.lit(0)
+    both = F.array(
+        F.struct(F.col("tier_then").alias("merchant_tier"), F.col("net").alias("then"), zero.cast("decimal(28,2)").alias("now")),
+        F.struct(F.col("merchant_tier"), zero.cast("decimal(28,2)").alias("then"), F.col("net").alias("now")),
+    )
+    tiers = sums.join(stg_merchants.select("merchant_id", "merchant_tier"), "merchant_id").select("order_month", F.inline(both))
+    return tiers.groupBy("order_month", "merchant_tier").agg(
+        round_money(F.sum("then")).alias("net_revenue_then"), round_money(F.sum("now")).alias("net_revenue_now")
+    )
