@@ -28,6 +28,7 @@ from martforge.llm.text import saved
 
 RUN = 8  # words hashed together for an anchor
 WORDS_PER_INDEX = 1_000_000
+MAX_REMEMBERED = 300_000
 LONG_WORD = 256  # bytes; longer words are hashed one by one
 MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], dtype=np.uint64)  # odd, so equal-length words of 8 bytes never collide
 LOW_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], dtype=np.uint64)
@@ -112,19 +113,29 @@ def _survey(documents: DataFrame, window: int) -> DataFrame:
 
 
 def _stretches(documents: DataFrame, window: int) -> DataFrame:
-    """The words of every listed stretch, as 32-bit hashes, with a hash of the whole."""
+    """The words of every listed stretch, as 32-bit hashes, with a hash of the whole.
+
+    Equal stretches met again in the same task come without their words, which
+    the first of them has. What a task remembers is bounded; beyond that, words
+    are sent again, which does no harm.
+    """
     schema = "key bigint, start int, anchor bigint, content bigint, check bigint, codes binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[tuple[int, int]] = set()
         for batch in batches:
             rows = []
+            if len(sent) > MAX_REMEMBERED:
+                sent.clear()
             for key, text, listed in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
                 hashes = word_hashes(text.encode())
                 codes = (hashes >> np.uint64(32)).astype("<u4")
                 for item in listed:
                     part = slice(item["start"], item["start"] + item["size"] + window - 1)
                     content, check = (xxhash.xxh64_intdigest(hashes[part].tobytes(), s) - (1 << 63) for s in (0, 1))
-                    rows.append((key, item["start"], item["anchor"], content, check, codes[part].tobytes()))
+                    known = (content, check) in sent
+                    sent.add((content, check))
+                    rows.append((key, item["start"], item["anchor"], content, check, None if known else codes[part].tobytes()))
             if rows:
                 yield _batch(schema, list(zip(*rows, strict=True)))
 
