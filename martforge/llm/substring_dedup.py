@@ -226,7 +226,7 @@ def without_repeated_passages(
         F.min(F.struct("key", "start")).alias("place"), F.max("codes").alias("codes")
     )
     shards = distinct.select("*", "place.*").repartition("anchor").sortWithinPartitions("anchor")
-    found = _search(shards, window)
+    found = saved(_search(shards, window), "first-places")
 
     own = F.transform("first_keys", lambda first, i: F.struct(first, F.get("first_starts", i)))
     repeats = F.filter(

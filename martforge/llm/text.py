@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martforge.session import scratch_path
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 NOT_ALPHANUMERIC = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -58,8 +59,17 @@ def free_names(frame: DataFrame, *names: str) -> Sequence[str]:
 def saved(frame: DataFrame, label: str) -> DataFrame:
     """Write the rows once to the shared checkpoint folder and read them back.
 
-    Later steps then start from files that survive lost executors.
+    Later steps then start from files that survive lost executors. Nothing reads
+    the shuffle files of the write again, so Spark removes them when it is done.
     """
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
+    path, conf = scratch_path(frame.sparkSession, label), frame.sparkSession.conf
+    before = conf.get(REMOVE_SHUFFLES, None)
+    conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        if before is None:
+            conf.unset(REMOVE_SHUFFLES)
+        else:
+            conf.set(REMOVE_SHUFFLES, before)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
