@@ -25,7 +25,7 @@ def quality_rules(spark: SparkSession, documents: DataFrame, folder: str) -> Dat
 
 
 def line_dedup(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that repeat an earlier line up to one edit, and documents made of nothing else."""
+    """Drop lines that repeat an earlier line up to a few edits, and documents made of nothing else."""
     return without_repeated_lines(documents)
 
 

@@ -1,9 +1,10 @@
 """Lines that repeat across documents, exactly or up to a few edits.
 
-Two lines within ``edits`` edits keep at least one of ``edits + 1`` segments of
-the shorter line unchanged, shifted by a few places at most. So every line is
-filed under its own segments, looks up the substrings that could be another
-line's segment, and the pairs found are verified by edit distance.
+How many edits two lines may differ by grows with the shorter one's length. Two
+lines within ``edits`` edits keep at least one of ``edits + 1`` segments
+unchanged, shifted by a few places at most. So every line is filed under its own
+segments, looks up the substrings that could be another line's segment, and the
+pairs found are verified by edit distance.
 
 Lines are compared as UTF-8 bytes. Equal lines are merged before the search, so
 a line that stands in a third of all documents counts once. A 64-bit parity of
@@ -13,7 +14,7 @@ which discards nearly all false pairs before their texts are fetched.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,28 +26,45 @@ from martforge.llm.components import connected_components
 from martforge.llm.text import free_names, saved
 
 MAX_BROADCAST_LINES = 200_000
+BYTES_PER_EDIT, MOST_EDITS = 32, 4
+
+
+def allowed_edits(length: int) -> int:
+    """Edits by which a line may differ from another one that is as long or longer."""
+    return min(max(length // BYTES_PER_EDIT, 1), MOST_EDITS)
+
+
+def size_class(length: int) -> int:
+    """The length rounded down by up to an eighth; lines of one class have segments of the same size."""
+    return length & -(1 << max(3, length.bit_length() - 3))
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
-    """(start, end) of ``edits + 1`` nearly equal parts of a line."""
-    edges = [length * k // (edits + 1) for k in range(edits + 2)]
-    return list(zip(edges, edges[1:], strict=False))
+    """(start, end) of ``edits + 1`` segments: the first half counted from the line's start, the others from its end."""
+    width = size_class(length) // (edits + 1)
+    starts = [k * width if 2 * k <= edits else length - (edits + 1 - k) * width for k in range(edits + 1)]
+    return [(start, start + width) for start in starts]
 
 
-def lookups(length: int, edits: int) -> list[tuple[int, int, int, int]]:
-    """(other line's length, segment, start, end) of the substrings to look up.
+def lookups(length: int, least_bytes: int, allowed: Callable[[int], int]) -> list[tuple[int, int, int, int]]:
+    """(size class, segment, start, end) of the substrings to look up.
 
     Only lines of the same length or shorter are looked for, as the longer line
-    of a pair finds the other. If segment k is the first unchanged one, at most k
-    edits lie before it and ``edits - k`` after it, which bounds its shift.
+    of a pair finds the other. Some unchanged segment k has at most k edits
+    before it and ``edits - k`` after it. This bounds its shift against the
+    line's start and against its end, so the lengths need not be known.
     """
-    found = []
-    for shorter in range(length - edits, length + 1):
-        gap = length - shorter
-        for k, (start, end) in enumerate(segments(shorter, edits)):
-            shifts = range(max(-k, gap - (edits - k)), min(k, gap + (edits - k)) + 1)
-            found += [(shorter, k, start + s, end + s) for s in shifts if 0 <= start + s and end + s <= length]
-    return found
+    found = {}
+    for shorter in range(length, max(least_bytes, length - allowed(length)) - 1, -1):
+        edits = allowed(shorter)
+        if length - shorter <= edits and (size_class(shorter), edits) not in found:
+            places = found[size_class(shorter), edits] = []
+            width = size_class(shorter) // (edits + 1)
+            for k in range(edits + 1):
+                reach = min(k, edits - k)
+                start = k * width if 2 * k <= edits else length - (edits + 1 - k) * width
+                places += [(k, s, s + width) for s in range(start - reach, start + reach + 1) if 0 <= s <= length - width]
+    return [(size, *place) for (size, _), places in found.items() for place in places]
 
 
 def within_edits(a: bytes, b: bytes, edits: int) -> bool:
@@ -58,6 +76,12 @@ def within_edits(a: bytes, b: bytes, edits: int) -> bool:
     """
     if abs(len(a) - len(b)) > edits:
         return False
+    # What both lines begin and end with needs no edits.
+    for step in (1, -1):
+        size = min(len(a), len(b))
+        differ = np.frombuffer(a[::step], np.uint8, size) != np.frombuffer(b[::step], np.uint8, size) if size else np.zeros(0, bool)
+        same = int(differ.argmax()) if differ.any() else size
+        a, b = a[::step][same:][::step], b[::step][same:][::step]
     band = (1 << (2 * edits + 1)) - 1
     reach = [1 << edits]
     for d in range(1, edits + 1):
@@ -76,30 +100,32 @@ def within_edits(a: bytes, b: bytes, edits: int) -> bool:
     return bool(reach[-1] >> (len(a) - len(b) + edits) & 1)
 
 
-def line_signatures(documents: DataFrame, key: str, text: str, edits: int, least_bytes: int) -> DataFrame:
-    """One row per line with a word: its place, hash, parity, and the hashes to file and look up.
+def line_signatures(
+    documents: DataFrame, key: str, text: str, allowed: Callable[[int], int], least_bytes: int
+) -> DataFrame:
+    """One row per line with a word: its place, hash, length, allowed edits, parity, and the hashes to file and look up.
 
-    Lines below ``least_bytes`` have neither: they only repeat exactly.
+    Lines below ``least_bytes`` have none of these hashes: they only repeat exactly.
     """
-    n_filed = edits + 1
-    n_looked = max(len(lookups(length, edits)) for length in range(10 * edits + 10, 12 * edits + 12))
-    names = [f"filed{k}" for k in range(n_filed)] + [f"looked{k}" for k in range(n_looked)]
-    plans: dict[int, tuple[list, list]] = {}
-
-    def plan(length: int) -> tuple[list, list]:
-        if length not in plans:
-            own = [(length, k, s, e) for k, (s, e) in enumerate(segments(length, edits))]
-            plans[length] = own, lookups(length, edits)
-        return plans[length]
-
-    def hashes(line: bytes) -> list[int | None]:
-        if len(line) < least_bytes:
-            return [None] * len(names)
-        own, others = plan(len(line))
-        found = [xxhash.xxh64_intdigest(line[s:e], length * n_filed + k) - (1 << 63) for length, k, s, e in own + others]
-        return found + [None] * (len(names) - len(found))
+    schema = (
+        "key bigint, line int, h bigint, length int, edits int, parity bigint, filed array<bigint>, looked array<bigint>"
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plans: dict[int, tuple[list, list]] = {}
+
+        def plan(length: int) -> tuple[list, list]:
+            if length not in plans:
+                own = [(size_class(length), k, s, e) for k, (s, e) in enumerate(segments(length, allowed(length)))]
+                both = own, lookups(length, least_bytes, allowed)
+                plans[length] = tuple([(size << 8 | k, s, e) for size, k, s, e in found] for found in both)
+            return plans[length]
+
+        def hashes(line: bytes) -> list[list[int]]:
+            if len(line) < least_bytes:
+                return [[], []]
+            return [[xxhash.xxh64_intdigest(line[s:e], seed) - (1 << 63) for seed, s, e in part] for part in plan(len(line))]
+
         for batch in batches:
             rows = []
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -107,30 +133,29 @@ def line_signatures(documents: DataFrame, key: str, text: str, edits: int, least
                     if line.strip(b" \t\n\r\x0b\x0c"):
                         odd = np.bincount(np.frombuffer(line, np.uint8) & 63, minlength=64) & 1
                         parity = int(np.packbits(odd.astype(np.uint8)).view(">i8")[0])
-                        rows.append((name, number, xxhash.xxh64_intdigest(line) - (1 << 63), parity, *hashes(line)))
+                        h = xxhash.xxh64_intdigest(line) - (1 << 63)
+                        rows.append((name, number, h, len(line), allowed(len(line)), parity, *hashes(line)))
             if rows:
-                kinds = [pa.int64(), pa.int32()] + [pa.int64()] * (2 + len(names))
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int64()] + [pa.list_(pa.int64())] * 2
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "line", "h", "parity", *names])
+                yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in schema.split(", ")])
 
-    schema = "key bigint, line int, h bigint, parity bigint, " + ", ".join(f"{name} bigint" for name in names)
     given = documents.select(F.col(key).cast("bigint").alias("key"), F.col(text).cast("string").alias("text"))
     return given.mapInArrow(run, schema)
 
 
-def similar_lines(documents: DataFrame, key: str, text: str, distinct: DataFrame, edits: int) -> DataFrame:
-    """Links (a, b) between hashes of different lines within ``edits`` edits."""
-    filed = [c for c in distinct.columns if c.startswith("filed")]
-    looked = [c for c in distinct.columns if c.startswith("looked")]
-
-    def side(columns: list[str], name: str) -> DataFrame:
-        hashes = F.explode(F.array(*columns)).alias("hash")
-        return distinct.select(F.col("h").alias(name), F.col("parity").alias(f"parity_{name}"), hashes).where("hash is not null")
-
-    pairs = side(looked, "a").join(side(filed, "b"), "hash")
-    alike = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * edits
-    ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    pairs = saved(pairs.where((F.col("a") != F.col("b")) & alike).select(*ordered).distinct(), "line-pairs")
+def similar_lines(documents: DataFrame, key: str, text: str, distinct: DataFrame) -> DataFrame:
+    """Links (a, b) between hashes of different lines within the edits that the shorter one allows."""
+    looked = distinct.select(
+        F.col("h").alias("a"), F.col("length").alias("length_a"), F.col("parity").alias("parity_a"), F.explode("looked").alias("hash")
+    )
+    filed = distinct.select(
+        F.col("h").alias("b"), "length", "edits", F.col("parity").alias("parity_b"), F.explode("filed").alias("hash")
+    )
+    longer = F.col("length_a") - F.col("length")
+    near = longer.between(0, F.col("edits")) & ((longer > 0) | (F.col("a") > F.col("b")))
+    alike = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * F.col("edits")
+    pairs = saved(looked.join(filed, "hash").where(near & alike).select("a", "b", "edits").distinct(), "line-pairs")
 
     # Texts of the lines in question, each from its first place.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct().join(distinct, "h")
@@ -143,31 +168,33 @@ def similar_lines(documents: DataFrame, key: str, text: str, distinct: DataFrame
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
-            yield batch.select(["a", "b"]).filter(pa.array([within_edits(x, y, edits) for x, y in lines], pa.bool_()))
+            lines = zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)), strict=True)
+            yield batch.select(["a", "b"]).filter(pa.array([within_edits(*line) for line in lines], pa.bool_()))
 
     both = pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("line_a")), "a")
     both = both.join(texts.select(F.col("h").alias("b"), F.col("line").alias("line_b")), "b")
-    return both.select("a", "b", "line_a", "line_b").mapInArrow(verify, "a bigint, b bigint")
+    return both.select("a", "b", "line_a", "line_b", "edits").mapInArrow(verify, "a bigint, b bigint")
 
 
 def repeated_lines(
-    documents: DataFrame, key: str, text: str = "text", edits: int = 1, least_bytes: int = 24
+    documents: DataFrame, key: str, text: str = "text", edits: int | None = None, least_bytes: int = 24
 ) -> DataFrame:
     """One row per document with lines: ``key``, ``n_lines``, ``n_links`` and ``repeated``.
 
     Lines linked by a chain of near-equal lines form a class, whose first line
     (smallest key, then line number) is its original. ``repeated`` lists every
     other line with the place of its original; ``n_links`` counts links of the
-    document's lines to different lines. Keys must be unique and not NULL.
+    document's lines to different lines. Without ``edits``, longer lines may
+    differ by more edits (``allowed_edits``). Keys must be unique and not NULL.
     """
-    lines = saved(line_signatures(documents, key, text, edits, least_bytes), "lines")
+    allowed = allowed_edits if edits is None else lambda _: edits
+    lines = saved(line_signatures(documents, key, text, allowed, least_bytes), "lines")
     payload = [c for c in lines.columns if c not in ("key", "line", "h")]
     distinct = saved(
         lines.groupBy("h").agg(F.min(F.struct("key", "line")).alias("first"), *[F.max(c).alias(c) for c in payload]),
         "distinct-lines",
     )
-    links = saved(similar_lines(documents, key, text, distinct, edits), "line-links")
+    links = saved(similar_lines(documents, key, text, distinct), "line-links")
     classes = connected_components(links)
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     linked = classes.join(degrees, "node").join(distinct.select(F.col("h").alias("node"), "first"), "node")
