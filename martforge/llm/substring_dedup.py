@@ -9,7 +9,10 @@ together as one stretch of text.
 Each shard builds a compressed FM-index of its stretches and streams them
 against it: backward search gives the interval of equal windows, and the
 earliest of these is the one that stays. Equal stretches are merged before, so
-a passage that a third of all documents share is indexed once.
+a passage that a third of all documents share is indexed once. Around a common
+passage each document has its own words, so its stretches all differ. Anchors
+with more words than an index takes are therefore split into single windows,
+which are merged and sharded by their content.
 """
 
 from __future__ import annotations
@@ -115,6 +118,8 @@ def _survey(documents: DataFrame, window: int) -> DataFrame:
 def _stretches(documents: DataFrame, window: int) -> DataFrame:
     """The words of every listed stretch, as 32-bit hashes, with a hash of the whole.
 
+    Stretches marked ``split`` come as single windows, with a shard for each content.
+
     Equal stretches met again in the same task come without their words, which
     the first of them has. What a task remembers is bounded; beyond that, words
     are sent again, which does no harm.
@@ -131,11 +136,14 @@ def _stretches(documents: DataFrame, window: int) -> DataFrame:
                 hashes = word_hashes(text.encode())
                 codes = (hashes >> np.uint64(32)).astype("<u4")
                 for item in listed:
-                    part = slice(item["start"], item["start"] + item["size"] + window - 1)
-                    content, check = (xxhash.xxh64_intdigest(hashes[part].tobytes(), s) - (1 << 63) for s in (0, 1))
-                    known = (content, check) in sent
-                    sent.add((content, check))
-                    rows.append((key, item["start"], item["anchor"], content, check, None if known else codes[part].tobytes()))
+                    first, end = item["start"], item["start"] + item["size"]
+                    for start in range(first, end) if item["split"] else [first]:
+                        part = slice(start, (start + 1 if item["split"] else end) + window - 1)
+                        content, check = (xxhash.xxh64_intdigest(hashes[part].tobytes(), s) - (1 << 63) for s in (0, 1))
+                        known = (content, check) in sent
+                        sent.add((content, check))
+                        anchor = content if item["split"] else item["anchor"]
+                        rows.append((key, start, anchor, content, check, None if known else codes[part].tobytes()))
             if rows:
                 yield _batch(schema, list(zip(*rows, strict=True)))
 
@@ -215,9 +223,10 @@ def without_repeated_passages(
         F.col("anchors").alias("anchor"), F.col("firsts").alias("start"), F.col("sizes").alias("size"), F.col("equal")
     )
     runs = surveyed.select("key", F.inline(zipped))
-    often = runs.groupBy("anchor").agg(F.sum("equal").alias("n")).where("n > 1").select("anchor")
+    often = runs.groupBy("anchor").agg(F.sum("equal").alias("n"), F.sum(F.col("size") + window - 1).alias("words"))
+    often = often.where("n > 1").select("anchor", (F.col("words") > WORDS_PER_INDEX).alias("split"))
     listed = runs.join(often, "anchor").groupBy("key").agg(
-        F.collect_set(F.struct("start", "size", "anchor")).alias("listed")
+        F.collect_set(F.struct("start", "size", "anchor", "split")).alias("listed")
     )
     suspects = saved(given.join(listed, "key"), "suspects")
 
