@@ -98,17 +98,17 @@ def _batch(schema: str, columns: list) -> pa.RecordBatch:
 def _survey(documents: DataFrame, window: int) -> DataFrame:
     """Per document: word count, digest of the whole text, and its stretches."""
     schema = (
-        "key bigint, n_words bigint, digest string, anchors array<bigint>, "
+        "row bigint, key bigint, n_words bigint, digest string, anchors array<bigint>, "
         "firsts array<int>, sizes array<int>, equal array<int>"
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for row, key, text in zip(*(batch.column(k).to_pylist() for k in (0, 1)), batch.column(2), strict=True):
                 given = (text.as_py() or "").encode()
                 words = given.split()
-                rows.append((key, len(words), _digest(words), *anchors(word_hashes(given), window)))
+                rows.append((row, key, len(words), _digest(words), *anchors(word_hashes(given), window)))
             if rows:
                 yield _batch(schema, list(zip(*rows, strict=True)))
 
@@ -124,7 +124,7 @@ def _stretches(documents: DataFrame, window: int) -> DataFrame:
     the first of them has. What a task remembers is bounded; beyond that, words
     are sent again, which does no harm.
     """
-    schema = "key bigint, start int, anchor bigint, content bigint, check bigint, codes binary"
+    schema = "key bigint, row bigint, start int, anchor bigint, content bigint, check bigint, codes binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[tuple[int, int]] = set()
@@ -132,7 +132,7 @@ def _stretches(documents: DataFrame, window: int) -> DataFrame:
             rows = []
             if len(sent) > MAX_REMEMBERED:
                 sent.clear()
-            for key, text, listed in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
+            for key, row, text, listed in zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True):
                 hashes = word_hashes(text.encode())
                 codes = (hashes >> np.uint64(32)).astype("<u4")
                 for item in listed:
@@ -143,15 +143,17 @@ def _stretches(documents: DataFrame, window: int) -> DataFrame:
                         known = (content, check) in sent
                         sent.add((content, check))
                         anchor = content if item["split"] else item["anchor"]
-                        rows.append((key, start, anchor, content, check, None if known else codes[part].tobytes()))
+                        rows.append((key, row, start, anchor, content, check, None if known else codes[part].tobytes()))
             if rows:
                 yield _batch(schema, list(zip(*rows, strict=True)))
 
     return documents.mapInArrow(run, schema)
 
 
-def earliest_windows(codes: list[bytes], keys: list[int], starts: list[int], window: int) -> list[tuple[list, list]]:
-    """For each stretch, the place (keys, starts) where each of its windows stands first."""
+def earliest_windows(
+    codes: list[bytes], keys: list[int], rows: list[int], starts: list[int], window: int
+) -> list[tuple[list, list]]:
+    """For each stretch, the place (rows, starts) where each of its windows stands first, by key, then row."""
     sizes = np.array([len(code) // 4 for code in codes])
     ends = np.cumsum(sizes + 1)
     begins = ends - sizes - 1
@@ -163,30 +165,30 @@ def earliest_windows(codes: list[bytes], keys: list[int], starts: list[int], win
     counts = sizes - window + 1
     owner = np.repeat(np.arange(len(codes)), counts)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    key, start = np.array(keys)[owner], np.array(starts)[owner] + offset
+    key, row, start = np.array(keys)[owner], np.array(rows)[owner], np.array(starts)[owner] + offset
     low, high = FMIndex(text, window).intervals(begins[owner] + offset, window)
 
     # Windows with the same interval are equal; within one, the earliest place comes first.
     first = np.arange(len(owner))
     shared = np.flatnonzero(high - low > 1)
-    shared = shared[np.lexsort((start[shared], key[shared], low[shared]))]
+    shared = shared[np.lexsort((start[shared], row[shared], key[shared], low[shared]))]
     if len(shared):
         heads = np.flatnonzero(np.concatenate([[True], np.diff(low[shared]) != 0]))
         first[shared] = np.repeat(shared[heads], np.diff(np.append(heads, len(shared))))
     parts = np.cumsum(counts)[:-1]
-    return list(zip(np.split(key[first], parts), np.split(start[first], parts), strict=True))
+    return list(zip(np.split(row[first], parts), np.split(start[first], parts), strict=True))
 
 
 def _search(stretches: DataFrame, window: int) -> DataFrame:
-    """Search every shard of distinct stretches (content, key, start, codes), sorted by anchor."""
-    schema = "content bigint, check bigint, first_keys array<bigint>, first_starts array<int>"
+    """Search every shard of distinct stretches (content, key, row, start, codes), sorted by anchor."""
+    schema = "content bigint, check bigint, first_rows array<bigint>, first_starts array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
 
         def searched() -> pa.RecordBatch:
-            content, check, keys, starts, codes = zip(*held, strict=True)
-            found = earliest_windows(codes, keys, starts, window)
+            content, check, keys, rows, starts, codes = zip(*held, strict=True)
+            found = earliest_windows(codes, keys, rows, starts, window)
             return _batch(schema, [content, check, *zip(*found, strict=True)])
 
         for batch in batches:
@@ -200,7 +202,7 @@ def _search(stretches: DataFrame, window: int) -> DataFrame:
         if held:
             yield searched()
 
-    return stretches.select("anchor", "content", "check", "key", "start", "codes").mapInArrow(run, schema)
+    return stretches.select("anchor", "content", "check", "key", "row", "start", "codes").mapInArrow(run, schema)
 
 
 def without_repeated_passages(
@@ -211,41 +213,47 @@ def without_repeated_passages(
     A word goes if it lies in a window that also starts earlier: in a smaller
     key, or before in the same document. Words are separated by ASCII white
     space; the kept ones are joined by one space. NULL text has no words. Rows
-    with equal keys count as one place, NULL comes before all other keys.
+    with equal keys are documents of their own, compared in the order in which
+    they are read; NULL comes before all other keys.
     ``kept_text`` is NULL without ``with_text``.
     """
-    missing = -(1 << 63)
-    given = documents.select(
-        F.coalesce(F.col(key).cast("bigint"), F.lit(missing)).alias("key"), F.col(text).cast("string").alias("text")
+    given = saved(
+        documents.select(
+            F.monotonically_increasing_id().alias("row"),
+            F.col(key).cast("bigint").alias("key"),
+            F.col(text).cast("string").alias("text"),
+        ),
+        "numbered",
     )
     surveyed = saved(_survey(given, window), "surveyed")
     zipped = F.arrays_zip(
         F.col("anchors").alias("anchor"), F.col("firsts").alias("start"), F.col("sizes").alias("size"), F.col("equal")
     )
-    runs = surveyed.select("key", F.inline(zipped))
+    runs = surveyed.select("row", F.inline(zipped))
     often = runs.groupBy("anchor").agg(F.sum("equal").alias("n"), F.sum(F.col("size") + window - 1).alias("words"))
     often = often.where("n > 1").select("anchor", (F.col("words") > WORDS_PER_INDEX).alias("split"))
-    listed = runs.join(often, "anchor").groupBy("key").agg(
+    listed = runs.join(often, "anchor").groupBy("row").agg(
         F.collect_set(F.struct("start", "size", "anchor", "split")).alias("listed")
     )
-    suspects = saved(given.join(listed, "key"), "suspects")
+    suspects = saved(given.join(listed, "row"), "suspects")
 
-    places = saved(_stretches(suspects.select("key", "text", "listed"), window), "stretches")
+    ordered = F.coalesce("key", F.lit(-(1 << 63))).alias("key")
+    places = saved(_stretches(suspects.select(ordered, "row", "text", "listed"), window), "stretches")
     distinct = places.groupBy("anchor", "content", "check").agg(
-        F.min(F.struct("key", "start")).alias("place"), F.max("codes").alias("codes")
+        F.min(F.struct("key", "row", "start")).alias("place"), F.max("codes").alias("codes")
     )
     shards = distinct.select("*", "place.*").repartition("anchor").sortWithinPartitions("anchor")
     found = saved(_search(shards, window), "first-places")
 
-    own = F.transform("first_keys", lambda first, i: F.struct(first, F.get("first_starts", i)))
+    own = F.transform("first_rows", lambda first, i: F.struct(first, F.get("first_starts", i)))
     repeats = F.filter(
-        F.transform(own, lambda place, i: F.when(place < F.struct(F.col("key"), F.col("start") + i), F.col("start") + i)),
+        F.transform(own, lambda place, i: F.when(place != F.struct(F.col("row"), F.col("start") + i), F.col("start") + i)),
         lambda start: start.isNotNull(),
     )
-    gone = places.drop("codes").join(found, ["content", "check"]).select("key", F.explode(repeats).alias("start"))
-    gone = gone.groupBy("key").agg(F.collect_set("start").alias("starts"))
+    gone = places.drop("codes").join(found, ["content", "check"]).select("row", F.explode(repeats).alias("start"))
+    gone = gone.groupBy("row").agg(F.collect_set("start").alias("starts"))
 
-    schema = "key bigint, n_removed bigint, kept_digest string, kept_text string"
+    schema = "row bigint, n_removed bigint, kept_digest string, kept_text string"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -261,15 +269,14 @@ def without_repeated_passages(
             if rows:
                 yield _batch(schema, list(zip(*rows, strict=True)))
 
-    shortened = suspects.select("key", "text").dropDuplicates(["key"]).join(gone, "key").select("key", "text", "starts").mapInArrow(cut, schema)
-    whole = surveyed.select("key", "n_words", "digest")
+    shortened = suspects.select("row", "text").join(gone, "row").select("row", "text", "starts").mapInArrow(cut, schema)
+    whole = surveyed.select("row", "key", "n_words", "digest")
     if with_text:
-        whole = whole.join(given.dropDuplicates(["key"]), "key")
+        whole = whole.join(given.select("row", "text"), "row")
     else:
         whole = whole.withColumn("text", F.lit(None).cast("string"))
-    joined = whole.join(shortened, "key", "left")
-    return joined.select(
-        F.when(F.col("key") != missing, F.col("key")).alias("key"),
+    return whole.join(shortened, "row", "left").select(
+        "key",
         "n_words",
         F.coalesce("n_removed", F.lit(0)).cast("bigint").alias("n_removed"),
         F.coalesce("kept_digest", "digest").alias("kept_sha256"),
