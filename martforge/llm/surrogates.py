@@ -37,7 +37,7 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64})(?!\w)",
+    "secret": r"(?:AKIA[0-9A-Z]{16}|[0-9a-fA-F]{32,64})(?!\w)",
     "ip": rf"{OCTET}(?:\.{OCTET}){{3}}(?![\w]|\.\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
     "card": r"\d(?:[ -]?\d){12,18}(?![\w-])",
@@ -47,7 +47,7 @@ PATTERNS = {
 # An entity starts where a token does. One look back before all patterns spares trying each at every letter.
 ANY = r"(?<![\w.%+-])(?:" + "|".join(PATTERNS.values()) + ")"
 # Every entity has one of these, which is much faster to look for.
-HINT = rf"[0-9@]|(?=[A-Z\x{{410}}-\x{{42F}}])(?:AKIA|{GIVEN})|[a-f]{{32}}"
+HINT = rf"[0-9@]|(?=[A-Z\x{{410}}-\x{{42F}}])(?:AKIA|{GIVEN})|[a-fA-F]{{32}}"
 MAX_EXCEPTIONS = 200_000
 
 
@@ -65,6 +65,7 @@ def identity(entity: Column, kind: Column) -> Column:
         F.when(kind == "email", F.lower(entity))
         .when(kind == "phone", F.substring(digits, -10, 10))
         .when(kind.isin("card", "national_id"), digits)
+        .when((kind == "secret") & ~F.startswith(entity, F.lit("AKIA")), F.lower(entity))
         .otherwise(entity)
     )
     return F.concat_ws(":", kind, same)
@@ -109,6 +110,12 @@ def _same_layout(entity: Column, digits: Column) -> Column:
     return placed["text"]
 
 
+def _same_case(entity: Column, drawn: Column) -> Column:
+    """The lower-case ``drawn`` in the entity's case; where that is mixed, place by place."""
+    mixed = F.transform(F.split(drawn, ""), lambda c, i: F.when(F.substr(entity, i + 1, F.lit(1)).between("A", "F"), F.upper(c)).otherwise(c))
+    return F.when(entity == F.lower(entity), drawn).when(entity == F.upper(entity), F.upper(drawn)).otherwise(F.array_join(mixed, ""))
+
+
 def _check_sum(digits: Column) -> Column:
     """What the digits before a card number's last one count towards its check: every second one doubled."""
     values = F.transform(
@@ -170,7 +177,7 @@ def _surrogate(key: str, e: Column) -> Column:
     address = F.concat_ws(".", _byte(digest, 0) % 223 + 1, _byte(digest, 1), _byte(digest, 2), _byte(digest, 3) % 254 + 1)
     secret = F.when(
         F.startswith(entity, F.lit("AKIA")), F.concat(F.lit("AKIA"), _same_format(F.substr(entity, F.lit(5)), e["letters"], e["numbers"]))
-    ).otherwise(F.substr(digest, F.lit(1), F.length(entity)))
+    ).otherwise(_same_case(entity, F.substr(digest, F.lit(1), F.length(entity))))
     given, name = F.substring_index(entity, " ", 1), F.lit(None).cast("string")
     for (script, _), names in GIVEN_NAMES.items():
         parts = F.array(*[F.lit(part) for part in SYLLABLES[script]])
