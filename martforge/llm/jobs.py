@@ -61,7 +61,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     rated = judged(saved(measured.drop("text"), "quality-measures"))
     return rated.select(
         "doc_id", "measures.*", failed_fixed_rules(F.col("measures")).alias("base_failed"), "kept", "lang", "source"
-    )
+    ).drop("n_lines")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def text_measures(documents: DataFrame, text: str = "text", into: str = "measure
     """Add a struct of counts over the whole text; NULL text counts as empty.
 
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
-    ``n_dup_lines`` (lines with a word that equal an earlier line) and
+    ``n_lines`` (lines with a word), ``n_dup_lines`` (those that equal an earlier line) and
     ``n_repeat_words`` (words in three-word windows that occur at least twice).
     """
     given = F.coalesce(F.col(text), F.lit(""))
@@ -44,11 +44,12 @@ def text_measures(documents: DataFrame, text: str = "text", into: str = "measure
             F.size(found).cast("bigint").alias("n_words"),
             F.length(F.array_join(found, "")).cast("bigint").alias("word_chars"),
             F.regexp_count(given, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
+            F.size(lines).cast("bigint").alias("n_lines"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
         ).alias(base),
         F.when(F.size(found) >= 3, triples).otherwise(F.array().cast("array<bigint>")).alias(windows),
     ).withColumn(ordered, F.sort_array(windows))
-    counts = [F.col(base)[n].alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines")]
+    counts = [F.col(base)[n].alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines")]
     repeated = F.filter(ordered, lambda h, i: h == F.get(ordered, i + 1))
     frame = frame.select(
         *[F.col(f"`{c}`") for c in documents.columns], base, windows, F.array_distinct(repeated).alias(ordered)
@@ -99,7 +100,7 @@ def _shares(measures: Column) -> dict[str, Column]:
     return {
         "word_length": measures["word_chars"] / n_words,
         "symbol_share": measures["n_symbols"] / chars,
-        "duplicate_line_share": measures["n_dup_lines"] / n_words,
+        "duplicate_line_share": measures["n_dup_lines"] / F.greatest(measures["n_lines"], F.lit(1)),
         "repeat_share": measures["n_repeat_words"] / n_words,
     }
 
