@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.llm.best_fit import best_fit_packed
 from martforge.llm.decontamination import benchmark_matches, covered_words
 from martforge.llm.language_model import scored
 from martforge.llm.line_dedup import repeated_lines
@@ -81,6 +82,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.withColumnRenamed("key", "doc_id").drop("ids")
 
 
+def whole_document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document lies in the fewest training sequences of 4096 tokens that best fit finds."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = best_fit_packed(_table(spark, folder, "documents"), tokenizer, with_ids=False)
+    return pieces.withColumnRenamed("key", "doc_id").drop("ids")
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, read these back and list their records."""
     records = with_revisits(_table(spark, folder, "pages"), "page_id", "html")
