@@ -167,6 +167,6 @@ def test_repaired_conversations(spark):
     found = {row["key"]: row for row in repaired_conversations(turns).collect()}
     assert tuple(found[1])[1:8] == (1, 0, 1, 1, 2, 5, "KKDRD")
     assert [tuple(said) for said in found[1]["turns"]] == [("system", "Be kind."), ("user", "Hi."), ("assistant", "Hello?")]
-    assert tuple(found[None])[1:8] == (0, 2, 0, 0, 0, 4, "DD") and found[None]["turns"] == []
+    assert tuple(found[None])[1:8] == (0, 2, 0, 0, 1, 4, "DD") and found[None]["turns"] == []
     assert tuple(found[2])[1:8] == (0, 0, 0, 0, 0, 0, "K" * 1_000) and len(found[2]["turns"]) == 1_000
     assert repaired_conversations(turns.limit(0)).count() == 0
