@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.jobs.warehouse import warehouse
 from martforge.operators import checks
-from martforge.plans import quality
-from martforge.session import checkpoint_root
+from martforge.plans import quality, suite
 
 
 def check_not_null(spark: SparkSession, path: str) -> DataFrame:
@@ -80,20 +79,30 @@ def damage_profile(spark: SparkSession, path: str) -> DataFrame:
     return quality.damage_profile(warehouse(spark, path))
 
 
-# Models that many checks read: written once before the suite runs.
-SHARED_MODELS = ["fct_order_items", "fct_transactions", "fct_carts", "mart_merchant_daily"]
+# Models that many checks read, written once before the suite runs; the marts are built from the facts.
+SHARED_FACTS = ["fct_order_items", "fct_transactions", "fct_carts"]
+SHARED_MARTS = ["mart_merchant_daily", "mart_hourly_transactions", "mart_funnel_daily"]
+
+
+def _verdicts(spark: SparkSession, path: str) -> list[suite.Verdict]:
+    wh = suite.with_saved_models(warehouse(spark, path), SHARED_FACTS)
+    return suite.run_checks(suite.with_saved_models(wh, SHARED_MARTS), suite.suite())
+
+
+def check_suite_report_fixed(spark: SparkSession, path: str) -> DataFrame:
+    """The verdict of every check of the suite; one that can't run has failed."""
+    rows = [(v.check.name, v.check.kind, v.violations, v.status) for v in _verdicts(spark, path)]
+    return spark.createDataFrame(rows, "check_name string, kind string, violations bigint, status string")
+
+
+LAYERS = {"stg": "staging", "dim": "star", "fct": "star", "mart": "star"}
 
 
 def check_suite_report(spark: SparkSession, path: str) -> DataFrame:
-    """The full suite over sources, staging, star and marts: one verdict per check.
-
-    The facts and the merchant mart, which a dozen checks each read, are
-    checkpointed to the shared checkpoint folder first, so their joins run
-    once and every check starts from a scan. All hundred counts then form
-    one plan, in which Spark also reuses any other shared shuffle.
-    """
-    wh = warehouse(spark, path)
-    checkpoint_root(spark)
-    for name in SHARED_MODELS:
-        wh.use(**{name: wh.model(name).checkpoint(eager=True)})
-    return quality.check_report(quality.suite(wh))
+    """The full suite for whoever has to act on it: failed checks first, with the layer to look at and why one could not run."""
+    rows = []
+    for v in sorted(_verdicts(spark, path), key=lambda v: (v.status, v.check.name)):
+        layer = suite.SINGULAR if v.check.kind == suite.SINGULAR else LAYERS.get(v.check.target.partition("_")[0], "source")
+        rows.append((v.check.name, layer, v.check.kind, v.violations, v.status, v.problem))
+    columns = "check_name string, layer string, kind string, violations bigint, status string, problem string"
+    return spark.createDataFrame(rows, columns)

@@ -1,16 +1,11 @@
-"""The warehouse's data checks: targets, declared values, rules and the full suite.
+"""The warehouse's data checks: targets, declared values and rules.
 
-Individual check queries return violations in a fixed shape; the suite runs
-every check and reports one verdict per check. Row checks on one table are
-fused into one aggregation over that table, and every count stays a
-DataFrame until one union brings the verdicts back as a small table.
+Each query returns its violations in a fixed shape. The suite that runs all
+checks is in :mod:`martforge.plans.suite`.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -262,207 +257,3 @@ def damage_profile(wh: Warehouse) -> DataFrame:
             row("fact_minus_source", no_detail, F.col("all_net") - F.col("source"), scalars),
         ]
     )
-
-
-def _verdict_row(name: str, kind: str, test_type: str, violations: Column) -> Column:
-    return F.struct(
-        F.lit(name).alias("check_name"),
-        F.lit(kind).alias("kind"),
-        F.lit(test_type).alias("test_type"),
-        violations.cast("bigint").alias("violations"),
-    )
-
-
-def counted(name: str, kind: str, test_type: str, violations: DataFrame) -> DataFrame:
-    """One verdict row: how many rows a check returned."""
-    total = violations.agg(F.count(F.lit(1)).alias("n"))
-    return total.select(F.explode(F.array(_verdict_row(name, kind, test_type, F.col("n")))).alias("v")).select("v.*")
-
-
-def failed(name: str, kind: str, test_type: str, spark) -> DataFrame:
-    """A verdict row for a check that could not run: no count, status 'fail'."""
-    return spark.range(1).select(
-        F.explode(F.array(_verdict_row(name, kind, test_type, F.lit(None)))).alias("v")
-    ).select("v.*")
-
-
-def key_checks(kind: str, table: str, frame: DataFrame, column: str) -> DataFrame:
-    """Uniqueness and not-null verdicts of one column from a single grouping.
-
-    Grouping by the column gives each value's row count: values held by two or
-    more rows break uniqueness (NULL ignored), and the NULL group's count is
-    the not-null violations.
-    """
-    groups = frame.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    totals = groups.agg(
-        F.count_if(F.col(column).isNotNull() & (F.col("n") > 1)).alias("dup"),
-        F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("n"))), F.lit(0)).alias("nul"),
-    )
-    rows = F.array(
-        _verdict_row(f"unique_{table}_{column}", kind, "unique", F.col("dup")),
-        _verdict_row(f"not_null_{table}_{column}", kind, "not_null", F.col("nul")),
-    )
-    return totals.select(F.explode(rows).alias("v")).select("v.*")
-
-
-def suite(wh: Warehouse) -> list[DataFrame]:
-    """Every check's verdict rows: (check_name, kind, test_type, violations).
-
-    Kinds: 'source' checks on the raw tables, 'staging' on staging models,
-    'star' on dimensions, facts and marts, 'singular' for cross-model checks.
-    A unique and a not-null check on the same column share one grouping, and
-    the row checks of one table (not-null, accepted values, positive values)
-    share one aggregation over it.
-    """
-    s = wh.sources
-    out: list[DataFrame] = []
-    # Row checks on one frame, fused into one aggregation over it at the end.
-    row_checks: dict[int, tuple[DataFrame, list[tuple[str, str, str, Column]]]] = {}
-
-    def add(kind: str, test_type: str, name: str, violations: DataFrame) -> None:
-        try:
-            out.append(counted(name, kind, test_type, violations))
-        except AnalysisException:
-            # A check that cannot even be planned counts as failed.
-            out.append(failed(name, kind, test_type, wh.spark))
-
-    def add_row(kind: str, test_type: str, name: str, frame: DataFrame, count: Column) -> None:
-        row_checks.setdefault(id(frame), (frame, []))[1].append((name, kind, test_type, count))
-
-    def not_null(kind: str, table: str, frame: DataFrame, column: str) -> None:
-        add_row(kind, "not_null", f"not_null_{table}_{column}", frame, F.count_if(F.col(column).isNull()))
-
-    def accepted(kind: str, table: str, frame: DataFrame, column: str, values: list[str]) -> None:
-        bad = F.when(F.col(column).isNotNull() & ~F.col(column).isin(*values), F.col(column))
-        add_row(kind, "accepted_values", f"accepted_values_{table}_{column}", frame, F.count_distinct(bad))
-
-    def positive(kind: str, table: str, frame: DataFrame, column: str) -> None:
-        bad = F.coalesce(F.col(column) <= 0, F.lit(True))
-        add_row(kind, "positive_value", f"positive_value_{table}_{column}", frame, F.count_if(bad))
-
-    def uniq_nn(kind: str, table: str, frame: DataFrame, column: str) -> None:
-        out.append(key_checks(kind, table, frame, column))
-
-    # sources
-    uniq_nn("source", "users", s.users, "user_id")
-    uniq_nn("source", "users", s.users, "email")
-    uniq_nn("source", "merchants", s.merchants, "merchant_id")
-    uniq_nn("source", "products", s.products, "product_id")
-    not_null("source", "products", s.products, "merchant_id")
-    add("source", "relationships", "relationships_products_merchant_id",
-        checks.relationships(s.products, "merchant_id", s.merchants, "merchant_id"))
-    uniq_nn("source", "carts", s.carts, "cart_id")
-    uniq_nn("source", "shop_orders", s.shop_orders, "order_id")
-    not_null("source", "shop_orders", s.shop_orders, "user_id")
-    add("source", "relationships", "relationships_shop_orders_user_id",
-        checks.relationships(s.shop_orders, "user_id", s.users, "user_id"))
-    uniq_nn("source", "payments", s.payments, "txn_id")
-    add("source", "unique", "unique_payments_psp_ref", checks.unique(s.payments, "psp_ref"))
-
-    # staging
-    uniq_nn("staging", "stg_users", wh.stg_users, "user_id")
-    not_null("staging", "stg_users", wh.stg_users, "user_country")
-    uniq_nn("staging", "stg_merchants", wh.stg_merchants, "merchant_id")
-    not_null("staging", "stg_merchants", wh.stg_merchants, "merchant_tier")
-    for model, column, values in ACCEPTED_VALUES:
-        kind = "star" if model.startswith("dim_") else "staging"
-        accepted(kind, model, wh.model(model), column, values)
-    uniq_nn("staging", "stg_products", wh.stg_products, "product_id")
-    positive("staging", "stg_products", wh.stg_products, "list_price")
-    uniq_nn("staging", "stg_carts", wh.stg_carts, "cart_id")
-    add("staging", "unique_combination", "unique_combination_stg_cart_items_cart_id_product_id",
-        checks.unique_combination(wh.stg_cart_items, ["cart_id", "product_id"]))
-    positive("staging", "stg_cart_items", wh.stg_cart_items, "quantity")
-    uniq_nn("staging", "stg_orders", wh.stg_orders, "order_id")
-    not_null("staging", "stg_orders", wh.stg_orders, "ordered_at")
-    add("staging", "unique_combination", "unique_combination_stg_order_items_order_id_line_no",
-        checks.unique_combination(wh.stg_order_items, ["order_id", "line_no"]))
-    positive("staging", "stg_order_items", wh.stg_order_items, "quantity")
-    add("staging", "relationships", "relationships_stg_order_items_order_id",
-        checks.relationships(wh.stg_order_items, "order_id", wh.stg_orders, "order_id"))
-    uniq_nn("staging", "stg_transactions", wh.stg_transactions, "txn_id")
-
-    # star schema and marts
-    uniq_nn("star", "dim_dates", wh.dim_dates, "date_key")
-    uniq_nn("star", "dim_dates", wh.dim_dates, "date_day")
-    uniq_nn("star", "dim_time_of_day", wh.dim_time_of_day, "time_key")
-    accepted("star", "dim_time_of_day", wh.dim_time_of_day, "daypart",
-             ["overnight", "morning", "lunch", "afternoon", "evening", "late"])
-    uniq_nn("star", "dim_users", wh.dim_users, "user_sk")
-    uniq_nn("star", "dim_users", wh.dim_users, "user_id")
-    accepted("star", "dim_users", wh.dim_users, "tenure_bucket", ["new", "3-12m", "1y+"])
-    uniq_nn("star", "dim_merchants", wh.dim_merchants, "merchant_sk")
-    uniq_nn("star", "dim_merchants", wh.dim_merchants, "merchant_id")
-    not_null("star", "dim_merchants", wh.dim_merchants, "commission_pct")
-    uniq_nn("star", "dim_products", wh.dim_products, "product_sk")
-    uniq_nn("star", "dim_products", wh.dim_products, "product_id")
-    accepted("star", "dim_products", wh.dim_products, "price_tier", ["budget", "mid", "premium"])
-    uniq_nn("star", "dim_payment_methods", wh.dim_payment_methods, "payment_method_sk")
-    fact = wh.fct_order_items
-    add("star", "unique_combination", "unique_combination_fct_order_items_order_id_line_no",
-        checks.unique_combination(fact, ["order_id", "line_no"]))
-    uniq_nn("star", "fct_order_items", fact, "order_item_sk")
-    not_null("star", "fct_order_items", fact, "date_key")
-    add("star", "relationships", "relationships_fct_order_items_date_key",
-        checks.relationships(fact.filter(F.col("date_key") != UNKNOWN_KEY), "date_key", wh.dim_dates, "date_key"))
-    add("star", "relationships", "relationships_fct_order_items_merchant_sk",
-        checks.relationships(fact.filter(F.col("merchant_sk") != UNKNOWN_KEY), "merchant_sk",
-                             wh.dim_merchants, "merchant_sk"))
-    add("star", "relationships", "relationships_fct_order_items_product_sk",
-        checks.relationships(fact.filter(F.col("product_sk") != UNKNOWN_KEY), "product_sk",
-                             wh.dim_products, "product_sk"))
-    add("star", "relationships", "relationships_fct_order_items_user_sk",
-        checks.relationships(fact.filter(F.col("user_sk") != UNKNOWN_KEY), "user_sk", wh.dim_users, "user_sk"))
-    not_null("star", "fct_order_items", fact, "net_amount")
-    positive("star", "fct_order_items", fact, "units")
-    txn = wh.fct_transactions
-    uniq_nn("star", "fct_transactions", txn, "txn_sk")
-    uniq_nn("star", "fct_transactions", txn, "txn_id")
-    add("star", "relationships", "relationships_fct_transactions_payment_method_sk",
-        checks.relationships(txn.filter(F.col("payment_method_sk") != UNKNOWN_KEY), "payment_method_sk",
-                             wh.dim_payment_methods, "payment_method_sk"))
-    not_null("star", "fct_transactions", txn, "decline_reason")
-    carts = wh.fct_carts
-    uniq_nn("star", "fct_carts", carts, "cart_sk")
-    uniq_nn("star", "fct_carts", carts, "cart_id")
-    add("star", "relationships", "relationships_fct_carts_merchant_sk",
-        checks.relationships(carts.filter(F.col("merchant_sk") != UNKNOWN_KEY), "merchant_sk",
-                             wh.dim_merchants, "merchant_sk"))
-    mart = wh.mart_merchant_daily
-    add("star", "unique_combination", "unique_combination_mart_merchant_daily_activity_date_merchant_id",
-        checks.unique_combination(mart, ["activity_date", "merchant_id"]))
-    not_null("star", "mart_merchant_daily", mart, "net_revenue")
-    uniq_nn("star", "mart_funnel_daily", wh.mart_funnel_daily, "activity_date")
-    add("star", "unique_combination", "unique_combination_mart_hourly_transactions_activity_date_hour_24",
-        checks.unique_combination(wh.mart_hourly_transactions, ["activity_date", "hour_24"]))
-
-    # singular checks across models
-    add("singular", "reconciliation", "assert_star_reconciles_to_source", reconciles_to_source(wh))
-    add("singular", "reconciliation", "assert_mart_agrees_with_fact", mart_agrees_with_fact(wh))
-    add("singular", "row_check", "assert_net_amount_equals_its_parts", net_equals_parts(wh))
-    add("singular", "threshold", "assert_no_fact_rows_lost_to_unknown_members", unknown_member_share(wh))
-    add("singular", "reconciliation", "assert_payments_never_fan_out_revenue", no_fan_out(wh))
-    for frame, fused in row_checks.values():
-        totals = frame.agg(*[count.alias(f"c{i}") for i, (_, _, _, count) in enumerate(fused)])
-        rows = F.array(*[_verdict_row(name, kind, test_type, F.col(f"c{i}"))
-                         for i, (name, kind, test_type, _) in enumerate(fused)])
-        out.append(totals.select(F.explode(rows).alias("v")).select("v.*"))
-    return out
-
-
-def check_report(verdicts: list[DataFrame], warn: set[str] = frozenset()) -> DataFrame:
-    """One row per check: check_name, kind, test_type, violations, severity, status.
-
-    Verdicts are small aggregates; one union evaluates them all in one plan,
-    where shared shuffles are computed once. A check in ``warn`` reports
-    'warn' instead of 'fail'.
-    """
-    report = reduce(lambda a, b: a.unionByName(b), verdicts)
-    severity = F.when(F.col("check_name").isin(*sorted(warn)), "warn").otherwise("error") if warn else F.lit("error")
-    report = report.withColumn("severity", severity)
-    status = (
-        F.when(F.col("violations") == 0, "pass")
-        .when(F.col("violations").isNotNull() & (F.col("severity") == "warn"), "warn")
-        .otherwise("fail")
-    )
-    return report.withColumn("status", status)

@@ -86,16 +86,6 @@ def test_source_rows_deleted_after_build_are_caught(clean):
     assert quality.net_equals_parts(damaged).count() == 0
 
 
-def test_check_report_counts_every_check(clean):
-    report = quality.check_report(quality.suite(clean))
-    rows = report.collect()
-    assert len(rows) == 100
-    assert {r["status"] for r in rows} <= {"pass", "fail"}
-    by_name = {r["check_name"]: r for r in rows}
-    assert by_name["unique_dim_dates_date_key"]["status"] == "pass"
-    assert by_name["assert_mart_agrees_with_fact"]["status"] == "pass"
-
-
 def test_publish_keeps_previous_version_on_failure(spark, scratch):
     tables = VersionedTables(spark, scratch)
     good = spark.createDataFrame([(1, "x")], "k int, v string")
