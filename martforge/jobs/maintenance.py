@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martforge.jobs.warehouse import warehouse
 from martforge.operators import checks
-from martforge.plans import quality, views
+from martforge.plans import quality, returns, views
 from martforge.plans.warehouse import BUILD_ORDER, STAGING_MODELS, Warehouse
 from martforge.session import scratch_path
 from martforge.sources import landing, mutations
@@ -85,7 +85,20 @@ def publish_checked(
     published one.
     """
     version = tables.write_candidate(candidate, name)
-    written = tables.read_version(name, version)
+    return _publish_if_sound(tables, name, version, tables.read_version(name, version), check_builders)
+
+
+def publish_group_checked(tables: VersionedTables, group: str, builders: dict, check_builders: dict) -> DataFrame:
+    """Like :func:`publish_checked` for several tables that readers must see together.
+
+    ``builders`` maps each table to a function from those written before it to its rows. The checks
+    get all written tables by name, and one failure keeps all of them from readers.
+    """
+    version = tables.write_group(builders, group)
+    return _publish_if_sound(tables, group, version, tables.read_group_version(group, version), check_builders)
+
+
+def _publish_if_sound(tables: VersionedTables, name: str, version: str, written: object, check_builders: dict) -> DataFrame:
     rows = [
         checks_count(build(written), check_name) for check_name, build in check_builders.items()
     ]
@@ -93,10 +106,9 @@ def publish_checked(
     passed = all(r["violations"] == 0 for r in report)
     if passed:
         tables.publish(name, version)
-    spark = candidate.sparkSession
     out = [(r["check_name"], r["violations"], "pass" if r["violations"] == 0 else "fail") for r in report]
     out.append(("published", 0, "pass" if passed else "fail"))
-    return spark.createDataFrame(out, "check_name string, violations bigint, status string")
+    return tables.spark.createDataFrame(out, "check_name string, violations bigint, status string")
 
 
 def checks_count(violations: DataFrame, name: str) -> DataFrame:
@@ -120,6 +132,37 @@ def publish_merchant_daily_checked(spark: SparkSession, path: str, target: str |
     return publish_checked(tables, "mart_merchant_daily", wh.mart_merchant_daily, merchant_daily_checks(wh))
 
 
+def returns_checks(wh: Warehouse) -> dict:
+    """Keys of the refund fact and the returns mart, and what they refer to."""
+    return {
+        "refund_key_unique": lambda t: checks.unique(t["fct_refunds"], "txn_id"),
+        "refund_has_order": lambda t: checks.relationships(t["fct_refunds"], "order_id", wh.stg_orders, "order_id"),
+        "mart_key_unique": lambda t: checks.unique_combination(t["mart_merchant_returns"], ["merchant_id", "order_month"]),
+        "mart_has_merchant": lambda t: checks.relationships(
+            t["mart_merchant_returns"], "merchant_id", wh.stg_merchants, "merchant_id"
+        ),
+    }
+
+
+def build_returns_area(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Returned orders and revenue per merchant and order month, from a refund fact published with it.
+
+    Both tables are written and checked before readers see either. If a check fails, readers keep
+    the version before, and the job stops with the checks that failed.
+    """
+    wh = warehouse(spark, path)
+    tables = VersionedTables(spark, target or scratch_path(spark, "returns"))
+    builders = {
+        "fct_refunds": lambda _: returns.fct_refunds(wh.fct_transactions_for_totals),
+        "mart_merchant_returns": lambda t: returns.mart_merchant_returns(wh.order_lines_enriched, t["fct_refunds"]),
+    }
+    report = publish_group_checked(tables, "returns", builders, returns_checks(wh))
+    failed = [row["check_name"] for row in report.where("status = 'fail'").collect()]
+    if failed:
+        raise ValueError(f"returns are not published: {', '.join(failed)}")
+    return tables.read_group("returns")["mart_merchant_returns"]
+
+
 def validate_and_quarantine_sources(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Split each checked source table into clean and quarantined rows; count breaches per rule.
 
