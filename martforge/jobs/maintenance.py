@@ -56,14 +56,7 @@ def build_star_schema(spark: SparkSession, path: str, target: str | None = None)
         counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(model).alias("model_name"), "row_count"
         ))
-    flat = {
-        "v_sales_line": views.v_sales_line(
-            wh.fct_order_items, wh.dim_dates, wh.dim_time_of_day, wh.dim_merchants, wh.dim_products, wh.dim_users
-        ),
-        "v_payment_attempt": views.v_payment_attempt(
-            wh.fct_transactions, wh.dim_dates, wh.dim_time_of_day, wh.dim_payment_methods, wh.dim_users
-        ),
-        "v_cart": views.v_cart(wh.fct_carts, wh.dim_dates, wh.dim_time_of_day, wh.dim_merchants, wh.dim_users),
+    flat = {name: views.flat_view(wh, name) for name in views.VIEWS} | {
         "v_merchant_day": views.v_merchant_day(wh.mart_merchant_daily),
         "v_hour_of_day": views.v_hour_of_day(wh.mart_hourly_transactions),
     }

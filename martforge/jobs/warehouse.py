@@ -166,38 +166,19 @@ def mart_payment_health_daily(spark: SparkSession, path: str) -> DataFrame:
 
 
 # flat views
-def _views(wh: Warehouse) -> dict[str, DataFrame]:
-    return {
-        "v_sales_line": views.v_sales_line(
-            wh.fct_order_items,
-            wh.dim_dates,
-            wh.dim_time_of_day,
-            wh.dim_merchants,
-            wh.dim_products,
-            wh.dim_users,
-        ),
-        "v_payment_attempt": views.v_payment_attempt(
-            wh.fct_transactions, wh.dim_dates, wh.dim_time_of_day, wh.dim_payment_methods, wh.dim_users
-        ),
-        "v_cart": views.v_cart(
-            wh.fct_carts, wh.dim_dates, wh.dim_time_of_day, wh.dim_merchants, wh.dim_users
-        ),
-    }
-
-
 def v_sales_line(spark: SparkSession, path: str) -> DataFrame:
     """Flat view of order lines with their dimension attributes."""
-    return _views(warehouse(spark, path))["v_sales_line"]
+    return views.flat_view(warehouse(spark, path), "v_sales_line")
 
 
 def v_payment_attempt(spark: SparkSession, path: str) -> DataFrame:
     """Flat view of payment attempts with their dimension attributes."""
-    return _views(warehouse(spark, path))["v_payment_attempt"]
+    return views.flat_view(warehouse(spark, path), "v_payment_attempt")
 
 
 def v_cart(spark: SparkSession, path: str) -> DataFrame:
     """Flat view of carts with dominant merchant and channel."""
-    return _views(warehouse(spark, path))["v_cart"]
+    return views.flat_view(warehouse(spark, path), "v_cart")
 
 
 def v_merchant_day(spark: SparkSession, path: str) -> DataFrame:
@@ -216,38 +197,38 @@ SALES_METRICS = ["net_revenue", "gross_revenue", "orders", "aov", "units", "marg
 
 def sales_metrics_by_merchant(spark: SparkSession, path: str) -> DataFrame:
     """The seven sales metrics per merchant."""
-    v = _views(warehouse(spark, path))
-    return metrics.metrics(v, SALES_METRICS, by=["merchant_id", "merchant_name"])
+    wh = warehouse(spark, path)
+    return metrics.metrics(wh, SALES_METRICS, by=["merchant_id", "merchant_name"])
 
 
 def sales_metrics_daily(spark: SparkSession, path: str) -> DataFrame:
     """The seven sales metrics per day."""
-    v = _views(warehouse(spark, path))
-    return metrics.metrics(v, SALES_METRICS, by=["activity_date"])
+    wh = warehouse(spark, path)
+    return metrics.metrics(wh, SALES_METRICS, by=["activity_date"])
 
 
 def payment_metrics_by_method(spark: SparkSession, path: str) -> DataFrame:
     """Decline rate, approval rate and settled amount per method family."""
-    v = _views(warehouse(spark, path))
+    wh = warehouse(spark, path)
     return metrics.metrics(
-        v, ["attempts", "decline_rate", "approval_rate", "settled_amount"], by=["method_family"]
+        wh, ["attempts", "decline_rate", "approval_rate", "settled_amount"], by=["method_family"]
     )
 
 
 def cart_metrics_by_channel(spark: SparkSession, path: str) -> DataFrame:
     """Cart conversion and abandoned value per acquisition channel."""
-    v = _views(warehouse(spark, path))
+    wh = warehouse(spark, path)
     out = metrics.metrics(
-        v, ["carts", "cart_conversion_rate", "abandoned_value"], by=["acquisition_channel"]
+        wh, ["carts", "cart_conversion_rate", "abandoned_value"], by=["acquisition_channel"]
     )
     return out
 
 
 def metrics_daily_combined(spark: SparkSession, path: str) -> DataFrame:
     """Sales, payment and cart metrics side by side per day."""
-    v = _views(warehouse(spark, path))
+    wh = warehouse(spark, path)
     return metrics.metrics(
-        v,
+        wh,
         [
             "net_revenue",
             "orders",
@@ -374,7 +355,7 @@ def payment_recovery_by_method(spark: SparkSession, path: str) -> DataFrame:
 
 def cart_abandonment_by_merchant(spark: SparkSession, path: str) -> DataFrame:
     """Abandoned carts and their list value per dominant merchant."""
-    return analyses.cart_abandonment_by_merchant(_views(warehouse(spark, path))["v_cart"])
+    return analyses.cart_abandonment_by_merchant(views.flat_view(warehouse(spark, path), "v_cart"))
 
 
 def reconcile_orders_to_payments(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ splits hot keys of the fact side, so nothing here forces a strategy.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,9 +25,12 @@ def lookup_key(
     key: str,
     alias: str | None = None,
     current_only: bool = False,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
     """Attach ``dim.key`` to each fact row by business key without dropping rows.
 
+    ``columns`` come along from the same join, NULL where there is no match.
+
     A fact row with no matching dimension row gets the unknown key '-1'. The
     dimension must be unique on ``on`` (restricted to current versions when
     ``current_only``), so the join never multiplies fact rows.
@@ -34,7 +38,7 @@ def lookup_key(
     cols = [on] if isinstance(on, str) else list(on)
     side = dim.filter(F.col("is_current")) if current_only else dim
     out_name = alias or key
-    side = side.select(*cols, F.col(key).alias(out_name))
+    side = side.select(*cols, F.col(key).alias(out_name), *columns)
     return fact.join(side, cols, "left").withColumn(
         out_name, F.coalesce(F.col(out_name), F.lit(UNKNOWN_KEY))
     )

@@ -8,21 +8,35 @@ user lookup runs on order or cart headers, never on the much larger line table.
 A dimension given as None is not looked up, and the fact has no key column for
 it. Totals by day, hour or merchant are built that way: Spark can't drop a left
 join by itself when nobody reads the key.
+
+``attributes`` name dimension columns per key that the fact brings along from
+the same lookups, for views that would otherwise join the dimension again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions.columns import UNKNOWN_KEY, seconds_between, surrogate_key
+from martforge.functions.columns import UNKNOWN_KEY, method_family, method_label, seconds_between, surrogate_key
 from martforge.operators.lookups import lookup_key
 from martforge.plans.dimensions import DEFAULT_CALENDAR, Calendar, payment_method_key
 from martforge.plans.intermediate import enrich_lines
 
 
-def _with_key(rows: DataFrame, dim: DataFrame | None, on: str, key: str) -> DataFrame:
-    return rows if dim is None else lookup_key(rows, dim, on, key)
+Brought = Mapping[str, Sequence[str]]
+NOTHING: Brought = MappingProxyType({})
+
+
+def _with_key(rows: DataFrame, dim: DataFrame | None, on: str, key: str, attributes: Brought) -> DataFrame:
+    return rows if dim is None else lookup_key(rows, dim, on, key, columns=[c for c in attributes.get(key, ()) if c != on])
+
+
+def _brought(attributes: Brought, besides: Sequence[str] = ()) -> list[str]:
+    return [c for columns in attributes.values() for c in columns if c not in besides]
 
 
 def _known(flag: str, key) -> F.Column:
@@ -38,6 +52,7 @@ def order_line_fact(
     dim_products: DataFrame | None,
     calendar: Calendar = DEFAULT_CALENDAR,
     keep_orphans: bool = False,
+    attributes: Brought = NOTHING,
 ) -> DataFrame:
     """The order-line fact plus the order time and merchant id, for partitioning and dating.
 
@@ -45,11 +60,12 @@ def order_line_fact(
     key '-1', unit cost 0 and commission rate 0.
     """
     orders = stg_orders.select("order_id", "user_id", "ordered_at", "is_settled")
-    orders = _with_key(orders, dim_users, "user_id", "user_sk")
+    orders = _with_key(orders, dim_users, "user_id", "user_sk", attributes)
     products = stg_products.select("product_id", "unit_cost")
-    products = _with_key(products, dim_products, "product_id", "product_sk")
+    products = _with_key(products, dim_products, "product_id", "product_sk", attributes)
+    of_merchant = [c for c in attributes.get("merchant_sk", ()) if c != "merchant_id"]
     merchants = stg_merchants.select(
-        "merchant_id", "commission_pct", F.lit(True).alias("_has_merchant")
+        "merchant_id", "commission_pct", F.lit(True).alias("_has_merchant"), *of_merchant
     )
     lines = enrich_lines(stg_order_items, orders, products, merchants, keep_orphans)
     order_date = F.to_date("ordered_at")
@@ -73,6 +89,7 @@ def order_line_fact(
         "is_settled",
         "ordered_at",
         "merchant_id",
+        *_brought(attributes, besides=["merchant_id"]),
     )
     return keyed
 
@@ -127,14 +144,16 @@ def fct_transactions(
     stg_orders: DataFrame,
     dim_users: DataFrame | None,
     calendar: Calendar = DEFAULT_CALENDAR,
+    attributes: Brought = NOTHING,
 ) -> DataFrame:
     """One row per payment attempt of an existing order, dated by the attempt.
 
     The method key is the hash of the method: dim_payment_methods is built from
     the same attempts, so every non-NULL method has a row there.
     """
-    orders = _with_key(stg_orders.select("order_id", "user_id"), dim_users, "user_id", "user_sk")
+    orders = _with_key(stg_orders.select("order_id", "user_id"), dim_users, "user_id", "user_sk", attributes)
     txns = stg_transactions.join(orders.drop("user_id"), "order_id", "inner")
+    txns = txns.withColumns({"method_label": method_label("payment_method"), "method_family": method_family("payment_method")})
     attempt_date = F.to_date("attempted_at")
     return txns.select(
         surrogate_key("txn_id").alias("txn_sk"),
@@ -151,6 +170,7 @@ def fct_transactions(
         "is_declined",
         "is_refund",
         "decline_reason",
+        *_brought(attributes),
     )
 
 
@@ -161,18 +181,20 @@ def fct_carts(
     dim_users: DataFrame | None,
     dim_merchants: DataFrame | None,
     calendar: Calendar = DEFAULT_CALENDAR,
+    attributes: Brought = NOTHING,
 ) -> DataFrame:
     """One row per non-empty cart and order (one row with no order if none)."""
     orders = stg_orders.filter(F.col("cart_id").isNotNull()).select(
         "cart_id", "order_id", "ordered_at"
     )
     carts = stg_carts.select("cart_id", "user_id", "created_at").join(contents, "cart_id", "inner")
-    carts = _with_key(carts, dim_users, "user_id", "user_sk")
+    carts = _with_key(carts, dim_users, "user_id", "user_sk", attributes)
     carts = _with_key(
         carts.withColumnRenamed("dominant_merchant_id", "merchant_id"),
         dim_merchants,
         "merchant_id",
         "merchant_sk",
+        attributes,
     )
     joined = carts.join(orders, "cart_id", "left")
     converted = F.col("order_id").isNotNull()
@@ -195,4 +217,5 @@ def fct_carts(
         .otherwise(F.col("cart_value"))
         .alias("abandoned_value"),
         F.when(converted, minutes).alias("minutes_to_order"),
+        *_brought(attributes),
     )

@@ -2,144 +2,122 @@
 
 Every fact row appears exactly once. A '-1' key meets the dimension's unknown
 member, whose text is 'unknown', text ids 'UNK', and other attributes NULL.
+
+A view knows which dimension supplies which column, and joins only those that a
+query asks for. A fact that is still to be built brings the attributes along
+from the joins that resolve its keys, so no dimension is joined twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from martforge.functions.columns import round_money
+from martforge.functions.columns import UNKNOWN_KEY, round_money
 from martforge.operators.lookups import with_unknown_member
-
-
-def _dim(dim: DataFrame, key: str, cols: list[str], text_ids: tuple[str, ...] = ()) -> DataFrame:
-    return with_unknown_member(dim.select(key, *cols), key, text_ids=text_ids, policy="null")
-
-
-def _bounded(dim: DataFrame) -> DataFrame:
-    # Calendar days and the 24 hours: bounded by construction, so broadcast.
-    return F.broadcast(dim)
-
-
-def v_sales_line(
-    fct_order_items: DataFrame,
-    dim_dates: DataFrame,
-    dim_time_of_day: DataFrame,
-    dim_merchants: DataFrame,
-    dim_products: DataFrame,
-    dim_users: DataFrame,
-) -> DataFrame:
-    dates = _bounded(_dim(dim_dates, "date_key", ["date_day"]))
-    hours = _bounded(dim_time_of_day.select("time_key", "hour_24", "daypart"))
-    merchants = _dim(
-        dim_merchants, "merchant_sk", ["merchant_id", "merchant_name", "merchant_tier"], ("merchant_id",)
-    )
-    products = _dim(dim_products, "product_sk", ["product_id", "product_category", "price_tier"])
-    users = _dim(dim_users, "user_sk", ["user_country", "acquisition_channel"])
-    joined = (
-        fct_order_items.join(dates, "date_key", "left")
-        .join(hours, "time_key", "left")
-        .join(merchants, "merchant_sk", "left")
-        .join(products, "product_sk", "left")
-        .join(users, "user_sk", "left")
-    )
-    return joined.select(
-        "order_id",
-        "line_no",
-        F.col("date_day").alias("activity_date"),
-        "hour_24",
-        "daypart",
-        "merchant_id",
-        "merchant_name",
-        "merchant_tier",
-        "product_id",
-        "product_category",
-        "price_tier",
-        "user_country",
-        "acquisition_channel",
-        "units",
-        F.col("gross_amount").alias("gross_revenue"),
-        F.col("discount_amount").alias("discount"),
-        F.col("net_amount").alias("net_revenue"),
-        F.col("commission_amount").alias("commission"),
-        F.col("margin_amount").alias("margin"),
-        F.col("is_settled").alias("is_paid"),
-    )
-
-
-def v_payment_attempt(
-    fct_transactions: DataFrame,
-    dim_dates: DataFrame,
-    dim_time_of_day: DataFrame,
-    dim_payment_methods: DataFrame,
-    dim_users: DataFrame,
-) -> DataFrame:
-    dates = _bounded(_dim(dim_dates, "date_key", ["date_day"]))
-    hours = _bounded(dim_time_of_day.select("time_key", "hour_24", "daypart"))
-    methods = _dim(
-        dim_payment_methods, "payment_method_sk", ["payment_method", "method_label", "method_family"]
-    )
-    users = _dim(dim_users, "user_sk", ["user_country", "acquisition_channel"])
-    joined = (
-        fct_transactions.join(dates, "date_key", "left")
-        .join(hours, "time_key", "left")
-        .join(methods, "payment_method_sk", "left")
-        .join(users, "user_sk", "left")
-    )
-    return joined.select(
-        "txn_id",
-        "order_id",
-        F.col("date_day").alias("activity_date"),
-        "hour_24",
-        "daypart",
-        "payment_method",
-        "method_label",
-        "method_family",
-        "user_country",
-        "acquisition_channel",
-        "attempt_amount",
-        "approved_amount",
-        "declined_amount",
-        "is_approved",
-        "is_declined",
-        "is_refund",
-        "decline_reason",
-    )
-
-
-def v_cart(
-    fct_carts: DataFrame,
-    dim_dates: DataFrame,
-    dim_time_of_day: DataFrame,
-    dim_merchants: DataFrame,
-    dim_users: DataFrame,
-) -> DataFrame:
-    dates = _bounded(_dim(dim_dates, "date_key", ["date_day"]))
-    hours = _bounded(dim_time_of_day.select("time_key", "hour_24"))
-    merchants = _dim(dim_merchants, "merchant_sk", ["merchant_id", "merchant_name"], ("merchant_id",))
-    users = _dim(dim_users, "user_sk", ["acquisition_channel"])
-    joined = (
-        fct_carts.join(dates, "date_key", "left")
-        .join(hours, "time_key", "left")
-        .join(merchants, "merchant_sk", "left")
-        .join(users, "user_sk", "left")
-    )
-    return joined.select(
-        "cart_id",
-        "order_id",
-        F.col("date_day").alias("activity_date"),
-        "hour_24",
-        "merchant_id",
-        "merchant_name",
-        "acquisition_channel",
-        "distinct_products",
-        "units",
-        "cart_value",
-        "is_converted",
-        "abandoned_value",
-        "minutes_to_order",
-    )
+from martforge.plans.warehouse import Warehouse
+
+
+class Attributes(NamedTuple):
+    """What a view takes from one dimension, by the fact's key."""
+
+    key: str
+    dim: str
+    columns: tuple[str, ...]
+    bounded: bool = False  # calendar days and the 24 hours, small enough to broadcast at any scale
+
+
+class View(NamedTuple):
+    fact: str
+    attributes: tuple[Attributes, ...]
+    columns: dict[str, str]  # name in the view: name in the fact or dimension
+
+
+TEXT_IDS = ("merchant_id",)
+DAYS = Attributes("date_key", "dim_dates", ("date_day",), bounded=True)
+HOURS = Attributes("time_key", "dim_time_of_day", ("hour_24", "daypart"), bounded=True)
+
+
+def _named(*names: str, **renamed: str) -> dict[str, str]:
+    return {name: name for name in names} | renamed
+
+
+VIEWS = {
+    "v_sales_line": View(
+        "fct_order_items",
+        (
+            DAYS,
+            HOURS,
+            Attributes("merchant_sk", "dim_merchants", ("merchant_id", "merchant_name", "merchant_tier")),
+            Attributes("product_sk", "dim_products", ("product_id", "product_category", "price_tier")),
+            Attributes("user_sk", "dim_users", ("user_country", "acquisition_channel")),
+        ),
+        _named("order_id", "line_no", activity_date="date_day")
+        | _named("hour_24", "daypart", "merchant_id", "merchant_name", "merchant_tier")
+        | _named("product_id", "product_category", "price_tier", "user_country", "acquisition_channel", "units")
+        | _named(gross_revenue="gross_amount", discount="discount_amount", net_revenue="net_amount")
+        | _named(commission="commission_amount", margin="margin_amount", is_paid="is_settled"),
+    ),
+    "v_payment_attempt": View(
+        "fct_transactions",
+        (
+            DAYS,
+            HOURS,
+            Attributes("payment_method_sk", "dim_payment_methods", ("payment_method", "method_label", "method_family")),
+            Attributes("user_sk", "dim_users", ("user_country", "acquisition_channel")),
+        ),
+        _named("txn_id", "order_id", activity_date="date_day")
+        | _named("hour_24", "daypart", "payment_method", "method_label", "method_family")
+        | _named("user_country", "acquisition_channel", "attempt_amount", "approved_amount", "declined_amount")
+        | _named("is_approved", "is_declined", "is_refund", "decline_reason"),
+    ),
+    "v_cart": View(
+        "fct_carts",
+        (
+            DAYS,
+            HOURS,
+            Attributes("merchant_sk", "dim_merchants", ("merchant_id", "merchant_name")),
+            Attributes("user_sk", "dim_users", ("acquisition_channel",)),
+        ),
+        _named("cart_id", "order_id", activity_date="date_day")
+        | _named("hour_24", "merchant_id", "merchant_name", "acquisition_channel", "distinct_products", "units")
+        | _named("cart_value", "is_converted", "abandoned_value", "minutes_to_order"),
+    ),
+}
+
+
+def _unknown_text(fact: DataFrame, key: str, column: str) -> F.Column:
+    """An attribute that came with the fact, with the unknown member's text where the key is unknown."""
+    unknown = None
+    if isinstance(fact.schema[column].dataType, T.StringType):
+        unknown = "UNK" if column in TEXT_IDS else "unknown"
+    return F.when(F.col(key) == UNKNOWN_KEY, F.lit(unknown)).otherwise(F.col(column))
+
+
+def flat_view(wh: Warehouse, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """A flat view with all its columns, or only those asked for."""
+    view = VIEWS[name]
+    wanted = {alias: view.columns[alias] for alias in columns or view.columns}
+    taken = []
+    for found in view.attributes:
+        asked = tuple(c for c in found.columns if c in wanted.values())
+        if asked:
+            taken.append(found._replace(columns=asked))
+    brought = {found.key: found.columns for found in taken if not found.bounded}
+    rows, stored = wh.with_attributes(view.fact, brought)
+    for found in taken:
+        if found.bounded or stored:
+            dim = wh.model(found.dim).select(found.key, *found.columns)
+            if found.key != HOURS.key:  # every hour has a row
+                dim = with_unknown_member(dim, found.key, text_ids=TEXT_IDS, policy="null")
+            rows = rows.join(F.broadcast(dim) if found.bounded else dim, found.key, "left")
+        else:
+            rows = rows.withColumns({c: _unknown_text(rows, found.key, c) for c in found.columns})
+    return rows.select(*[F.col(source).alias(alias) for alias, source in wanted.items()])
 
 
 def v_merchant_day(mart_merchant_daily: DataFrame) -> DataFrame:

@@ -42,6 +42,18 @@ BUILD_ORDER = [
     "mart_funnel_daily",
     "mart_payment_health_daily",
 ]
+# How facts are built: from which models, with which dimensions to look keys up in.
+FACT_BUILDERS = {"fct_order_items": "order_line_fact", "fct_transactions": "fct_transactions", "fct_carts": "fct_carts"}
+FACT_INPUTS = {
+    "fct_order_items": ["stg_order_items", "stg_orders", "stg_products", "stg_merchants"],
+    "fct_transactions": ["stg_transactions", "stg_orders"],
+    "fct_carts": ["stg_carts", "cart_contents", "stg_orders"],
+}
+KEY_DIMENSIONS = {
+    "fct_order_items": {"user_sk": "dim_users", "product_sk": "dim_products"},
+    "fct_transactions": {"user_sk": "dim_users"},
+    "fct_carts": {"user_sk": "dim_users", "merchant_sk": "dim_merchants"},
+}
 STAGING_MODELS = [m for m in BUILD_ORDER if m.startswith("stg_")]
 
 
@@ -88,6 +100,17 @@ class Warehouse:
         """
         return self.model(fact if fact in self._given else f"{fact}_for_totals")
 
+    def with_attributes(self, fact: str, attributes: dict[str, tuple[str, ...]]) -> tuple[DataFrame, bool]:
+        """A fact with dimension columns, by key, and whether it is a stored one that has only the keys.
+
+        A fact yet to be built looks up these keys alone, and brings the columns along.
+        """
+        if fact in self._given:
+            return self.model(fact), True
+        needed = {dim: self.model(dim) if key in attributes else None for key, dim in KEY_DIMENSIONS[fact].items()}
+        stagings = [self.model(name) for name in FACT_INPUTS[fact]]
+        return getattr(facts, FACT_BUILDERS[fact])(*stagings, *needed.values(), self.calendar, attributes=attributes), False
+
     # staging
     def _build_stg_users(self):
         return staging.stg_users(self.sources.users)
