@@ -28,38 +28,24 @@ def downstream_sets(nodes: DataFrame, edges: DataFrame, roots: DataFrame | None
 def node_profile(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per listed node: upstream and downstream counts, leaf flag, checks and depth.
 
-    Counts come from the closure of the graph. Nodes on a cycle (reachable
-    from themselves) and every node below one get no depth; on the rest, a
-    graph without cycles, depth is 1 plus the longest path from any ancestor.
-    Both closures are built by repeated squaring.
+    Counts come from the closure of the graph, depth from its topological levels:
+    1 plus the longest path from any ancestor. Nodes on a cycle and every node
+    below one have none.
     """
     e = graph.distinct_edges(edges)
-    closure = graph.path_closure(e)
-    others = closure.filter(F.col("src") != F.col("dst"))
+    others = graph.path_closure(e).filter(F.col("src") != F.col("dst"))
     downstream = others.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("downstream_count"))
     upstream = others.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("upstream_count"))
-    on_cycle = closure.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("node"))
-    below_cycle = closure.join(on_cycle.withColumnRenamed("node", "src"), "src", "left_semi").select(
-        F.col("dst").alias("node")
-    )
-    tainted = on_cycle.unionByName(below_cycle).distinct()
-    clean_edges = e.join(tainted.withColumnRenamed("node", "src"), "src", "left_anti").join(
-        tainted.withColumnRenamed("node", "dst"), "dst", "left_anti"
-    )
-    longest = graph.path_closure(clean_edges, longest=True)
-    deepest = longest.groupBy(F.col("dst").alias("node")).agg((F.max("length") + 1).alias("depth"))
+    levels = graph.topological_levels(graph.graph_nodes(nodes, e), e).withColumnRenamed("level", "depth")
     has_out = e.select(F.col("src").alias("node")).distinct().withColumn("has_out", F.lit(True))
-    is_tainted = tainted.withColumn("tainted", F.lit(True))
     listed = nodes.select(F.col("node_id").alias("node"), "node_type", "layer", "tests")
     profile = (
         listed.join(upstream, "node", "left")
         .join(downstream, "node", "left")
         .join(has_out, "node", "left")
-        .join(deepest, "node", "left")
-        .join(is_tainted, "node", "left")
+        .join(levels, "node", "left")
     )
     zero = F.lit(0).cast("bigint")
-    depth = F.when(F.col("tainted").isNull(), F.coalesce(F.col("depth"), F.lit(1)))
     return profile.select(
         F.col("node").alias("node_id"),
         "node_type",
@@ -68,7 +54,7 @@ def node_profile(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         F.coalesce("downstream_count", zero).alias("downstream_count"),
         F.col("has_out").isNull().alias("is_leaf"),
         "tests",
-        depth.cast("int").alias("depth"),
+        F.col("depth").cast("int").alias("depth"),
     )
 
 

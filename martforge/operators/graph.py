@@ -4,7 +4,7 @@ Both are iterative joins. The breadth-first search joins the current frontier
 with the edges and drops what is already known, so the work per round follows
 the frontier. The closure squares the known pairs each round, so the number
 of rounds follows the logarithm of the longest path. Each round's result is
-checkpointed to the shared checkpoint folder, which keeps query plans short
+written to the shared checkpoint folder, which keeps query plans short
 however many rounds run and lets a lost executor recompute only one round.
 """
 
@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.session import checkpoint_root
+from martforge.session import written_once
 
 
 def distinct_edges(edges: DataFrame, src: str = "from_node", dst: str = "to_node") -> DataFrame:
@@ -41,15 +41,14 @@ def reachable(edges: DataFrame, roots: DataFrame) -> DataFrame:
     its shortest distance. A root appears as its own node only when it lies
     on a cycle. Cycles end the search because known pairs are dropped.
     """
-    checkpoint_root(edges.sparkSession)
     out_edges = edges.select(F.col("src").alias("node"), "dst")
-    frontier = (
+    first = (
         roots.join(out_edges, roots["root"] == out_edges["node"])
         .select("root", F.col("dst").alias("node"))
         .distinct()
         .withColumn("depth", F.lit(1))
-        .checkpoint(eager=True)
     )
+    frontier = written_once(first, "frontier")
     levels = [frontier]
     rounds = 1
     while not frontier.isEmpty():
@@ -61,34 +60,28 @@ def reachable(edges: DataFrame, roots: DataFrame) -> DataFrame:
             .join(known, ["root", "node"], "left_anti")
             .withColumn("depth", F.lit(rounds + 1))
         )
-        frontier = step.checkpoint(eager=True)
+        frontier = written_once(step, "frontier")
         levels.append(frontier)
         rounds += 1
     return reduce(lambda a, b: a.unionByName(b), levels).withColumn("depth", F.col("depth").cast("int"))
 
 
-def path_closure(edges: DataFrame, longest: bool = False) -> DataFrame:
+def path_closure(edges: DataFrame) -> DataFrame:
     """(src, dst, length) for every pair joined by a path, by repeated squaring.
 
     Each round joins the known pairs with themselves through a middle node and
-    keeps, per pair, the shortest (or with ``longest``, the longest) length.
-    After round i every path of up to 2^i edges has been combined, so the
-    number of rounds grows with the logarithm of the longest path, not the
-    path itself. ``longest`` needs a graph without cycles. Each round is
-    checkpointed; the loop ends when a round changes nothing.
+    keeps the shortest length per pair. After round i every path of up to 2^i
+    edges has been combined, so the number of rounds grows with the logarithm
+    of the longest path, not the path itself. Each round is written once; the
+    loop ends when a round changes nothing.
     """
-    checkpoint_root(edges.sparkSession)
-    pick = F.max if longest else F.min
-    known = edges.select("src", "dst").distinct().withColumn("length", F.lit(1)).checkpoint(eager=True)
+    known = written_once(edges.select("src", "dst").distinct().withColumn("length", F.lit(1)), "closure")
     while True:
         a = known.select(F.col("src"), F.col("dst").alias("mid"), F.col("length").alias("l1"))
         b = known.select(F.col("src").alias("mid"), F.col("dst"), F.col("length").alias("l2"))
         through = a.join(b, "mid").select("src", "dst", (F.col("l1") + F.col("l2")).alias("length"))
-        merged = (
-            known.unionByName(through)
-            .groupBy("src", "dst")
-            .agg(pick("length").alias("length"))
-            .checkpoint(eager=True)
+        merged = written_once(
+            known.unionByName(through).groupBy("src", "dst").agg(F.min("length").alias("length")), "closure"
         )
         changed = merged.join(known.withColumnRenamed("length", "before"), ["src", "dst"], "left").filter(
             F.col("before").isNull() | (F.col("length") != F.col("before"))
@@ -96,3 +89,26 @@ def path_closure(edges: DataFrame, longest: bool = False) -> DataFrame:
         known = merged
         if changed.isEmpty():
             return known
+
+
+def topological_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, level) for every node that no cycle leads to: 1 plus the longest path that ends there.
+
+    ``nodes`` has one column ``node``, ``edges`` distinct (src, dst). Each round takes the nodes
+    whose parents are all taken, so one count per node is carried, however many paths there are.
+    Nodes on or below a cycle keep waiting and get no level.
+    """
+    parents = edges.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("waiting"))
+    left = nodes.join(parents, "node", "left").select("node", F.coalesce("waiting", F.lit(0)).alias("waiting"))
+    left, taken = written_once(left, "levels"), []
+    while True:
+        ready = left.where("waiting = 0").select("node")
+        if ready.isEmpty():
+            break
+        taken.append(ready.withColumn("level", F.lit(len(taken) + 1)))
+        freed = edges.join(ready.withColumnRenamed("node", "src"), "src", "left_semi").groupBy(F.col("dst").alias("node")).agg(
+            F.count(F.lit(1)).alias("freed")
+        )
+        rest = left.where("waiting > 0").join(freed, "node", "left")
+        left = written_once(rest.select("node", (F.col("waiting") - F.coalesce("freed", F.lit(0))).alias("waiting")), "levels")
+    return reduce(lambda a, b: a.unionByName(b), taken, nodes.limit(0).withColumn("level", F.lit(0)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every warehouse session should carry, whatever the cluster size.
 RECOMMENDED_CONF = {
@@ -92,3 +92,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(frame: DataFrame, label: str) -> DataFrame:
+    """Write rows to the shared checkpoint folder and read them back.
+
+    Like a checkpoint, this survives lost executors and cuts the plan, but the rows are computed
+    once and later joins know their size.
+    """
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
