@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martforge.jobs.warehouse import warehouse
 from martforge.operators import checks
 from martforge.plans import quality, suite
+from martforge.session import written_once
 
 
 def check_not_null(spark: SparkSession, path: str) -> DataFrame:
@@ -75,8 +76,9 @@ def check_constraints(spark: SparkSession, path: str) -> DataFrame:
 
 
 def damage_profile(spark: SparkSession, path: str) -> DataFrame:
-    """Six diagnostics of where revenue was damaged."""
-    return quality.damage_profile(warehouse(spark, path))
+    """Six diagnostics of where revenue was damaged, read from a fact written once."""
+    wh = warehouse(spark, path)
+    return quality.damage_profile(wh.use(fct_order_items=written_once(wh.fct_order_items, "fact")))
 
 
 # Models that many checks read, written once before the suite runs; the marts are built from the facts.

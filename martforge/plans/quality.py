@@ -207,18 +207,12 @@ def source_rules() -> dict[str, tuple[str, Column]]:
 
 
 def damage_profile(wh: Warehouse) -> DataFrame:
-    """Six diagnostics of where revenue was damaged, as (diagnostic, detail, value)."""
-    fact = wh.fct_order_items
-    money = "decimal(18,2)"
+    """Six diagnostics of where revenue was damaged, as (diagnostic, detail, value).
 
-    def row(name: str, detail: Column, value: Column, source: DataFrame) -> DataFrame:
-        return source.select(
-            F.lit(name).alias("diagnostic"),
-            detail.cast("string").alias("detail"),
-            value.cast(money).alias("value"),
-        )
-
-    no_detail = F.lit(None).cast("string")
+    The totals form one row, from which the diagnostics are listed, so each is
+    computed once. The fact is read several times: give the warehouse a stored one.
+    """
+    fact = wh.fct_order_items
     totals = fact.agg(
         F.coalesce(F.sum(F.when(F.col("is_settled"), F.col("net_amount"))), F.lit(0)).alias("settled"),
         F.count_if(F.col("net_amount").isNull()).alias("null_net"),
@@ -247,13 +241,17 @@ def damage_profile(wh: Warehouse) -> DataFrame:
     )
     # One-row totals side by side.
     scalars = totals.crossJoin(orphans).crossJoin(mart_total).crossJoin(source_total)
-    return union_all(
-        [
-            row("total_revenue", no_detail, F.col("settled"), scalars),
-            row("null_net_amount", no_detail, F.col("null_net"), scalars),
-            row("orphan_merchant_rows", no_detail, F.col("n"), scalars),
-            row("rows_per_price_tier", F.col("price_tier"), F.col("n"), tier_rows),
-            row("mart_minus_fact", no_detail, F.col("mart") - F.col("settled"), scalars),
-            row("fact_minus_source", no_detail, F.col("all_net") - F.col("source"), scalars),
-        ]
+    values = {
+        "total_revenue": F.col("settled"),
+        "null_net_amount": F.col("null_net"),
+        "orphan_merchant_rows": F.col("n"),
+        "mart_minus_fact": F.col("mart") - F.col("settled"),
+        "fact_minus_source": F.col("all_net") - F.col("source"),
+    }
+    money = "decimal(18,2)"
+    listed = F.array(*[F.struct(F.lit(name).alias("diagnostic"), value.cast(money).alias("value")) for name, value in values.items()])
+    whole = scalars.select(F.explode(listed).alias("found")).select(
+        "found.diagnostic", F.lit(None).cast("string").alias("detail"), "found.value"
     )
+    tiered = tier_rows.select(F.lit("rows_per_price_tier").alias("diagnostic"), F.col("price_tier").alias("detail"), F.col("n").cast(money).alias("value"))
+    return whole.unionByName(tiered)
