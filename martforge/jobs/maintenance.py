@@ -19,13 +19,21 @@ from martforge.plans import quality, returns, views
 from martforge.plans.warehouse import BUILD_ORDER, STAGING_MODELS, Warehouse
 from martforge.session import scratch_path
 from martforge.sources import landing, mutations
-from martforge.sources.landing import SourceTables, union_all
+from martforge.sources.landing import SourceTables, table_path, union_all
 from martforge.sources.publish import VersionedTables
 
 
 def land_sources(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
-    """Land all eleven raw tables under their declared schemas and profile them."""
-    return landing.land_sources(spark, path, target or scratch_path(spark, "landed"))
+    """Land all eleven raw tables under their declared schemas and profile them.
+
+    Every run is a full refresh: it lands a new version, which readers get once it is complete.
+    ``SourceTables(spark, VersionedTables(spark, target).published_path("sources"))`` reads it.
+    """
+    tables = VersionedTables(spark, target or scratch_path(spark, "landed"))
+    version = tables.new_version_id()
+    profile = landing.land_sources(spark, path, tables.version_path("sources", version))
+    tables.publish("sources", version)
+    return profile
 
 
 def build_star_schema(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
@@ -159,12 +167,13 @@ def build_returns_area(spark: SparkSession, path: str, target: str | None = None
 def validate_and_quarantine_sources(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Split each checked source table into clean and quarantined rows; count breaches per rule.
 
-    Each table is tagged with the rules its rows break in one pass and written
-    once, partitioned by ``split``: ``split=clean`` is the clean copy and
-    ``split=quarantine`` holds the breaking rows with the names of the rules
-    they break. Clean plus quarantined rows equal the input rows.
+    Every run writes a new version of the folders ``clean`` and ``quarantine``, published when
+    complete. The clean copies are raw tables like those they come from; quarantined rows carry
+    the names of the rules they break. Clean plus quarantined rows equal the input rows.
     """
-    target = (target or scratch_path(spark, "validated")).rstrip("/")
+    tables = VersionedTables(spark, target or scratch_path(spark, "validated"))
+    version = tables.new_version_id()
+    location = tables.version_path("validated", version)
     src = SourceTables(spark, path)
     rules = quality.source_rules()
     by_table: dict[str, dict] = {}
@@ -172,14 +181,12 @@ def validate_and_quarantine_sources(spark: SparkSession, path: str, target: str
         by_table.setdefault(table, {})[rule_name] = predicate
     counts = []
     for table, table_rules in by_table.items():
-        tagged = src.table(table).withColumn("broken_rules", checks.broken_rules(table_rules))
-        split = F.when(F.size("broken_rules") > 0, "quarantine").otherwise("clean")
-        out = f"{target}/{table}"
-        tagged = tagged.withColumn("split", split).hint("rebalance", "split")
-        tagged.write.mode("errorifexists").partitionBy("split").parquet(out)
-        written = spark.read.parquet(out)
+        rows = src.table(table).withColumn("broken_rules", checks.broken_rules(table_rules))
+        landing.write_table(rows.where(F.size("broken_rules") == 0).drop("broken_rules"), table_path(f"{location}/clean", table))
+        quarantine = table_path(f"{location}/quarantine", table)
+        landing.write_table(rows.where(F.size("broken_rules") > 0), quarantine)
         per_rule = (
-            written.filter(F.col("split") == "quarantine")
+            spark.read.parquet(quarantine)
             .select(F.explode("broken_rules").alias("rule_name"))
             .groupBy("rule_name")
             .agg(F.count(F.lit(1)).alias("violating_rows"))
@@ -192,6 +199,7 @@ def validate_and_quarantine_sources(spark: SparkSession, path: str, target: str
                 F.coalesce("violating_rows", F.lit(0)).cast("bigint").alias("violating_rows"),
             )
         )
+    tables.publish("validated", version)
     return union_all(counts)
 
 
@@ -230,21 +238,20 @@ def purge_orphan_payments(spark: SparkSession, path: str, target: str | None = N
     return spark.read.parquet(target)
 
 
-def write_fact_partitioned(fact_with_time: DataFrame, target: str) -> DataFrame:
+def write_fact_partitioned(fact_with_time: DataFrame, tables: VersionedTables, name: str) -> DataFrame:
     """Write the order-line fact partitioned by order month; report rows and net per month."""
     fact = fact_with_time.withColumn("order_month", F.trunc(F.to_date("ordered_at"), "month")).drop(
         "ordered_at", "merchant_id"
     )
     # Few files per month, and a busy month split into pieces of the advisory size.
-    landing.write_table(fact.hint("rebalance", "order_month"), target, partition_by=["order_month"])
-    written = fact.sparkSession.read.parquet(target)
-    return written.groupBy("order_month").agg(
+    tables.write(fact.hint("rebalance", "order_month"), name, partition_by=["order_month"])
+    return tables.read(name).groupBy("order_month").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.sum("net_amount").cast("decimal(18,2)").alias("net_amount"),
     )
 
 
 def write_marts_partitioned(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
-    """Order-line fact written by order month, with rows and net per month."""
-    target = target or scratch_path(spark, "fct-order-items-by-month")
-    return write_fact_partitioned(warehouse(spark, path).order_line_fact, target)
+    """Order-line fact written by order month, with rows and net per month; every run is a full refresh."""
+    tables = VersionedTables(spark, target or scratch_path(spark, "fct-order-items-by-month"))
+    return write_fact_partitioned(warehouse(spark, path).order_line_fact, tables, "fct_order_items")

@@ -4,12 +4,11 @@ Each micro-batch holds only rows the stream has not seen before (the stream
 drops replays with Spark's own deduplication state before this point). The
 batch is written to a ledger folder of its own, ``<root>/ledger/batch_id=N``,
 partitioned by month. Then only the days the batch touched are recomputed
-from the whole ledger, and each touched month of ``<root>/mart`` is rewritten
-as its untouched days plus the recomputed ones (dynamic partition overwrite,
-so other months stay as they are). A replayed batch after a restart rewrites
-its own ledger folder and the same days, so no row is counted twice, and a
-late row just recomputes its own day. Only the list of touched days, bounded
-by the calendar, reaches the driver.
+from the whole ledger and written over those days of ``<root>/mart``, which is
+partitioned by day. Nothing is read from the mart, so a stop during the write
+harms no other day, and the restarted batch writes its days again: no row is
+lost or counted twice, and a late row just recomputes its own day. Only the
+list of touched days, bounded by the calendar, reaches the driver.
 """
 
 from __future__ import annotations
@@ -18,8 +17,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from martforge.session import checkpoint_root
 from martforge.sources.landing import path_exists
 
 MONTH = "activity_month"
@@ -32,14 +31,17 @@ class DailyRefresh:
         root: str,
         to_fact: Callable[[DataFrame], DataFrame],
         aggregate: Callable[[DataFrame], DataFrame],
+        raw_schema: StructType,
         day_col: str = "activity_date",
     ):
         """``to_fact`` turns new raw rows into dated fact rows (with ``day_col``);
-        ``aggregate`` turns all fact rows of some days into the mart rows of those days."""
+        ``aggregate`` turns all fact rows of some days into the mart rows of those days.
+        ``raw_schema`` is that of the raw rows."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.to_fact = to_fact
         self.aggregate = aggregate
+        self.raw_schema = raw_schema
         self.day_col = day_col
 
     @property
@@ -54,7 +56,6 @@ class DailyRefresh:
         return F.trunc(F.col(self.day_col), "month")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        checkpoint_root(self.spark)
         # Rebalance by month: adaptive execution merges small months into few
         # files and splits a hot one into pieces of the advisory size.
         facts = self.to_fact(batch).withColumn(MONTH, self._month()).hint("rebalance", MONTH)
@@ -73,24 +74,17 @@ class DailyRefresh:
             & F.col(self.day_col).isin(days)
         )
         fresh = self.aggregate(ledger.drop("batch_id", MONTH))
-        merged = fresh
-        if path_exists(self.spark, self.mart_path):
-            kept = (
-                self.spark.read.parquet(self.mart_path)
-                .filter(F.col(MONTH).isin(months) & ~F.col(self.day_col).isin(days))
-                .drop(MONTH)
-            )
-            merged = kept.unionByName(fresh)
-        # The merged months are small aggregates; materializing them once
-        # detaches the write from the partitions it replaces.
-        merged = merged.withColumn(MONTH, self._month()).checkpoint(eager=True)
         (
-            merged.hint("rebalance", MONTH)
+            fresh.hint("rebalance", self.day_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
+            .partitionBy(self.day_col)
             .parquet(self.mart_path)
         )
 
     def mart(self) -> DataFrame:
-        return self.spark.read.parquet(self.mart_path).drop(MONTH)
+        """The mart so far; empty while no row has counted."""
+        none = self.aggregate(self.to_fact(self.spark.createDataFrame([], self.raw_schema)))
+        if not path_exists(self.spark, self.mart_path):
+            return none
+        return self.spark.read.schema(none.schema).parquet(self.mart_path).select(*none.columns)

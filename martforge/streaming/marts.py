@@ -78,7 +78,7 @@ def hourly_payments(
             F.count_distinct("order_id").alias("orders_touched"),
         )
 
-    refresh = DailyRefresh(spark, root, to_fact, aggregate)
+    refresh = DailyRefresh(spark, root, to_fact, aggregate, PAYMENTS)
     stream = _read_stream(spark, payments_folder, PAYMENTS, files_per_batch).dropDuplicates(["txn_id"])
     return _start(stream, refresh, checkpoint, available_now), refresh
 
@@ -130,7 +130,7 @@ def merchant_daily(
             round_money(F.sum("margin_amount")).alias("margin"),
         )
 
-    refresh = DailyRefresh(spark, root, to_fact, aggregate)
+    refresh = DailyRefresh(spark, root, to_fact, aggregate, ORDER_ITEMS)
     stream = _read_stream(spark, order_items_folder, ORDER_ITEMS, files_per_batch).dropDuplicates(
         ["order_id", "line_no"]
     )

@@ -147,21 +147,33 @@ def test_text_landing_counts_match_tables(spark, data_root, scratch):
 
 
 def test_partitioned_fact_law(spark, data_root, scratch):
-    out = maintenance.write_marts_partitioned(spark, os.path.join(data_root, "sf0.001"), os.path.join(scratch, "f"))
+    path = os.path.join(data_root, "sf0.001")
+    for _ in range(2):  # a second run refreshes the same target
+        out = maintenance.write_marts_partitioned(spark, path, scratch)
     total = sum(r["fact_rows"] for r in out.collect())
-    fact = Warehouse(SourceTables(spark, os.path.join(data_root, "sf0.001"))).fct_order_items
-    assert total == fact.count()
-    assert spark.read.parquet(os.path.join(scratch, "f")).filter(
-        F.col("order_month") == dt.date(2025, 7, 1)).count() > 0
+    assert total == Warehouse(SourceTables(spark, path)).fct_order_items.count()
+    july = VersionedTables(spark, scratch).read("fct_order_items").filter(F.col("order_month") == dt.date(2025, 7, 1))
+    assert july.count() > 0
+
+
+def test_landing_refreshes_its_target(spark, data_root, scratch):
+    for scale in ("odd", "sf0.001"):
+        maintenance.land_sources(spark, os.path.join(data_root, scale), scratch)
+    landed = SourceTables(spark, VersionedTables(spark, scratch).published_path("sources"))
+    assert landed.users.count() == SourceTables(spark, os.path.join(data_root, "sf0.001")).users.count()
 
 
 def test_quarantine_law(spark, data_root, scratch):
     path = os.path.join(data_root, "odd")
-    maintenance.validate_and_quarantine_sources(spark, path, scratch).collect()
+    for _ in range(2):
+        maintenance.validate_and_quarantine_sources(spark, path, scratch)
+    location = VersionedTables(spark, scratch).published_path("validated")
+    clean = SourceTables(spark, f"{location}/clean")
     for table in ["users", "merchants", "products", "carts", "cart_items", "order_items", "payments"]:
-        split = spark.read.parquet(os.path.join(scratch, table)).groupBy("split").count().collect()
-        stored = spark.read.parquet(os.path.join(path, f"{table}.parquet")).count()
-        assert sum(r["count"] for r in split) == stored
+        quarantined = spark.read.parquet(f"{location}/quarantine/{table}.parquet")
+        stored = spark.read.parquet(os.path.join(path, f"{table}.parquet"))
+        assert clean.table(table).columns == stored.columns and quarantined.columns == [*stored.columns, "broken_rules"]
+        assert clean.table(table).count() + quarantined.count() == stored.count()
 
 
 def test_writes_never_replace_an_existing_location(spark, scratch):

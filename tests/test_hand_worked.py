@@ -51,7 +51,10 @@ def test_text_comes_back_exactly(spark, scratch):
 
 def test_stream_survives_batches_without_news(spark, scratch):
     rows = spark.createDataFrame([(dt.date(2026, 1, 5), 3)], "activity_date date, amount int")
-    mart = DailyRefresh(spark, scratch, lambda batch: batch, lambda facts: facts.groupBy("activity_date").agg(F.sum("amount").alias("amount")))
+    def by_day(facts):
+        return facts.groupBy("activity_date").agg(F.sum("amount").alias("amount"))
+
+    mart = DailyRefresh(spark, scratch, lambda batch: batch, by_day, rows.schema)
     for batch_id, batch in enumerate([rows.limit(0), rows, rows.limit(0), rows]):
         mart.process(batch, batch_id)
     assert [tuple(r) for r in mart.mart().collect()] == [(dt.date(2026, 1, 5), 6)]

@@ -3,12 +3,17 @@
 import datetime as dt
 import decimal
 import os
+import shutil
+
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martforge.jobs import warehouse as jobs
 from martforge.plans import dimensions, facts, marts, staging
 from martforge.sources.landing import SourceTables
 from martforge.sources.schemas import PAYMENTS, SHOP_ORDERS, USERS
 from martforge.streaming import marts as stream_marts
+from martforge.streaming.daily_refresh import DailyRefresh
 
 D = decimal.Decimal
 
@@ -53,6 +58,23 @@ def test_hourly_stream_survives_restart_and_replays(spark, scratch):
     assert got[0][:4] == (dt.date(2026, 1, 1), 9, 4, 2)
 
 
+def test_a_day_lost_in_a_stop_does_not_harm_the_others(spark, scratch):
+    # Made-up rows: (day, value). The day's partition is gone, as after a stop during its write.
+    shape = StructType().add("activity_date", "date").add("v", "integer")
+    refresh = DailyRefresh(
+        spark, scratch, lambda batch: batch, lambda rows: rows.groupBy("activity_date").agg(F.sum("v").alias("v")), shape
+    )
+    assert refresh.mart().collect() == [] and refresh.mart().columns == ["activity_date", "v"]
+    first, second = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    refresh.process(spark.createDataFrame([(first, 1), (second, 2)], shape), 0)
+    shutil.rmtree(f"{scratch}/mart/activity_date=2026-01-01")
+    refresh.process(spark.createDataFrame([(first, 5)], shape), 1)
+    refresh.process(spark.createDataFrame([(first, 5)], shape), 1)
+    assert sorted(map(tuple, refresh.mart().collect())) == [(first, 6), (second, 2)]
+    refresh.process(spark.createDataFrame([], shape), 2)
+    assert refresh.mart().count() == 2
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
