@@ -7,12 +7,13 @@ extract on the key: a new key opens a version, a change in a checked column
 closes the open version the day before the extract date and opens another,
 and other columns are overwritten on the open version only. Closed versions
 are never touched again, so a run only needs the open versions and the
-extract, and only writes what it changed.
+extract, and only stores what it changed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 from martforge.functions.columns import OPEN_END
 
 VALIDITY = ["valid_from", "valid_to", "is_current"]
+WHOLE = "whole"
 
 
 def _changed(check_cols: list[str]) -> Column:
@@ -36,9 +38,12 @@ def extract_changes(
     check_cols: list[str],
     as_of: dt.date,
     first_valid_from: str | None = None,
+    only_changed: bool = False,
 ) -> DataFrame:
     """Open versions after the extract, plus the versions it closes.
 
+    With ``only_changed`` open versions that stay as they were are left out.
+
     ``current`` holds the open versions (one per key), ``extract`` one row per
     key with the same attribute columns. Each joined row yields its open
     version and, on a change, also the version it closes; one pass over the
@@ -66,8 +71,11 @@ def extract_changes(
             F.lit(is_current).alias("is_current"),
         )
 
+    same = in_c & in_i & ~_changed([c for c in attrs if c != key])
+    untouched = ~in_i | same if only_changed else F.lit(False)
     open_version = (
-        F.when(~in_i, version("c", F.col("c.valid_from"), F.col("c.valid_to"), True))
+        F.when(untouched, None)
+        .when(~in_i, version("c", F.col("c.valid_from"), F.col("c.valid_to"), True))
         .when(~in_c, version("i", start_new, open_end, True))
         .when(close_and_open, version("i", as_of_lit, open_end, True))
         .otherwise(version("i", F.col("c.valid_from"), open_end, True))
@@ -102,100 +110,90 @@ def apply_extract(
 
 
 class HistoryStore:
-    """A versioned table kept between runs as one Parquet dataset partitioned by run.
-
-    The partition ``<root>/applied_on=D`` holds what the run for extract date
-    D wrote: the versions it closed (``is_current`` false) and every open
-    version after it (true). Readers take the newest partition's open
-    versions plus the closed versions of all partitions up to it. A run
-    commits its partition atomically (dynamic partition overwrite), so readers
-    switch to it only once it is complete, and rerunning a date rewrites just
-    its own partition. A run reads only the previous open versions, never the
-    closed ones, so its cost follows the number of keys, not the history.
+    """A versioned table kept between runs that stores only what each run changed.
+
+    A run writes the versions it opened, closed or overwrote to a folder of its own under
+    ``<root>/runs`` and commits by creating the marker ``<root>/applied/<date>.<kind>.<id>``. Creating
+    a file is atomic, so readers never see half a run. They merge the runs: of several rows for the
+    same key and start, that of the newest run counts. Every so often a run stores the whole history
+    instead, so that no more than ``runs_merged`` runs are ever merged. A run of an extract without
+    news stores no row.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, runs_merged: int = 24):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = T.StructType(
-            list(schema.fields)
-            + [
-                T.StructField("valid_from", T.DateType()),
-                T.StructField("valid_to", T.DateType()),
-                T.StructField("is_current", T.BooleanType()),
-            ]
-        )
-        self.columns = [f.name for f in self.schema.fields]
+        self.key = key
+        self.runs_merged = runs_merged
+        validity = [T.StructField(n, t()) for n, t in zip(VALIDITY, (T.DateType, T.DateType, T.BooleanType), strict=True)]
+        self.schema = T.StructType([*schema.fields, *validity])
+        self.columns = self.schema.fieldNames()
 
-    def applied_dates(self) -> list[dt.date]:
-        """Extract dates already applied, oldest first, from a directory listing.
+    def _path(self, name: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-        A partition folder appears only when its write commits, so the
-        listing never shows a half-written run.
-        """
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        folder = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = folder.getFileSystem(conf)
-        if not fs.exists(folder):
-            return []
-        dates = []
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("applied_on="):
-                dates.append(dt.date.fromisoformat(name.split("=", 1)[1]))
-        return sorted(dates)
-
-    def _runs(self, upto: dt.date) -> DataFrame:
-        schema = T.StructType(list(self.schema.fields) + [T.StructField("applied_on", T.DateType())])
-        runs = self.spark.read.schema(schema).parquet(self.root)
-        return runs.filter(F.col("applied_on") <= F.lit(upto))
-
-    def current(self, dates: list[dt.date] | None = None) -> DataFrame:
-        """Open versions after the newest applied run."""
-        dates = self.applied_dates() if dates is None else dates
-        if not dates:
+    def _runs(self) -> list[str]:
+        """Markers of the committed runs, oldest first."""
+        folder, fs = self._path("applied")
+        return sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+
+    def applied_dates(self) -> list[dt.date]:
+        """Extract dates already applied, oldest first."""
+        return [dt.date.fromisoformat(run.partition(".")[0]) for run in self._runs()]
+
+    def _merged(self, runs: list[str], only_current: bool = False) -> DataFrame:
+        """The versions after the given runs."""
+        whole = max((k for k, run in enumerate(runs) if f".{WHOLE}." in run), default=0)
+        runs = runs[whole:]
+        if not runs:
             return self.spark.createDataFrame([], self.schema)
-        last = dates[-1]
-        newest = self._runs(last).filter((F.col("applied_on") == F.lit(last)) & F.col("is_current"))
-        return newest.select(*self.columns)
+        stored = T.StructType([*self.schema.fields, T.StructField("applied_on", T.DateType())])
+        rows = self.spark.read.schema(stored).parquet(*[f"{self.root}/runs/{run}" for run in runs])
+        if only_current:
+            # Versions that were closed in the first of these runs stay closed.
+            first = dt.date.fromisoformat(runs[0].partition(".")[0])
+            rows = rows.where(F.col("is_current") | (F.col("applied_on") > F.lit(first)))
+        if len(runs) > 1:
+            newest = F.max_by(F.struct(*self.columns), "applied_on").alias("v")
+            rows = rows.groupBy(self.key, "valid_from").agg(newest).select("v.*")
+        rows = rows.select(*self.columns)
+        return rows.where("is_current") if only_current else rows
+
+    def current(self) -> DataFrame:
+        """Open versions after the newest applied run."""
+        return self._merged(self._runs(), only_current=True)
 
     def snapshot(self) -> DataFrame:
         """The history as readers see it: every closed version and the open ones."""
-        dates = self.applied_dates()
-        if not dates:
-            return self.spark.createDataFrame([], self.schema)
-        last = dates[-1]
-        keep = ~F.col("is_current") | (F.col("applied_on") == F.lit(last))
-        return self._runs(last).filter(keep).select(*self.columns)
+        return self._merged(self._runs())
 
     def apply(
         self,
         extract: DataFrame,
-        key: str,
         check_cols: list[str],
         as_of: dt.date,
         first_valid_from: str | None = None,
-        dates: list[dt.date] | None = None,
     ) -> bool:
         """Apply one extract as one run; returns False when it was already applied.
 
-        ``dates`` may pass the already-applied dates to spare a listing. An
-        extract older than the newest applied one is rejected: history cannot
+        An extract older than the newest applied one is rejected: history cannot
         be rewritten backwards.
         """
-        dates = self.applied_dates() if dates is None else dates
+        runs, dates = self._runs(), self.applied_dates()
         if as_of in dates:
             return False
         if dates and as_of < dates[-1]:
             raise ValueError(f"extract of {as_of} is older than the last applied one, {dates[-1]}")
-        changes = extract_changes(
-            self.current(dates), extract, key, check_cols, as_of, first_valid_from
-        ).select(*self.columns, F.lit(as_of).alias("applied_on"))
-        (
-            changes.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("applied_on")
-            .parquet(self.root)
-        )
+        since_whole = next((n for n, run in enumerate(reversed(runs)) if f".{WHOLE}." in run), len(runs))
+        kind = WHOLE if since_whole >= self.runs_merged - 1 else "changes"
+        if kind == WHOLE:
+            rows = apply_extract(self._merged(runs), extract, self.key, check_cols, as_of, first_valid_from)
+        else:
+            current = self._merged(runs, only_current=True)
+            rows = extract_changes(current, extract, self.key, check_cols, as_of, first_valid_from, only_changed=True)
+        run = f"{as_of.isoformat()}.{kind}.{uuid.uuid4().hex[:12]}"
+        rows.select(*self.columns, F.lit(as_of).alias("applied_on")).write.parquet(f"{self.root}/runs/{run}")
+        marker, fs = self._path(f"applied/{run}")
+        fs.create(marker, False).close()
         return True

@@ -42,9 +42,9 @@ def merchant_extract(merchant_feed: DataFrame) -> DataFrame:
 
 
 def merchant_store(spark: SparkSession, root: str) -> HistoryStore:
-    """The merchant history kept at ``root``, one partition per applied extract."""
+    """The merchant history kept at ``root``, one run per applied extract."""
     empty_feed = spark.createDataFrame([], MERCHANT_FEED)
-    return HistoryStore(spark, root, merchant_extract(empty_feed).drop("feed_date").schema)
+    return HistoryStore(spark, root, merchant_extract(empty_feed).drop("feed_date").schema, "merchant_id")
 
 
 def apply_merchant_extracts(store: HistoryStore, merchant_feed: DataFrame) -> list:
@@ -54,13 +54,11 @@ def apply_merchant_extracts(store: HistoryStore, merchant_feed: DataFrame) -> li
     """
     extracts = merchant_extract(merchant_feed)
     dates = [r["feed_date"] for r in extracts.select("feed_date").distinct().orderBy("feed_date").collect()]
-    done = store.applied_dates()
     applied = []
     for day in dates:
         batch = extracts.filter(F.col("feed_date") == F.lit(day)).drop("feed_date").dropDuplicates()
-        if store.apply(batch, "merchant_id", MERCHANT_CHECK_COLUMNS, day, "joined_on", done):
+        if store.apply(batch, MERCHANT_CHECK_COLUMNS, day, "joined_on"):
             applied.append(day)
-            done = done + [day]
     return applied
 
 

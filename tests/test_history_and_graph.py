@@ -55,9 +55,9 @@ def test_history_rules(spark, scratch):
     before = versions(store)
     assert snapshots.apply_merchant_extracts(store, feed) == []
     assert versions(store) == before
-    assert not store.apply(feed.filter("false").drop("feed_date"), "merchant_id", ["merchant_tier"], aug)
+    assert not store.apply(feed.filter("false").drop("feed_date"), ["merchant_tier"], aug)
     with pytest.raises(ValueError):
-        store.apply(feed.filter("false").drop("feed_date"), "merchant_id", ["merchant_tier"], dt.date(2025, 8, 15))
+        store.apply(feed.filter("false").drop("feed_date"), ["merchant_tier"], dt.date(2025, 8, 15))
 
 
 def test_history_versions_never_overlap(spark, data_root, scratch):
@@ -85,15 +85,33 @@ def test_same_day_change_replaces_version(spark):
 
 def test_store_reads_only_committed_runs(spark, scratch):
     schema = spark.createDataFrame([], "k string, v string").schema
-    store = HistoryStore(spark, os.path.join(scratch, "h"), schema)
+    store = HistoryStore(spark, os.path.join(scratch, "h"), schema, "k")
     assert store.applied_dates() == [] and store.snapshot().count() == 0
-    store.apply(spark.createDataFrame([("a", "x")], "k string, v string"), "k", ["v"], dt.date(2026, 1, 1))
-    store.apply(spark.createDataFrame([("a", "y")], "k string, v string"), "k", ["v"], dt.date(2026, 2, 1))
+    store.apply(spark.createDataFrame([("a", "x")], "k string, v string"), ["v"], dt.date(2026, 1, 1))
+    store.apply(spark.createDataFrame([("a", "y")], "k string, v string"), ["v"], dt.date(2026, 2, 1))
     got = sorted(tuple(r) for r in store.snapshot().collect())
     assert got == [("a", "x", dt.date(2026, 1, 1), dt.date(2026, 1, 31), False),
                    ("a", "y", dt.date(2026, 2, 1), dt.date(9999, 12, 31), True)]
 
 
+def test_runs_store_only_changes_and_are_merged_now_and_then(spark, scratch):
+    # Made-up extracts: (key, checked value, other value) per month.
+    months = [[("a", "x", 1), ("b", "x", 1)], [("a", "x", 1), ("b", "x", 1)], [("a", "y", 1), ("b", "x", 2)], [("b", "x", 2)],
+              [("a", "y", 3), ("b", "z", 2), ("c", "x", 0)], [("c", "x", 0)], [("a", "w", 3), ("c", "v", 1)]]
+    schema = "k string, v string, w int"
+    store = HistoryStore(spark, f"{scratch}/h", spark.createDataFrame([], schema).schema, "k", runs_merged=3)
+    whole = spark.createDataFrame([], store.schema)
+    for n, rows in enumerate(months):
+        extract, day = spark.createDataFrame(rows, schema), dt.date(2026, n + 1, 1)
+        whole = spark.createDataFrame(apply_extract(whole, extract, "k", ["v"], day).collect(), store.schema)
+        assert store.apply(extract, ["v"], day) and not store.apply(extract, ["v"], day)
+        assert sorted(map(tuple, store.snapshot().collect())) == sorted(map(tuple, whole.collect()))
+        assert sorted(map(tuple, store.current().collect())) == sorted(map(tuple, whole.where("is_current").collect()))
+    stored = {run: spark.read.parquet(f"{scratch}/h/runs/{run}").count() for run in os.listdir(f"{scratch}/h/runs")}
+    assert [stored[run] for run in sorted(stored)] == [2, 0, 3, 0, 4, 5, 4]
+    assert [".whole." in run for run in sorted(stored)] == [False, False, True, False, False, True, False]
+
+
 def brute_force_reach(edges, roots):
     out = {}
     for root in roots:
