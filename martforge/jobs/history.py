@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.jobs.warehouse import warehouse
-from martforge.plans import snapshots
+from martforge.plans import snapshots, statements
 from martforge.session import scratch_path
 from martforge.sources.landing import SourceTables
 
@@ -55,3 +55,10 @@ def revenue_by_tier_at_sale(spark: SparkSession, path: str) -> DataFrame:
     wh = warehouse(spark, path)
     lines = snapshots.order_lines_as_of_commission(wh.order_lines_enriched, build_merchant_history(spark, path))
     return snapshots.revenue_by_tier_at_sale(lines, wh.stg_merchants)
+
+
+def merchant_payouts(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly statement per merchant: settled sales less commission and refunds."""
+    wh = warehouse(spark, path)
+    lines = snapshots.order_lines_as_of_commission(wh.order_lines_enriched, build_merchant_history(spark, path))
+    return statements.merchant_payouts(lines, wh.stg_transactions)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martforge.jobs.warehouse import warehouse
 from martforge.operators import checks
 from martforge.plans import quality, returns, views
-from martforge.plans.warehouse import BUILD_ORDER, STAGING_MODELS, Warehouse
+from martforge.plans.warehouse import BUILD_ORDER, MODEL_KEYS, READS_MODELS, STAGING_MODELS, Warehouse
 from martforge.session import scratch_path
 from martforge.sources import landing, mutations
 from martforge.sources.landing import SourceTables, table_path, union_all
@@ -72,6 +72,32 @@ def build_star_schema(spark: SparkSession, path: str, target: str | None = None)
     return union_all(counts)
 
 
+def build_with_checks(wh: Warehouse, tables: VersionedTables) -> DataFrame:
+    """Build every model, check its key as it lands, and leave out whatever depends on a failed one.
+
+    A model whose key repeats is 'failed': readers get its new rows, so that the fault can be seen,
+    but everything built from it is 'skipped' and keeps the rows of the build before. Returns
+    (model_name, status, violations, row_count), with the rows that readers now see.
+    """
+    rows, broken = [], set()
+    for model in BUILD_ORDER:
+        violations = None
+        if broken & set(READS_MODELS.get(model, ())):
+            status = "skipped"
+        else:
+            tables.write(wh.model(model), model)
+            stored = tables.read(model)
+            wh.use(**{model: stored})
+            key = MODEL_KEYS.get(model)
+            violations = checks.unique_combination(stored, key).count() if key else 0
+            status = "failed" if violations else "built"
+        if status != "built":
+            broken.add(model)
+        seen = tables.read(model).count() if tables.published_version(model) else 0
+        rows.append((model, status, violations, seen))
+    return wh.spark.createDataFrame(rows, "model_name string, status string, violations bigint, row_count bigint")
+
+
 def publish_checked(
     tables: VersionedTables,
     name: str,

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.plans import analyses, dimensions, marts, metrics, reconciliation, views
+from martforge.plans import analyses, dimensions, marts, metrics, reconciliation, statements, views
 from martforge.plans.warehouse import Warehouse
 from martforge.sources.landing import SourceTables
 
@@ -374,3 +374,9 @@ def merchant_cohort_activity(spark: SparkSession, path: str) -> DataFrame:
     """Share of each join month's merchants with settled sales in every later month."""
     wh = warehouse(spark, path)
     return reconciliation.merchant_cohort_activity(wh.fct_order_items_for_totals, wh.stg_merchants)
+
+
+def customer_lifetime_value(spark: SparkSession, path: str) -> DataFrame:
+    """Orders and money per customer, with accounts of the same email merged."""
+    wh = warehouse(spark, path)
+    return statements.customer_lifetime_value(wh.stg_users, wh.stg_orders, wh.stg_transactions)

@@ -54,6 +54,42 @@ KEY_DIMENSIONS = {
     "fct_transactions": {"user_sk": "dim_users"},
     "fct_carts": {"user_sk": "dim_users", "merchant_sk": "dim_merchants"},
 }
+# The built models each one reads, and the columns that identify its rows.
+READS_MODELS = {
+    "dim_users": ["stg_users"],
+    "dim_merchants": ["stg_merchants"],
+    "dim_products": ["stg_products", "stg_merchants"],
+    "dim_payment_methods": ["stg_transactions"],
+    "fct_order_items": [*FACT_INPUTS["fct_order_items"], "dim_users", "dim_merchants", "dim_products", "dim_dates", "dim_time_of_day"],
+    "fct_transactions": [*FACT_INPUTS["fct_transactions"], "dim_users", "dim_payment_methods", "dim_dates", "dim_time_of_day"],
+    "fct_carts": ["stg_carts", "stg_cart_items", "stg_products", "stg_orders", "dim_users", "dim_merchants", "dim_dates", "dim_time_of_day"],
+    "mart_merchant_daily": ["fct_order_items", "dim_merchants", "dim_dates"],
+    "mart_hourly_transactions": ["fct_transactions", "dim_dates", "dim_time_of_day"],
+    "mart_funnel_daily": ["fct_carts", "fct_order_items", "fct_transactions", "dim_dates"],
+    "mart_payment_health_daily": ["fct_transactions", "dim_payment_methods", "dim_dates"],
+}
+MODEL_KEYS = {
+    "stg_users": ["user_id"],
+    "stg_merchants": ["merchant_id"],
+    "stg_products": ["product_id"],
+    "stg_carts": ["cart_id"],
+    "stg_orders": ["order_id"],
+    "stg_order_items": ["order_id", "line_no"],
+    "stg_transactions": ["txn_id"],
+    "dim_dates": ["date_key"],
+    "dim_time_of_day": ["time_key"],
+    "dim_users": ["user_id"],
+    "dim_merchants": ["merchant_id"],
+    "dim_products": ["product_id"],
+    "dim_payment_methods": ["payment_method"],
+    "fct_order_items": ["order_item_sk"],
+    "fct_transactions": ["txn_sk"],
+    "fct_carts": ["cart_sk"],
+    "mart_merchant_daily": ["activity_date", "merchant_id"],
+    "mart_hourly_transactions": ["activity_date", "hour_24"],
+    "mart_funnel_daily": ["activity_date"],
+    "mart_payment_health_daily": ["activity_date", "payment_method_sk"],
+}
 STAGING_MODELS = [m for m in BUILD_ORDER if m.startswith("stg_")]
 
 
