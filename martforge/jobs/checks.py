@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.jobs.warehouse import warehouse
 from martforge.operators import checks
-from martforge.plans import quality, suite
+from martforge.plans import drafts, quality, suite
 from martforge.session import written_once
+from martforge.sources.landing import SourceTables
+from martforge.sources.schemas import SHOP_TABLES
 
 
 def check_not_null(spark: SparkSession, path: str) -> DataFrame:
@@ -108,3 +110,9 @@ def check_suite_report(spark: SparkSession, path: str) -> DataFrame:
         rows.append((v.check.name, layer, v.check.kind, v.violations, v.status, v.problem))
     columns = "check_name string, layer string, kind string, violations bigint, status string, problem string"
     return spark.createDataFrame(rows, columns)
+
+
+def draft_source_checks(spark: SparkSession, path: str) -> DataFrame:
+    """Checks for the raw shop tables that their data passes today, as a first draft to choose from."""
+    sources = SourceTables(spark, path)
+    return drafts.drafted_checks({name: sources.table(name) for name in SHOP_TABLES})
