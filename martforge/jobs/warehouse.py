@@ -380,3 +380,9 @@ def customer_lifetime_value(spark: SparkSession, path: str) -> DataFrame:
     """Orders and money per customer, with accounts of the same email merged."""
     wh = warehouse(spark, path)
     return statements.customer_lifetime_value(wh.stg_users, wh.stg_orders, wh.stg_transactions)
+
+
+def products_bought_together(spark: SparkSession, path: str) -> DataFrame:
+    """For every product, the five products that most typically share an order with it."""
+    wh = warehouse(spark, path)
+    return analyses.products_bought_together(wh.stg_orders, wh.stg_order_items, wh.stg_products)

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import method_family, ratio, round_money
+from martforge.session import written_once
 
 PRIOR_START = dt.date(2026, 6, 2)
 RECENT_START = dt.date(2026, 6, 16)
@@ -195,3 +196,32 @@ def cart_abandonment_by_merchant(v_cart: DataFrame) -> DataFrame:
         round_money(F.sum("abandoned_value")).alias("abandoned_value"),
     )
     return per_merchant.withColumn("abandonment_rate", ratio("abandoned_carts", "carts"))
+
+
+def products_bought_together(
+    stg_orders: DataFrame, stg_order_items: DataFrame, stg_products: DataFrame, companions: int = 5
+) -> DataFrame:
+    """For every product, the products most typically bought with it.
+
+    A basket is a settled order's set of known products. Similarity is the share of baskets with
+    both among those with either, so a best-seller is no companion of everything. Each pair is
+    counted once, and Spark keeps only the best few per product before they are ranked in one place.
+    """
+    settled = stg_orders.where("is_settled").select("order_id")
+    known = stg_products.select("product_id").distinct()
+    basket = written_once(
+        stg_order_items.select("order_id", "product_id").distinct().join(settled, "order_id", "left_semi").join(known, "product_id", "left_semi"),
+        "baskets",
+    )
+    other = basket.select("order_id", F.col("product_id").alias("companion_id"))
+    both = basket.join(other, "order_id").where("product_id < companion_id").groupBy("product_id", "companion_id").agg(
+        F.count(F.lit(1)).alias("orders_both")
+    )
+    sizes = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    rated = both.join(sizes, "product_id").join(sizes.toDF("companion_id", "companion_orders"), "companion_id")
+    similarity = F.col("orders_both") / (F.col("orders") + F.col("companion_orders") - F.col("orders_both"))
+    way = F.struct("product_id", "companion_id"), F.struct(F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id"))
+    rated = rated.select("orders_both", similarity.alias("similarity"), F.inline(F.array(*way)))
+    rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("similarity"), "companion_id"))
+    ranked = rated.withColumn("companion_rank", rank).where(F.col("companion_rank") <= companions)
+    return ranked.select("product_id", "companion_rank", "companion_id", "orders_both", "similarity")
