@@ -93,7 +93,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, read these back and list their records."""
     records = with_revisits(_table(spark, folder, "pages"), "page_id", "html")
     archives = saved(write_archives(records, scratch_path(spark, "warc")), "archives")
-    return read_archives(archives, with_payload=False).drop("payload")
+    return read_archives(archives, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,28 +85,40 @@ def members(stream) -> Iterator[bytes]:
 
 
 def parse(member: bytes) -> tuple:
-    """The columns of RECORD from one decompressed record, after checking its frame and digest."""
+    """The columns of RECORD from one decompressed record, after checking its frame and digests.
+
+    Records of other writers are read too: header names in any case, optional headers missing, and
+    types such as ``warcinfo``, whose whole block is the payload. Digests other than SHA-1 in base 32
+    aren't checked.
+    """
     head, _, rest = member.partition(BLANK)
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    length = int(fields["Content-Length"])
+    lines = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    name, length = fields.get("warc-record-id"), int(fields["content-length"])
     block = rest[:length]
     if len(block) != length or rest[length:] != BLANK:
-        raise ValueError(f"{fields['WARC-Record-ID']}: content length does not fit")
-    if fields["WARC-Block-Digest"] != f"sha1:{digest(block)}":
-        raise ValueError(f"{fields['WARC-Record-ID']}: digest does not fit")
-    http, _, payload = block.partition(BLANK)
-    payload_digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    revisit = fields["WARC-Type"] == "revisit"
-    if not revisit and digest(payload) != payload_digest:
-        raise ValueError(f"{fields['WARC-Record-ID']}: payload digest does not fit")
-    page = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
+        raise ValueError(f"{name}: content length does not fit")
+
+    def differs(field: str, data: bytes) -> bool:
+        stated = re.fullmatch("sha1:([A-Z2-7]{32})", fields.get(field, ""))
+        return bool(stated) and stated[1] != digest(data)
+
+    if differs("warc-block-digest", block):
+        raise ValueError(f"{name}: digest does not fit")
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http, _, payload = block.partition(BLANK) if is_http else (b"", b"", block)
+    revisit = fields["warc-type"] == "revisit"
+    if not revisit and differs("warc-payload-digest", payload):
+        raise ValueError(f"{name}: payload digest does not fit")
+    size = re.search(rb"(?i)\r\nContent-Length: *(\d+)", http)
+    page = lambda field: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(field, ""))) else None
     return (
-        page("WARC-Record-ID"),
-        fields.get("WARC-Target-URI"),
-        fields["WARC-Type"],
-        page("WARC-Refers-To"),
-        int(re.search(rb"Content-Length: (\d+)", http)[1]),
-        payload_digest,
+        page("warc-record-id"),
+        fields.get("warc-target-uri"),
+        fields["warc-type"],
+        page("warc-refers-to"),
+        int(size[1]) if size else len(payload),
+        fields.get("warc-payload-digest", f"sha1:{digest(payload)}").removeprefix("sha1:"),
         None if revisit else payload,
     )
 
