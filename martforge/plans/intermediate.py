@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import round_money
+from martforge.session import spread
 
 ENRICHED_LINE_COLUMNS = [
     "order_id",
@@ -43,13 +44,13 @@ def enrich_lines(
 
     With ``keep_orphans`` a line needs only its order: a missing product
     counts as unit cost 0 and a missing merchant as commission rate 0.
+
+    The order comes last, so that totals per order need no other shuffle and
+    their groups are spread over many tasks, whatever a merchant's size.
     """
     how = "left" if keep_orphans else "inner"
-    joined = (
-        stg_order_items.join(orders, "order_id", "inner")
-        .join(products, "product_id", how)
-        .join(merchants, "merchant_id", how)
-    )
+    priced = stg_order_items.join(products, "product_id", how).join(merchants, "merchant_id", how)
+    joined = spread(priced, "order_id").join(spread(orders, "order_id"), "order_id", "inner")
     qty = F.col("quantity").cast("decimal(10,0)")
     net = F.col("net_amount")
     if keep_orphans:
