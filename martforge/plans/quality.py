@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from martforge.functions.columns import UNKNOWN_KEY
 from martforge.operators import checks
 from martforge.plans.warehouse import Warehouse
+from martforge.session import spread
 from martforge.sources.landing import union_all
 
 NOT_NULL_TARGETS = [
@@ -102,7 +103,7 @@ def accepted_value_violations(wh: Warehouse) -> DataFrame:
 def relationship_violations(wh: Warehouse) -> DataFrame:
     frames = [
         checks.relationships(
-            wh.sources.table(child), column, wh.sources.table(parent), field
+            wh.sources.table(child), column, spread(wh.sources.table(parent).select(field), field), field
         ).select(F.lit(f"{child}.{column}").alias("target"), "from_field")
         for child, column, parent, field in RELATIONSHIP_TARGETS
     ]

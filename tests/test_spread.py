@@ -1,7 +1,11 @@
 """Large groups of work stay dealt out over many tasks, however well their keys compress."""
 
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
+from martforge.operators import checks
+from martforge.plans import quality
 from martforge.plans.intermediate import enrich_lines
 
 
@@ -17,3 +21,26 @@ def test_order_lines_are_spread_by_order(spark):
     enriched = enrich_lines(lines, ids.selectExpr("id AS order_id", "true AS is_settled"), products, merchants)
     assert tasks(enriched) == 8 and enriched.count() == 400
     assert tasks(enriched.groupBy("order_id", "merchant_id").agg(F.sum("margin_amount"))) == 8
+
+
+def test_repeated_values_are_found_in_many_tasks(spark):
+    twice = spark.range(400).union(spark.range(300))
+    found = checks.unique(twice, "id")
+    assert tasks(found) == 8 and found.count() == 300
+    assert found.schema["unique_field"].dataType.simpleString() == "string"
+
+
+def test_missing_parents_are_found_in_many_tasks(spark):
+    columns = ("merchant_id", "user_id", "order_id")
+    children, parents = (spark.range(*ids).select(*[F.col("id").alias(c) for c in columns]) for ids in ((400,), (300, 900)))
+    tables = {"merchants": parents, "users": parents, "products": children, "order_items": children, "carts": children, "payments": children}
+    sources = SimpleNamespace(table=(tables | {"shop_orders": parents}).get)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        found = quality.relationship_violations(SimpleNamespace(sources=sources))
+        assert found.count() == 4 * 300
+        assert tasks(found) >= 4 * 8
+    finally:
+        spark.conf.set(threshold, before)
