@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import col_of
+from martforge.session import spread
 
 
 def not_null(df: DataFrame, column: str) -> DataFrame:
@@ -22,12 +23,16 @@ def not_null(df: DataFrame, column: str) -> DataFrame:
 
 
 def unique(df: DataFrame, column: str) -> DataFrame:
-    """(unique_field, n_records) for values held by two or more rows; NULLs are ignored."""
+    """(unique_field, n_records) for values held by two or more rows; NULLs are ignored.
+
+    Values that should be unique hardly repeat, so they are dealt out before they are counted.
+    """
     return (
-        df.filter(F.col(column).isNotNull())
-        .groupBy(F.col(column).cast("string").alias("unique_field"))
+        spread(df.select(column).filter(F.col(column).isNotNull()), column)
+        .groupBy(F.col(column).alias("unique_field"))
         .agg(F.count(F.lit(1)).alias("n_records"))
         .filter(F.col("n_records") > 1)
+        .withColumn("unique_field", F.col("unique_field").cast("string"))
     )
 
 
