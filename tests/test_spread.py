@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from martforge.operators import checks
 from martforge.plans import quality
 from martforge.plans.intermediate import enrich_lines
+from martforge.plans.warehouse import Warehouse
+from martforge.sources.landing import SourceTables
 
 
 def tasks(frame):
@@ -44,3 +46,10 @@ def test_missing_parents_are_found_in_many_tasks(spark):
         assert tasks(found) >= 4 * 8
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_hashed_keys_are_computed_after_the_joins(spark, data_root):
+    warehouse = Warehouse(SourceTables(spark, f"{data_root}/sf0.001"))
+    for fact in ("fct_carts", "fct_order_items", "fct_transactions"):
+        plan = warehouse.model(fact)._jdf.queryExecution().optimizedPlan().toString()
+        assert "md5" in plan and "md5" not in plan[plan.index("Join "):]
