@@ -8,6 +8,7 @@ from martforge.operators import checks
 from martforge.plans import quality
 from martforge.plans.intermediate import enrich_lines
 from martforge.plans.warehouse import Warehouse
+from martforge.sources import delimited
 from martforge.sources.landing import SourceTables
 
 
@@ -53,3 +54,11 @@ def test_hashed_keys_are_computed_after_the_joins(spark, data_root):
     for fact in ("fct_carts", "fct_order_items", "fct_transactions"):
         plan = warehouse.model(fact)._jdf.queryExecution().optimizedPlan().toString()
         assert "md5" in plan and "md5" not in plan[plan.index("Join "):]
+
+
+def test_a_text_table_is_read_in_many_tasks(spark, scratch):
+    rows = 2 * delimited.ROWS_PER_FILE + 1
+    delimited.write_csv(spark.range(0, rows, 1, 1), delimited.csv_path(scratch, "ids"))
+    landed = delimited.read_csv(spark, scratch, "ids")
+    assert landed.select(F.input_file_name()).distinct().count() == 3
+    assert landed.count() == rows and landed.schema["id"].dataType.simpleString() == "int"
