@@ -44,6 +44,30 @@ def lookup_key(
     )
 
 
+# Size of the filter that picks rows by hashed key: at most a million numbers, whatever the number of keys.
+FILTER_BITS = 1 << 26
+
+
+def mark_likely(rows: DataFrame, keys: DataFrame, on: str, mark: str) -> DataFrame:
+    """Mark all rows whose key is among the given ones, and few others, without a shuffle of the rows.
+
+    Every task gets a bitmap of the hashed keys. A row whose bit another key has set is marked too, so a
+    join that has to be exact comes after it, on far fewer rows.
+    """
+    place = F.pmod(F.xxhash64(on), F.lit(FILTER_BITS))
+    bit = "shiftleft(1L, cast(_place & 63 AS int))"
+    spots = keys.select(place.alias("_place"))
+    words = spots.groupBy(F.shiftright("_place", 6).alias("_word")).agg(F.bit_or(F.expr(bit)).alias("_bits"))
+    placed = rows.withColumn("_place", place).withColumn("_word", F.shiftright("_place", 6))
+    found = placed.join(F.broadcast(words), "_word", "left")  # at most FILTER_BITS / 64 rows: bounded, so broadcast
+    return found.select(*rows.columns, F.expr(f"coalesce(_bits & {bit}, 0L) != 0").alias(mark))
+
+
+def likely_among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """All rows whose key is among the given ones, and few others; see :func:`mark_likely`."""
+    return mark_likely(rows, keys, on, "_likely").where("_likely").drop("_likely")
+
+
 def _default_value(field: T.StructField, policy: str):
     dtype = field.dataType
     if policy == "null":

@@ -11,6 +11,8 @@ join by itself when nobody reads the key.
 
 ``attributes`` name dimension columns per key that the fact brings along from
 the same lookups, for views that would otherwise join the dimension again.
+
+With ``by_day`` the rows of a day come together, ready to be written by day.
 """
 
 from __future__ import annotations
@@ -43,6 +45,11 @@ def _key(dim: DataFrame | None, on: str, key: str) -> list[F.Column]:
     return [] if dim is None else [_known(f"_has_{key}", surrogate_key(on)).alias(key)]
 
 
+def _dealt_by_day(rows: DataFrame, time: str, by_day: bool) -> DataFrame:
+    """Rows of a day together, for a table partitioned by day; before any key is hashed, as hashes hardly compress."""
+    return rows.withColumn("_day", F.to_date(time)).hint("rebalance", "_day") if by_day else rows
+
+
 def _brought(attributes: Brought, besides: Sequence[str] = ()) -> list[str]:
     return [c for columns in attributes.values() for c in columns if c not in besides]
 
@@ -61,6 +68,7 @@ def order_line_fact(
     calendar: Calendar = DEFAULT_CALENDAR,
     keep_orphans: bool = False,
     attributes: Brought = NOTHING,
+    by_day: bool = False,
 ) -> DataFrame:
     """The order-line fact plus the order time and merchant id, for partitioning and dating.
 
@@ -75,7 +83,7 @@ def order_line_fact(
     merchants = stg_merchants.select(
         "merchant_id", "commission_pct", F.lit(True).alias("_has_merchant"), *of_merchant
     )
-    lines = enrich_lines(stg_order_items, orders, products, merchants, keep_orphans)
+    lines = _dealt_by_day(enrich_lines(stg_order_items, orders, products, merchants, keep_orphans), "ordered_at", by_day)
     order_date = F.to_date("ordered_at")
     keyed = lines.select(
         surrogate_key("order_id", "line_no").alias("order_item_sk"),
@@ -153,6 +161,7 @@ def fct_transactions(
     dim_users: DataFrame | None,
     calendar: Calendar = DEFAULT_CALENDAR,
     attributes: Brought = NOTHING,
+    by_day: bool = False,
 ) -> DataFrame:
     """One row per payment attempt of an existing order, dated by the attempt.
 
@@ -160,7 +169,7 @@ def fct_transactions(
     the same attempts, so every non-NULL method has a row there.
     """
     orders = _looked_up(stg_orders.select("order_id", "user_id"), dim_users, "user_id", "user_sk", attributes)
-    txns = stg_transactions.join(orders, "order_id", "inner")
+    txns = _dealt_by_day(stg_transactions.join(orders, "order_id", "inner"), "attempted_at", by_day)
     txns = txns.withColumns({"method_label": method_label("payment_method"), "method_family": method_family("payment_method")})
     attempt_date = F.to_date("attempted_at")
     return txns.select(
@@ -190,6 +199,7 @@ def fct_carts(
     dim_merchants: DataFrame | None,
     calendar: Calendar = DEFAULT_CALENDAR,
     attributes: Brought = NOTHING,
+    by_day: bool = False,
 ) -> DataFrame:
     """One row per non-empty cart and order (one row with no order if none)."""
     orders = stg_orders.filter(F.col("cart_id").isNotNull()).select(
@@ -204,7 +214,7 @@ def fct_carts(
         "merchant_sk",
         attributes,
     )
-    joined = carts.join(orders, "cart_id", "left")
+    joined = _dealt_by_day(carts.join(orders, "cart_id", "left"), "created_at", by_day)
     converted = F.col("order_id").isNotNull()
     minutes = F.round(
         seconds_between("created_at", "ordered_at").cast("decimal(20,0)") / F.lit(60), 1

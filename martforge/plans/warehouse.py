@@ -100,12 +100,14 @@ class Warehouse:
         calendar: Calendar = DEFAULT_CALENDAR,
         reference_date: dt.date = TENURE_REFERENCE_DATE,
         price_bands: tuple[float, float] = (25, 80),
+        facts_by_day: bool = False,
     ):
         self.sources = sources
         self.spark = sources.spark
         self.calendar = calendar
         self.reference_date = reference_date
         self.price_bands = price_bands
+        self.facts_by_day = facts_by_day
         self._models: dict[str, DataFrame] = {}
         self._given: set[str] = set()
 
@@ -213,6 +215,7 @@ class Warehouse:
             self.dim_users,
             self.dim_products,
             self.calendar,
+            by_day=self.facts_by_day,
         )
 
     def _build_fct_order_items(self):
@@ -232,7 +235,7 @@ class Warehouse:
 
     def _build_fct_transactions(self):
         return facts.fct_transactions(
-            self.stg_transactions, self.stg_orders, self.dim_users, self.calendar
+            self.stg_transactions, self.stg_orders, self.dim_users, self.calendar, by_day=self.facts_by_day
         )
 
     def _build_fct_carts(self):
@@ -243,6 +246,7 @@ class Warehouse:
             self.dim_users,
             self.dim_merchants,
             self.calendar,
+            by_day=self.facts_by_day,
         )
 
     # facts without the keys that marts never read

@@ -32,3 +32,16 @@ def test_a_batch_writes_only_the_days_it_touches(spark, data_root, scratch):
     assert sum(files != sales[name] for name, files in written_days(scratch, "fct_order_items").items()) == 1
     now = {row["activity_date"]: row["paid_orders"] for row in refresh.funnel().collect()}
     assert {d: n for d, n in now.items() if n != funnel[d]} == {day: funnel[day] - 1}
+
+
+def test_a_later_batch_shuffles_no_untouched_raw_rows(spark, data_root, scratch):
+    tables = SourceTables(spark, os.path.join(data_root, "sf0.001"))
+    refresh = StarRefresh(tables, scratch)
+    refresh.apply("1", {name: tables.table(name) for name in ROW_KEYS})
+    one = tables.shop_orders.limit(1)
+    picked = refresh._newest("order_items", one, "order_id")
+    lines = tables.order_items.join(one, "order_id", "left_semi").dropDuplicates(["order_id", "line_no"])
+    assert sorted(map(tuple, picked.collect())) == sorted(map(tuple, lines.select(*picked.columns).collect()))
+    plan = picked._jdf.queryExecution().optimizedPlan().toString()
+    # The pick by hashed keys stands below the ranking, which shuffles.
+    assert plan.index("Window") < plan.index("Join") and "strategy=broadcast" in plan
