@@ -2,8 +2,8 @@
 
 Both are iterative joins. The breadth-first search joins the current frontier
 with the edges and drops what is already known, so the work per round follows
-the frontier. The closure squares the known pairs each round, so the number
-of rounds follows the logarithm of the longest path. Each round's result is
+the frontier. The closure doubles the length of the known paths each round, so
+the number of rounds follows the logarithm of the longest path. Each round's result is
 written to the shared checkpoint folder, which keeps query plans short
 however many rounds run and lets a lost executor recompute only one round.
 """
@@ -67,28 +67,26 @@ def reachable(edges: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def path_closure(edges: DataFrame) -> DataFrame:
-    """(src, dst, length) for every pair joined by a path, by repeated squaring.
+    """(src, dst, length) for every pair joined by a path, with the length of the shortest.
 
-    Each round joins the known pairs with themselves through a middle node and
-    keeps the shortest length per pair. After round i every path of up to 2^i
-    edges has been combined, so the number of rounds grows with the logarithm
-    of the longest path, not the path itself. Each round is written once; the
-    loop ends when a round changes nothing.
+    A shortest path of more than ``reach`` edges passes a node after exactly ``reach`` of them. So
+    with all pairs up to that length known, only the pairs of just that length are joined with the
+    known ones, which gives all pairs up to twice the length. Every pair is found at its final
+    length and written once, and the number of rounds grows with the logarithm of the longest path.
     """
-    known = written_once(edges.select("src", "dst").distinct().withColumn("length", F.lit(1)), "closure")
+    found = [written_once(edges.select("src", "dst").distinct().withColumn("length", F.lit(1)), "closure")]
+    reach = 1
     while True:
-        a = known.select(F.col("src"), F.col("dst").alias("mid"), F.col("length").alias("l1"))
-        b = known.select(F.col("src").alias("mid"), F.col("dst"), F.col("length").alias("l2"))
-        through = a.join(b, "mid").select("src", "dst", (F.col("l1") + F.col("l2")).alias("length"))
-        merged = written_once(
-            known.unionByName(through).groupBy("src", "dst").agg(F.min("length").alias("length")), "closure"
-        )
-        changed = merged.join(known.withColumnRenamed("length", "before"), ["src", "dst"], "left").filter(
-            F.col("before").isNull() | (F.col("length") != F.col("before"))
-        )
-        known = merged
-        if changed.isEmpty():
+        known = reduce(lambda a, b: a.unionByName(b), found)
+        farthest = found[-1].where(F.col("length") == reach)
+        if farthest.isEmpty():
             return known
+        onward = known.select(F.col("src").alias("mid"), "dst", (F.col("length") + reach).alias("length"))
+        through = farthest.select("src", F.col("dst").alias("mid")).join(onward, "mid").select("src", "dst", "length")
+        both = known.withColumn("is_known", F.lit(True)).unionByName(through.withColumn("is_known", F.lit(False)))
+        pairs = both.groupBy("src", "dst").agg(F.min("length").alias("length"), F.max("is_known").alias("is_known"))
+        found.append(written_once(pairs.where("not is_known").drop("is_known"), "closure"))
+        reach *= 2
 
 
 def topological_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from martforge.jobs import lineage
 from martforge.operators import graph
 from martforge.operators.history import HistoryStore, apply_extract
 from martforge.plans import snapshots
+from martforge.session import written_once
 
 D = decimal.Decimal
 FEED = ("merchant_id string, feed_date date, merchant_name string, category string, country string, "
@@ -165,3 +166,27 @@ def test_node_profile(spark):
     assert got["y"] == (6, 2, False, 0, None)
     assert got["z"] == (7, 0, True, 0, None)
     assert got["lonely"] == (0, 0, True, 3, 1)
+
+
+def test_each_pair_of_a_closure_is_written_once(spark, monkeypatch):
+    written = []
+
+    def counted(frame, label):
+        kept = written_once(frame, label)
+        written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(graph, "written_once", counted)
+    # A chain with a shortcut, and a cycle that leads into it.
+    pairs = [(k, k + 1) for k in range(10)] + [(2, 5), (20, 21), (21, 22), (22, 20), (22, 0)]
+    onward = {a: {d for s, d in pairs if s == a} for a, _ in pairs}
+    expected = {}
+    for start in onward:
+        reached, length = onward[start], 1
+        while reached:
+            expected |= {(start, node): length for node in reached}
+            length += 1
+            reached = {d for node in reached for d in onward.get(node, ()) if (start, d) not in expected}
+    found = graph.path_closure(spark.createDataFrame(pairs, "src int, dst int")).collect()
+    assert {(row["src"], row["dst"]): row["length"] for row in found} == expected
+    assert sum(written) == len(found) == len(expected)
