@@ -45,3 +45,10 @@ def test_exactly_ninety_nine_percent_is_a_reference(spark):
     assert ("relationships", "child", "k", "parent", "k") not in {
         tuple(row)[:5] for row in drafted_checks({"parent": parent, "child": wider}).collect()
     }
+
+
+def test_columns_that_share_values_are_joined_not_listed(spark):
+    tables = {"parent": spark.range(9).selectExpr("id AS k"), "child": spark.range(9).selectExpr("id % 3 AS k")}
+    drafted = drafted_checks(tables)
+    assert "collect_list" not in drafted._jdf.queryExecution().optimizedPlan().toString()
+    assert ("relationships", "child", "k", "parent", "k", 1.0) in {tuple(row) for row in drafted.collect()}
